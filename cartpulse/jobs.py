@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from cartpulse.functions.columns import round_double
 from cartpulse.model import ShopData
+from cartpulse.operators import attribution as A
+from cartpulse.operators import segments as S
 from cartpulse.operators import users as U
 from cartpulse.plans import kpi as K
 from cartpulse.schemas import USER_KPIS_COLUMNS, USER_ROLLUP_COLUMNS
@@ -182,3 +184,96 @@ def north_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-weighted ratios of aggregates with a default on a zero denominator."""
     return present(K.pooled_ratios(ShopData(spark, data_dir).order_facts))
+
+
+# ---------------------------------------------------------------- segments
+
+
+def segment_filter(spark: SparkSession, data_dir: str, segment: str = "regular") -> DataFrame:
+    """Customers of one frequency segment (here regular: 5 to 10 orders)."""
+    kpis = ShopData(spark, data_dir).user_kpis
+    return present(S.segment_filter(kpis, segment), ["user_id", "orders", "items", "avg_basket_size", "reorder_rate"])
+
+
+def frequency_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's frequency segment."""
+    return S.frequency_labels(ShopData(spark, data_dir).user_kpis)
+
+
+def frequency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four frequency segments with customers, totals, means, VPAC and shares."""
+    return present(S.frequency_segments(ShopData(spark, data_dir).user_kpis))
+
+
+def segment_ranking(spark: SparkSession, data_dir: str, metric: str = "vpac") -> DataFrame:
+    """Frequency segments ranked by a metric, with customer and order shares in percent."""
+    ranked = S.segment_ranking(S.frequency_segments(ShopData(spark, data_dir).user_kpis), metric)
+    return present(ranked, ["segment", "metric_value", "rank", "customer_pct", "order_pct"])
+
+
+def basket_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's basket-size quartile label."""
+    return present(S.basket_labels(ShopData(spark, data_dir).user_kpis), ["user_id", "avg_basket_size", "basket_segment"])
+
+
+def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket-size segments that have customers, with totals, means and VPAC."""
+    return present(
+        S.basket_segments(ShopData(spark, data_dir).user_kpis),
+        ["basket_segment", "customers", "total_orders", "total_items", "avg_orders_per_customer", "avg_basket_size", "vpac"],
+    )
+
+
+def median_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low and high order-count cohorts around the median, each with VPAC and its components."""
+    return present(
+        S.median_split(ShopData(spark, data_dir).user_kpis),
+        ["cohort", "median_orders", "customers", "orders_per_customer", "items_per_order", "vpac"],
+    )
+
+
+# ---------------------------------------------------------------- attribution
+
+
+def _cohort_decomposition(kpis: DataFrame) -> DataFrame:
+    pairs = A.pair_sides(S.median_split(kpis), "cohort", "low", "high")
+    return A.vpac_decomposition(
+        pairs.select(F.lit("low").alias("period1_label"), F.lit("high").alias("period2_label"), "*")
+    )
+
+
+def vpac_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The VPAC gap from the low to the high order cohort, split into frequency, basket and interaction."""
+    return present(
+        _cohort_decomposition(ShopData(spark, data_dir).user_kpis),
+        ["period1_label", "period2_label", "v1", "v2", "total_change", "pct_change", "frequency_effect", "basket_effect", "interaction"],
+    )
+
+
+def driver_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per VPAC driver with its contribution and share of the total change."""
+    d = A.driver_contributions(_cohort_decomposition(ShopData(spark, data_dir).user_kpis))
+    return present(d, ["driver", "driver_order", "contribution", "pct_of_total"])
+
+
+def decomposition_check(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Whether the driver contributions add up to the total change within the tolerance."""
+    return present(A.decomposition_check(_cohort_decomposition(ShopData(spark, data_dir).user_kpis), tolerance))
+
+
+def waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waterfall steps of the VPAC change with running totals, then the total."""
+    d = A.driver_contributions(_cohort_decomposition(ShopData(spark, data_dir).user_kpis))
+    return present(A.waterfall(d))
+
+
+def waterfall_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar extents and classes for drawing the waterfall."""
+    d = A.driver_contributions(_cohort_decomposition(ShopData(spark, data_dir).user_kpis))
+    return present(A.waterfall_bars(A.waterfall(d)))
+
+
+def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers of the VPAC change ranked by size, with percent of total and direction."""
+    d = A.driver_contributions(_cohort_decomposition(ShopData(spark, data_dir).user_kpis))
+    return present(A.driver_ranking(d), ["rank", "driver", "driver_name", "contribution", "pct_of_total", "direction"])
