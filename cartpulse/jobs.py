@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from cartpulse.functions.columns import round_double
 from cartpulse.model import ShopData
 from cartpulse.operators import attribution as A
+from cartpulse.operators import quality as Q
 from cartpulse.operators import segments as S
 from cartpulse.operators import users as U
 from cartpulse.plans import kpi as K
@@ -277,3 +278,90 @@ def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers of the VPAC change ranked by size, with percent of total and direction."""
     d = A.driver_contributions(_cohort_decomposition(ShopData(spark, data_dir).user_kpis))
     return present(A.driver_ranking(d), ["rank", "driver", "driver_name", "contribution", "pct_of_total", "direction"])
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _contract_results(spark: SparkSession, data_dir: str) -> list[Q.ContractResult]:
+    datasets = Q.quality_datasets(spark, ShopData(spark, data_dir))
+    return [Q.run_contract(df, name, Q.BUILTIN_CONTRACTS.get(name)) for name, df in datasets.items()]
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def dq_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns missing from each contracted dataset."""
+    return _union_all([r.required for r in _contract_results(spark, data_dir)]).select(
+        "dataset", "missing_columns", "passed", "severity"
+    )
+
+
+def dq_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contracted dataset's row count against its minimum."""
+    return _union_all([r.min_rows for r in _contract_results(spark, data_dir)])
+
+
+def dq_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null rate of each required column against its contract's limit."""
+    return present(_union_all([r.null_rates for r in _contract_results(spark, data_dir) if r.null_rates is not None]))
+
+
+def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of listed columns against inclusive ranges."""
+    return present(_union_all([r.ranges for r in _contract_results(spark, data_dir) if r.ranges is not None]))
+
+
+def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-row duplicates in each contracted dataset."""
+    return _union_all([r.duplicates for r in _contract_results(spark, data_dir)])
+
+
+def dq_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contracted dataset validated: column and row-count checks plus failing null, range and duplicate checks."""
+    datasets = Q.quality_datasets(spark, ShopData(spark, data_dir))
+    return present(Q.validate_datasets(datasets), Q.CHECK_COLUMNS)
+
+
+def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, warn or fail verdict per dataset and overall."""
+    datasets = Q.quality_datasets(spark, ShopData(spark, data_dir))
+    return Q.quality_gate(Q.validate_datasets(datasets))
+
+
+def dq_order_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-layer rows breaking basic invariants."""
+    return Q.order_invariants(ShopData(spark, data_dir).order_facts)
+
+
+def dq_user_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-layer rows breaking basic invariants."""
+    return Q.user_invariants(ShopData(spark, data_dir).user_kpis)
+
+
+def dq_summary_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company summary against the user layer and the VPAC identity."""
+    kpis = ShopData(spark, data_dir).user_kpis
+    return present(Q.summary_identity(U.overall_summary(kpis), kpis))
+
+
+def dq_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How current orders and line items match."""
+    data = ShopData(spark, data_dir)
+    return Q.join_coverage(data.current_orders, data.item_rollup)
+
+
+def dq_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose basket size is an outlier by z-score or interquartile rule."""
+    return present(Q.outliers(ShopData(spark, data_dir).user_kpis))
+
+
+def dq_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering rules between customer, order and item counts."""
+    kpis = ShopData(spark, data_dir).user_kpis
+    return Q.monotonic_checks(kpis, U.overall_summary(kpis))
