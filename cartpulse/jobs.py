@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartpulse.functions.columns import round_double
+from cartpulse.functions.columns import round_double, utc_date
 from cartpulse.model import ShopData
 from cartpulse.operators import attribution as A
+from cartpulse.operators import breakdowns as B
 from cartpulse.operators import quality as Q
 from cartpulse.operators import segments as S
+from cartpulse.operators import trends as T_
 from cartpulse.operators import users as U
 from cartpulse.plans import kpi as K
+from cartpulse.plans import review as R
 from cartpulse.schemas import USER_KPIS_COLUMNS, USER_ROLLUP_COLUMNS
 
 
@@ -365,3 +368,176 @@ def dq_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering rules between customer, order and item counts."""
     kpis = ShopData(spark, data_dir).user_kpis
     return Q.monotonic_checks(kpis, U.overall_summary(kpis))
+
+
+# ---------------------------------------------------------------- periods and breakdowns
+
+
+def _year_layer(data: ShopData) -> DataFrame:
+    """User layers of the 2024 and 2025 orders, keyed by ``period``."""
+    facts = data.facts.withColumn("period", F.year(utc_date("order_ts")))
+    return U.user_kpis(U.user_rollup(facts, ["period"]), ["period"])
+
+
+def period_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry metric in 2024 against 2025: both values, difference and relative change."""
+    cmp = K.period_compare(_year_layer(ShopData(spark, data_dir)), "period", 2024, 2025)
+    return present(cmp, ["metric_name", "period1_value", "period2_value", "difference", "pct_change"])
+
+
+def kpi_date_range(spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-06-30") -> DataFrame:
+    """The KPI table over orders placed within an inclusive UTC date range."""
+    return present(
+        K.kpi_table(T_.date_range_layer(ShopData(spark, data_dir).facts, start, end)),
+        ["metric_name", "value", "status", "layer", "position"],
+    )
+
+
+def kpi_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry metrics per calendar week and month."""
+    return present(T_.time_series(ShopData(spark, data_dir).facts))
+
+
+def _pop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T_.period_over_period(T_.time_series(ShopData(spark, data_dir).facts))
+
+
+def kpi_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week and month-over-month change of each metric with a verdict."""
+    return present(
+        _pop(spark, data_dir), ["grain", "period_start", "metric_name", "value", "prior_value", "change", "verdict"]
+    )
+
+
+def decomposition_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution of each month-over-month VPAC move."""
+    d = T_.decomposition_series(T_.time_series(ShopData(spark, data_dir).facts))
+    return present(
+        d, ["period_start", "v1", "v2", "total_change", "pct_change", "frequency_effect", "basket_effect", "interaction"]
+    )
+
+
+def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert rows where KPI moves or levels cross the alert rules."""
+    return present(T_.kpi_alerts(_pop(spark, data_dir)))
+
+
+def kpi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks whose VPAC or active customers are outliers against the preceding eight weeks."""
+    return present(T_.kpi_anomalies(_pop(spark, data_dir)))
+
+
+def kpi_flight_deck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P0/P1 metrics for the latest month with change, target gap, status and a twelve-month trend."""
+    data = ShopData(spark, data_dir)
+    deck = T_.kpi_flight_deck(_pop(spark, data_dir), data.kpi_targets)
+    return present(deck, ["metric_name", "value", "change", "target", "gap_to_target", "on_track", "status", "trend"])
+
+
+def kpi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core KPIs per product department."""
+    data = ShopData(spark, data_dir)
+    return present(B.kpi_by_category(data.order_products, data.order_facts, data.products, data.departments))
+
+
+def kpi_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First orders against repeat orders."""
+    return present(
+        B.kpi_new_vs_returning(ShopData(spark, data_dir).order_facts),
+        ["customer_type", *B.BREAKDOWN_METRICS],
+    )
+
+
+def order_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and basket size by day of week, hour, both and overall."""
+    return present(B.order_seasonality(ShopData(spark, data_dir).order_facts))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-order cohorts and the share still ordering in each later month."""
+    return present(B.cohort_retention(ShopData(spark, data_dir).current_orders))
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per month of orders."""
+    return B.approx_monthly_customers(ShopData(spark, data_dir).current_orders)
+
+
+def metric_dictionary_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-weighted variants of the KPIs."""
+    return present(B.metric_dictionary_variants(ShopData(spark, data_dir).order_facts), ["metric_name", "value"])
+
+
+# ---------------------------------------------------------------- review tables
+
+
+def _review_inputs(spark: SparkSession, data_dir: str):
+    kpis = ShopData(spark, data_dir).user_kpis
+    table = K.kpi_table(kpis)
+    contributions = A.driver_contributions(_cohort_decomposition(kpis))
+    return kpis, table, contributions
+
+
+def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI rows with a display value formatted by unit."""
+    _, table, _ = _review_inputs(spark, data_dir)
+    return present(R.kpi_scorecard(table), ["metric_name", "value", "unit", "owner_role", "metric_type", "display_value"])
+
+
+def kpi_health_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's OK / WARNING health rules per KPI."""
+    _, table, _ = _review_inputs(spark, data_dir)
+    return present(R.kpi_health_grid(table), ["metric_name", "value", "health"])
+
+
+def guardrail_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guardrail metrics marked within bounds or breached."""
+    _, table, _ = _review_inputs(spark, data_dir)
+    return present(R.guardrail_status(table), ["metric_name", "value", "status", "breached"])
+
+
+def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered action items from statuses and the top VPAC driver."""
+    _, table, contributions = _review_inputs(spark, data_dir)
+    return R.recommended_actions(table, contributions)
+
+
+def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline insights: power users' shares, reorder rate and the small-basket verdict."""
+    kpis, table, _ = _review_inputs(spark, data_dir)
+    return present(R.key_insights(S.frequency_segments(kpis), table))
+
+
+def metric_histogram(spark: SparkSession, data_dir: str, column: str = "avg_basket_size", bins: int = 50) -> DataFrame:
+    """Equal-width histogram of a user-layer column with mean and median."""
+    return present(R.metric_histogram(ShopData(spark, data_dir).user_kpis, column, bins))
+
+
+def metric_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """North star and drivers as tree nodes with value and 2024-to-2025 change."""
+    data = ShopData(spark, data_dir)
+    table = K.kpi_table(data.user_kpis)
+    cmp = K.period_compare(_year_layer(data), "period", 2024, 2025)
+    return present(R.metric_tree(table, cmp), ["node", "parent", "value", "delta"])
+
+
+def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboard panels as one long table."""
+    kpis, table, contributions = _review_inputs(spark, data_dir)
+    return present(R.executive_dashboard(K.north_star(kpis), A.waterfall(contributions), S.frequency_segments(kpis), table))
+
+
+def business_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end business review as sectioned rows."""
+    kpis, table, contributions = _review_inputs(spark, data_dir)
+    return present(
+        R.business_review(
+            K.north_star(kpis),
+            table,
+            A.driver_ranking(contributions),
+            R.recommended_actions(table, contributions),
+            R.guardrail_status(table),
+            R.key_insights(S.frequency_segments(kpis), table),
+        ),
+        R.REVIEW_COLUMNS,
+    )
