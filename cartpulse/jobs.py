@@ -21,9 +21,15 @@ from cartpulse.operators import quality as Q
 from cartpulse.operators import segments as S
 from cartpulse.operators import trends as T_
 from cartpulse.operators import users as U
+from cartpulse.plans import analysis as RUN
+from cartpulse.plans import catalog as CAT
 from cartpulse.plans import kpi as K
 from cartpulse.plans import review as R
 from cartpulse.schemas import USER_KPIS_COLUMNS, USER_ROLLUP_COLUMNS
+from cartpulse.sources import catalog as C
+from cartpulse.sources import layers as L
+from cartpulse.sources.store import TableStore, job_root
+from cartpulse.streaming import feed as ST
 
 
 def present(df: DataFrame, columns: list[str] | None = None, digits: int = 6) -> DataFrame:
@@ -541,3 +547,125 @@ def business_review(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         R.REVIEW_COLUMNS,
     )
+
+
+# ---------------------------------------------------------------- sources and stored tables
+
+
+def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed as stored, read under its declared schema (NaN gaps as NULL)."""
+    return ShopData(spark, data_dir).feed
+
+
+def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the six inputs and their union of line items as views; a row count per table."""
+    return C.row_counts(C.load_tables(spark, data_dir))
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the loaded data."""
+    return present(C.dataset_profile(C.load_tables(spark, data_dir)))
+
+
+def table_describe(spark: SparkSession, data_dir: str, table: str = "shop_orders") -> DataFrame:
+    """Column names and types of a loaded table."""
+    C.load_tables(spark, data_dir, [table])
+    return C.describe_table(spark, table)
+
+
+def table_preview(spark: SparkSession, data_dir: str, table: str = "products", n: int = 5) -> DataFrame:
+    """The first n rows of a loaded table by its key."""
+    return C.preview(ShopData(spark, data_dir).raw(table), n)
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """A caller's SQL over the loaded tables (by default: orders, lines and reorder share per department)."""
+    return present(C.sql_query(spark, data_dir, text))
+
+
+def order_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order feed into the stored current-orders table and return it."""
+    data = ShopData(spark, data_dir)
+    store = TableStore(spark, job_root(spark, data_dir, "order_feed"))
+    table, _ = L.merge_feed(store, data.feed)
+    return table
+
+
+def layer_materialize(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Build the order and user layers once and reuse them; rebuild on request."""
+    data = ShopData(spark, data_dir)
+    store = TableStore(spark, job_root(spark, data_dir, "layers"))
+    return L.materialize_layers(store, data.feed, data.order_products, refresh=refresh)
+
+
+def kpi_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the KPI table to a CSV folder with a header row and read it back."""
+    table = K.kpi_table(ShopData(spark, data_dir).user_kpis)
+    store = TableStore(spark, job_root(spark, data_dir, "exports"))
+    back = L.export_kpi_csv(store, table)
+    return present(back, K.KPI_COLUMNS[:8])
+
+
+# ---------------------------------------------------------------- streams
+
+
+def streaming_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer roll-up kept current from the order feed read as a stream."""
+    data = ShopData(spark, data_dir)
+    store = TableStore(spark, job_root(spark, data_dir, "stream_user_rollup"))
+    if not store.exists("item_rollup"):
+        store.write("item_rollup", data.item_rollup, tag="static")
+    handler = ST.user_rollup_handler(store, store.read("item_rollup"))
+    ST.run_until_caught_up(ST.read_feed_stream(spark, data_dir, "shop_orders.parquet"), handler, f"{store.root}/_checkpoint")
+    result = store.read("user_rollup")
+    return present(result, ["user_id", "orders", "items", "avg_basket_size", "small_baskets", "max_order_number"])
+
+
+def streaming_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly orders and active customers kept current from the order feed read as a stream."""
+    store = TableStore(spark, job_root(spark, data_dir, "stream_weekly_activity"))
+    handler = ST.weekly_activity_handler(store)
+    ST.run_until_caught_up(ST.read_feed_stream(spark, data_dir, "shop_orders.parquet"), handler, f"{store.root}/_checkpoint")
+    return store.read("weekly_activity").select("week_start", "orders", "active_customers")
+
+
+# ---------------------------------------------------------------- custom metrics and the catalog
+
+
+def metric_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-defined metrics over the user layer, each evaluated under its edge rules."""
+    kpis = ShopData(spark, data_dir).user_kpis
+    repeat = K.evaluate_metric(
+        kpis,
+        "repeat_customer_share",
+        numerator=F.count_if(F.col("orders") > 1),
+        denominator=F.count(F.lit(1)),
+        required_columns=["orders"],
+        on_zero_division="return_null",
+        allow_empty=True,
+    )
+    items = K.evaluate_metric(
+        kpis, "items_per_customer", "sum(items) / count(*)", required_columns=["items"], allow_empty=True
+    )
+    gap = K.evaluate_metric(
+        kpis, "p90_days_since_prior", F.percentile("median_days_since_prior", 0.9), allow_null=True, allow_empty=True
+    )
+    return present(repeat.unionByName(items).unionByName(gap))
+
+
+def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics declared as named Spark SQL formulas, derived metrics and filters, over the user layer."""
+    return present(CAT.evaluate_catalog(ShopData(spark, data_dir).user_kpis))
+
+
+# ---------------------------------------------------------------- the whole analysis
+
+
+def analysis_run(spark: SparkSession, data_dir: str, min_rows: dict[str, int] | None = None) -> DataFrame:
+    """The whole analysis end to end; returns the KPI table rows.
+
+    See ``cartpulse.plans.analysis.run_analysis``.
+    """
+    store = TableStore(spark, job_root(spark, data_dir, "analysis"))
+    table = RUN.run_analysis(spark, data_dir, store, min_rows=min_rows)
+    return present(table, K.KPI_COLUMNS)
