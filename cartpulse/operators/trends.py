@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import month_start, utc_date, week_start
+from cartpulse.functions.sqltext import keyed_metric_ctes, rounded, with_ctes
 from cartpulse.operators import attribution as A
+from cartpulse.operators.orders import ORDER_LAYER_CTES
 from cartpulse.operators.users import user_kpis, user_rollup
 from cartpulse.plans.kpi import metric_values, status_rule
 from cartpulse.plans.registry import EXECUTIVE_TIERS, REGISTRY
@@ -264,3 +266,147 @@ def _threshold_table(pop: DataFrame, names: Sequence[str]) -> DataFrame:
             rows, "metric_name string, hard_min double, hard_max double, warn_min double, warn_max double"
         )
     )
+
+
+# Reference SQL (DuckDB) for the period queries, built on the order layer CTEs.
+
+FACT_PERIODS_CTE = """fact_periods AS (
+  SELECT *, 'week' AS grain, CAST(date_trunc('week', timezone('UTC', order_ts)) AS DATE) AS period_start
+  FROM order_facts
+  UNION ALL
+  SELECT *, 'month', CAST(date_trunc('month', timezone('UTC', order_ts)) AS DATE) FROM order_facts
+)"""
+
+_PERIOD_KPIS, _PERIOD_METRICS = keyed_metric_ctes("period", "fact_periods", ["grain", "period_start"])
+
+SERIES_CALENDAR_CTE = """series_calendar AS (
+  SELECT 'week' AS grain, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS period_start
+  FROM (SELECT CAST(min(period_start) AS TIMESTAMP) AS lo, CAST(max(period_start) AS TIMESTAMP) AS hi
+        FROM period_metrics WHERE grain = 'week') AS b
+  UNION ALL
+  SELECT 'month', CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE)
+  FROM (SELECT CAST(min(period_start) AS TIMESTAMP) AS lo, CAST(max(period_start) AS TIMESTAMP) AS hi
+        FROM period_metrics WHERE grain = 'month') AS b
+)"""
+
+SERIES_FULL_CTE = """series_full AS (
+  SELECT c.grain, c.period_start, m.* EXCLUDE (grain, period_start)
+  FROM series_calendar AS c LEFT JOIN period_metrics AS m USING (grain, period_start)
+)"""
+
+POP_CTE = """pop AS (
+  SELECT *, CASE WHEN change IS NULL THEN NULL
+                 WHEN (CASE WHEN lower_is_better THEN -change ELSE change END) >= 0.02 THEN 'good'
+                 WHEN (CASE WHEN lower_is_better THEN -change ELSE change END) <= -0.02 THEN 'bad'
+                 ELSE 'flat' END AS verdict
+  FROM (SELECT *, CASE WHEN value IS NOT NULL AND prior_value IS NOT NULL AND prior_value <> 0
+                       THEN value / prior_value - 1 END AS change
+        FROM (SELECT *, lag(value) OVER (PARTITION BY grain, metric_name ORDER BY period_start) AS prior_value
+              FROM (SELECT grain, period_start, 'active_customers' AS metric_name,
+                           CAST(active_customers AS DOUBLE) AS value, false AS lower_is_better FROM series_full
+                    UNION ALL SELECT grain, period_start, 'orders_per_customer', orders_per_customer, false FROM series_full
+                    UNION ALL SELECT grain, period_start, 'items_per_order', items_per_order, false FROM series_full
+                    UNION ALL SELECT grain, period_start, 'vpac', vpac, false FROM series_full
+                    UNION ALL SELECT grain, period_start, 'reorder_rate', reorder_rate, false FROM series_full
+                    UNION ALL SELECT grain, period_start, 'small_basket_share', small_basket_share, true FROM series_full
+                    UNION ALL SELECT grain, period_start, 'median_days_since_prior', median_days_since_prior, true
+                    FROM series_full) AS l) AS p) AS c
+)"""
+
+_SERIES_CTES = (*ORDER_LAYER_CTES, FACT_PERIODS_CTE, _PERIOD_KPIS, _PERIOD_METRICS)
+_POP_CTES = (*_SERIES_CTES, SERIES_CALENDAR_CTE, SERIES_FULL_CTE, POP_CTE)
+
+_SERIES_DOUBLES = [
+    "orders_per_customer", "items_per_order", "vpac", "reorder_rate", "small_basket_share", "median_days_since_prior"
+]
+
+KPI_TIME_SERIES_SQL = rounded(with_ctes(*_SERIES_CTES) + "SELECT * FROM period_metrics", _SERIES_DOUBLES)
+
+KPI_PERIOD_OVER_PERIOD_SQL = rounded(
+    with_ctes(*_POP_CTES)
+    + "SELECT grain, period_start, metric_name, value, prior_value, change, verdict FROM pop",
+    ["value", "prior_value", "change"],
+)
+
+DECOMPOSITION_SERIES_SQL = rounded(
+    with_ctes(*_SERIES_CTES, SERIES_CALENDAR_CTE, SERIES_FULL_CTE)
+    + """SELECT period_start, v1, v2, v2 - v1 AS total_change,
+       CASE WHEN v1 = 0 THEN 0.0 ELSE v2 / v1 - 1 END AS pct_change,
+       (f2 - f1) * (b1 + b2) / 2 AS frequency_effect, (b2 - b1) * (f1 + f2) / 2 AS basket_effect,
+       (v2 - v1) - (f2 - f1) * (b1 + b2) / 2 - (b2 - b1) * (f1 + f2) / 2 AS interaction
+FROM (SELECT period_start, active_customers AS n2, orders_per_customer AS f2, items_per_order AS b2, vpac AS v2,
+             lag(active_customers) OVER w AS n1, lag(orders_per_customer) OVER w AS f1,
+             lag(items_per_order) OVER w AS b1, lag(vpac) OVER w AS v1
+      FROM series_full WHERE grain = 'month'
+      WINDOW w AS (ORDER BY period_start)) AS s
+WHERE n1 IS NOT NULL AND n2 IS NOT NULL""",
+    ["v1", "v2", "total_change", "pct_change", "frequency_effect", "basket_effect", "interaction"],
+)
+
+KPI_ALERTS_SQL = rounded(
+    with_ctes(*_POP_CTES)
+    + """SELECT grain, period_start, rule, metric_name, severity, value, change
+FROM pop JOIN (VALUES ('vpac_drop', 'vpac', 'high'), ('customer_drop', 'active_customers', 'high'),
+                      ('small_basket_high', 'small_basket_share', 'medium'), ('reorder_drop', 'reorder_rate', 'medium'))
+       AS r(rule, metric_name, severity) USING (metric_name)
+WHERE (rule = 'vpac_drop' AND change < -0.05) OR (rule = 'customer_drop' AND change < -0.02)
+   OR (rule = 'small_basket_high' AND value > 0.30) OR (rule = 'reorder_drop' AND change < -0.03)""",
+    ["value", "change"],
+)
+
+KPI_ANOMALIES_SQL = rounded(
+    with_ctes(*_POP_CTES)
+    + """SELECT period_start, metric_name, value,
+       CASE WHEN n_base > 0 THEN baseline_mean END AS baseline_mean, baseline_std, z,
+       coalesce(abs(z) > 2.5 AND week_customers >= 100, false) AS is_anomaly
+FROM (SELECT b.*, CASE WHEN b.value IS NOT NULL AND b.n_base >= 2 AND b.baseline_std <> 0
+                       THEN (b.value - b.baseline_mean) / b.baseline_std END AS z,
+             a.value AS week_customers
+      FROM (SELECT period_start, metric_name, value,
+                   avg(value) OVER w AS baseline_mean, stddev_samp(value) OVER w AS baseline_std,
+                   count(value) OVER w AS n_base
+            FROM pop WHERE grain = 'week' AND metric_name IN ('vpac', 'active_customers')
+            WINDOW w AS (PARTITION BY metric_name ORDER BY period_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)) AS b
+      LEFT JOIN (SELECT period_start, value FROM pop WHERE grain = 'week' AND metric_name = 'active_customers') AS a
+        USING (period_start)) AS s""",
+    ["value", "baseline_mean", "baseline_std", "z"],
+)
+
+KPI_FLIGHT_DECK_SQL = with_ctes(*_POP_CTES) + """, latest AS (
+  SELECT max(period_start) AS m FROM pop
+  WHERE grain = 'month' AND metric_name = 'active_customers' AND value IS NOT NULL
+),
+deck AS (
+  SELECT p.* FROM pop AS p, latest
+  WHERE p.grain = 'month' AND p.period_start <= latest.m AND p.period_start > latest.m - INTERVAL 12 MONTH
+    AND p.metric_name IN ('vpac', 'active_customers', 'orders_per_customer', 'items_per_order',
+                          'reorder_rate', 'small_basket_share')
+),
+trend AS (
+  SELECT metric_name, list(value ORDER BY period_start) AS pts, min(value) AS lo, max(value) AS hi
+  FROM deck GROUP BY metric_name
+),
+bounds AS (
+  SELECT * FROM (VALUES ('vpac', 0.0, NULL, 100.0, NULL), ('active_customers', 1.0, NULL, NULL, NULL),
+                        ('orders_per_customer', 1.0, NULL, NULL, NULL), ('items_per_order', 1.0, NULL, NULL, NULL),
+                        ('reorder_rate', 0.0, 1.0, 0.30, NULL), ('small_basket_share', 0.0, 1.0, NULL, 0.30))
+    AS b(metric_name, hard_min, hard_max, warn_min, warn_max)
+),
+tgt AS (SELECT metric_name, max(target_value) AS target FROM kpi_targets WHERE grain = 'month' GROUP BY metric_name)
+SELECT d.metric_name, round(d.value, 6) + 0.0 AS value, round(d.change, 6) + 0.0 AS change,
+       round(t.target, 6) + 0.0 AS target,
+       round(CASE WHEN t.target IS NOT NULL AND t.target <> 0 THEN d.value / t.target - 1 END, 6) + 0.0 AS gap_to_target,
+       CASE WHEN t.target IS NOT NULL AND t.target <> 0 THEN d.value / t.target - 1 END > -0.05 AS on_track,
+       CASE WHEN d.value IS NULL THEN 'UNKNOWN'
+            WHEN (b.hard_min IS NOT NULL AND d.value < b.hard_min) OR (b.hard_max IS NOT NULL AND d.value > b.hard_max)
+              THEN 'CRITICAL'
+            WHEN (b.warn_min IS NOT NULL AND d.value < b.warn_min) OR (b.warn_max IS NOT NULL AND d.value > b.warn_max)
+              THEN 'WARNING'
+            ELSE 'OK' END AS status,
+       list_transform(tr.pts, lambda x: round(CASE WHEN x IS NULL THEN NULL WHEN tr.hi = tr.lo THEN 0.5
+                                                   ELSE (x - tr.lo) / (tr.hi - tr.lo) END, 6) + 0.0) AS trend
+FROM deck AS d, latest
+JOIN bounds AS b ON true
+LEFT JOIN tgt AS t ON t.metric_name = b.metric_name
+LEFT JOIN trend AS tr ON tr.metric_name = b.metric_name
+WHERE d.period_start = latest.m AND b.metric_name = d.metric_name"""

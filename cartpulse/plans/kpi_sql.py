@@ -6,7 +6,7 @@ tests compare the Spark results with it.
 
 from __future__ import annotations
 
-from cartpulse.functions.sqltext import rounded, with_ctes
+from cartpulse.functions.sqltext import keyed_metric_ctes, rounded, with_ctes
 from cartpulse.operators.orders import ORDER_LAYER_CTES
 from cartpulse.operators.users import USER_LAYER_CTES
 
@@ -150,3 +150,63 @@ FROM (
 ) AS ratios""",
     ["numerator", "denominator", "value"],
 )
+
+YEAR_FACTS_CTE = """year_facts AS (
+  SELECT *, year(timezone('UTC', order_ts)) AS period FROM order_facts
+)"""
+
+_YEAR_KPIS, _YEAR_METRICS = keyed_metric_ctes("year", "year_facts", ["period"])
+
+PERIOD_COMPARE_CTE = """period_compare AS (
+  SELECT metric_name, metric_order, p1 AS period1_value, p2 AS period2_value, p2 - p1 AS difference,
+         CASE WHEN p1 = 0 THEN 0.0 ELSE (p2 - p1) / p1 END AS pct_change
+  FROM (SELECT metric_name, metric_order, max(CASE WHEN period = 2024 THEN value END) AS p1,
+               max(CASE WHEN period = 2025 THEN value END) AS p2
+        FROM (SELECT period, 'vpac' AS metric_name, 1 AS metric_order, vpac AS value FROM year_metrics
+              UNION ALL SELECT period, 'active_customers', 2, CAST(active_customers AS DOUBLE) FROM year_metrics
+              UNION ALL SELECT period, 'orders_per_customer', 3, orders_per_customer FROM year_metrics
+              UNION ALL SELECT period, 'items_per_order', 4, items_per_order FROM year_metrics
+              UNION ALL SELECT period, 'reorder_rate', 5, reorder_rate FROM year_metrics
+              UNION ALL SELECT period, 'small_basket_share', 6, small_basket_share FROM year_metrics
+              UNION ALL SELECT period, 'median_days_since_prior', 7, median_days_since_prior FROM year_metrics) AS l
+        GROUP BY metric_name, metric_order) AS p
+  WHERE p1 IS NOT NULL AND p2 IS NOT NULL
+)"""
+
+PERIOD_COMPARE_CTES = (*ORDER_LAYER_CTES, YEAR_FACTS_CTE, _YEAR_KPIS, _YEAR_METRICS, PERIOD_COMPARE_CTE)
+
+PERIOD_COMPARE_SQL = rounded(
+    with_ctes(*PERIOD_COMPARE_CTES)
+    + "SELECT metric_name, period1_value, period2_value, difference, pct_change FROM period_compare",
+    ["period1_value", "period2_value", "difference", "pct_change"],
+)
+
+DATE_RANGE_FACTS_CTE = """date_range_facts AS (
+  SELECT *, 1 AS one FROM order_facts
+  WHERE CAST(timezone('UTC', order_ts) AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+)"""
+
+_RANGE_KPIS, _RANGE_METRICS = keyed_metric_ctes("range", "date_range_facts", ["one"])
+
+KPI_DATE_RANGE_SQL = rounded(
+    with_ctes(
+        *ORDER_LAYER_CTES,
+        DATE_RANGE_FACTS_CTE,
+        _RANGE_KPIS,
+        "user_kpis AS (SELECT * EXCLUDE (one), orders AS orders_per_customer FROM range_kpis)",
+        METRIC_WIDE_CTE,
+        REGISTRY_CTE,
+        METRIC_CHECKED_CTE,
+        KPI_TABLE_CTE,
+    )
+    + "SELECT metric_name, value, status, layer, position FROM kpi_table",
+    ["value"],
+)
+
+KPI_EXPORT_CSV_SQL = rounded(
+    with_ctes(*KPI_CTES)
+    + "SELECT metric_name, metric_type, tier, value, unit, owner_role, directionality, status FROM kpi_table",
+    ["value"],
+)
+
+ANALYSIS_RUN_SQL = KPI_TABLE_SQL

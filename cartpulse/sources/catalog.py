@@ -98,3 +98,36 @@ def sql_query(spark: SparkSession, data_dir: str, text: str | None = None, path:
         text = "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
     load_tables(spark, data_dir)
     return spark.sql(text or DEFAULT_QUERY, args=args or None)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) for the loading queries.
+
+RAW_SCAN_SQL = """SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day,
+       CASE WHEN isnan(days_since_prior_order) THEN NULL ELSE days_since_prior_order END AS days_since_prior_order,
+       timezone('UTC', order_ts) AS order_ts, timezone('UTC', ingested_at) AS ingested_at
+FROM shop_orders"""
+
+DATASET_LOAD_SQL = """SELECT 'shop_orders' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM shop_orders
+UNION ALL SELECT 'lines_prior', count(*) FROM lines_prior
+UNION ALL SELECT 'lines_train', count(*) FROM lines_train
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'aisles', count(*) FROM aisles
+UNION ALL SELECT 'departments', count(*) FROM departments
+UNION ALL SELECT 'order_products', (SELECT count(*) FROM lines_prior) + (SELECT count(*) FROM lines_train)"""
+
+DATASET_PROFILE_SQL = """SELECT CAST((SELECT count(DISTINCT user_id) FROM shop_orders) AS BIGINT) AS total_users,
+       CAST((SELECT count(*) FROM shop_orders) AS BIGINT) AS total_orders,
+       CAST((SELECT count(*) FROM products) AS BIGINT) AS total_products,
+       CAST((SELECT count(*) FROM departments) AS BIGINT) AS total_departments,
+       CAST((SELECT count(*) FROM aisles) AS BIGINT) AS total_aisles,
+       CAST((SELECT count(*) FROM lines_prior) + (SELECT count(*) FROM lines_train) AS BIGINT) AS total_order_items,
+       (SELECT max(days_since_prior_order) FROM shop_orders WHERE NOT isnan(days_since_prior_order))
+         AS date_range_days"""
+
+TABLE_DESCRIBE_SQL = """SELECT * FROM (VALUES
+  (1, 'order_id', 'bigint'), (2, 'user_id', 'bigint'), (3, 'eval_set', 'string'), (4, 'order_number', 'int'),
+  (5, 'order_dow', 'int'), (6, 'order_hour_of_day', 'int'), (7, 'days_since_prior_order', 'double'),
+  (8, 'order_ts', 'timestamp'), (9, 'ingested_at', 'timestamp')
+) AS t(position, column_name, data_type)"""
+
+TABLE_PREVIEW_SQL = "SELECT * FROM products ORDER BY product_id LIMIT 5"
