@@ -177,8 +177,11 @@ def value_range_checks(profile: DataFrame, contract: DataContract, present: Sequ
 
 def duplicates_check(df: DataFrame, dataset: str) -> DataFrame:
     """Whole-row copies beyond the first; NULLs equal NULLs and NaN equals NaN, as in grouping."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    dup = groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    copies = "copies"
+    while copies in df.columns:
+        copies = "_" + copies
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    dup = groups.agg(F.coalesce(F.sum(F.col(copies) - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
     passed = F.col("duplicate_rows") == 0
     return dup.select(
         F.lit(dataset).alias("dataset"),
