@@ -289,15 +289,21 @@ def validate_datasets(
 
 
 def quality_gate(checks: DataFrame) -> DataFrame:
-    """Passes, errors, warnings and the verdict per dataset, plus an ``ALL`` row over every check."""
-    aggs = [
+    """Passes, errors, warnings and the verdict per dataset, plus an ``ALL`` row over every check.
+
+    One ``rollup`` gives the per-dataset rows and the total in a single pass over the checks.
+    """
+    both = checks.rollup("dataset").agg(
         F.count_if(F.col("passed")).cast("long").alias("passes"),
         F.count_if(~F.col("passed") & (F.col("severity") == "error")).cast("long").alias("errors"),
         F.count_if(~F.col("passed") & (F.col("severity") == "warning")).cast("long").alias("warnings"),
-    ]
-    per = checks.groupBy("dataset").agg(*aggs)
-    overall = checks.agg(*aggs).select(F.lit("ALL").alias("dataset"), "passes", "errors", "warnings")
-    both = per.unionByName(overall)
+        F.grouping("dataset").alias("is_total"),
+    ).select(
+        F.when(F.col("is_total") == 1, F.lit("ALL")).otherwise(F.col("dataset")).alias("dataset"),
+        "passes",
+        "errors",
+        "warnings",
+    )
     verdict = (
         F.when(F.col("errors") > 0, F.lit("FAIL")).when(F.col("warnings") > 0, F.lit("WARN")).otherwise(F.lit("PASS"))
     )
