@@ -669,3 +669,12 @@ def analysis_run(spark: SparkSession, data_dir: str, min_rows: dict[str, int] |
     store = TableStore(spark, job_root(spark, data_dir, "analysis"))
     table = RUN.run_analysis(spark, data_dir, store, min_rows=min_rows)
     return present(table, K.KPI_COLUMNS)
+
+
+def top_products(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """The products found in the most orders, with their order and line shares and reorder rate."""
+    data = ShopData(spark, data_dir)
+    return present(
+        B.top_products(data.order_products, data.order_facts, data.products, top_n),
+        ["rank", "product_id", "product_name", "orders", "line_items", "order_share", "line_share", "reorder_rate"],
+    )

@@ -39,10 +39,12 @@ def local_session(cores: int = 8, app_name: str = "cartpulse", checkpoint_dir: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for stored tables, stream checkpoints and exports.
 
-    Stored tables, stream checkpoints and exports go below it. It must be on
-    storage every executor can reach; there is no local fallback.
+    The folder the cluster names in ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory); when neither is set, a ``cartpulse`` folder in the
+    session's SQL warehouse directory, the location the cluster configures for
+    managed tables. Either must be on storage every executor can reach.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -50,4 +52,4 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables and stream checkpoints")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cartpulse_store"

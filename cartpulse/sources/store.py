@@ -38,30 +38,47 @@ def job_root(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 class TableStore:
-    """Named tables below one root folder, each replaced as a whole by committed versions."""
+    """Named tables below one root folder, each replaced as a whole by committed versions.
+
+    One store object is meant for one writer at a time: it remembers the
+    commit entries it has read or written, so repeated lookups in a job cost
+    no extra Spark job. Use a new object to see commits made by others.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._heads: dict[str, Row | None] = {}
 
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def head(self, name: str) -> Row | None:
-        """The latest commit entry of a table, or None if it was never committed."""
+    def _entries(self, name: str) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
+            return self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
         except AnalysisException:
             return None
-        return log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
+
+    def head(self, name: str) -> Row | None:
+        """The latest commit entry of a table, or None if it was never committed."""
+        if name not in self._heads:
+            log = self._entries(name)
+            self._heads[name] = (
+                None if log is None else log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
+            )
+        return self._heads[name]
+
+    def _load(self, entry: Row) -> DataFrame:
+        reader = self.spark.read.format(entry["fmt"])
+        if entry["fmt"] == "csv":
+            reader = reader.option("header", True)
+        return reader.load(entry["folder"])
 
     def read_before(self, name: str, version: int) -> DataFrame | None:
         """The latest committed version older than ``version``, or None."""
-        log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
-        row = log.where(F.col("version") < version).orderBy(F.col("version").desc()).first()
-        if row is None:
-            return None
-        return self.spark.read.format(row["fmt"]).load(row["folder"])
+        log = self._entries(name)
+        row = None if log is None else log.where(F.col("version") < version).orderBy(F.col("version").desc()).first()
+        return None if row is None else self._load(row)
 
     def exists(self, name: str) -> bool:
         return self.head(name) is not None
@@ -70,10 +87,7 @@ class TableStore:
         h = self.head(name)
         if h is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        reader = self.spark.read.format(h["fmt"])
-        if h["fmt"] == "csv":
-            reader = reader.option("header", True)
-        return reader.load(h["folder"])
+        return self._load(h)
 
     def write(
         self, name: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None, **options: str
@@ -85,4 +99,5 @@ class TableStore:
         df.write.format(fmt).options(**options).mode("errorifexists").save(folder)
         entry = (version, folder, fmt, tag, dt.datetime.now(dt.timezone.utc))
         self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log(name))
-        return self.head(name)
+        self._heads[name] = Row(version=version, folder=folder, fmt=fmt, tag=tag, committed_at=entry[4])
+        return self._heads[name]
