@@ -17,6 +17,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Settings for a large cluster run, on top of ``RECOMMENDED_CONF``.
+
+    The initial shuffle partition count is sized for the biggest shuffle (the
+    line items keyed by order, then by customer): about 256 MB per partition
+    of ``input_bytes``, between four and sixteen waves of the cluster's cores
+    (more would only add shuffle-block bookkeeping). Adaptive
+    execution then coalesces small partitions toward the advisory size and
+    splits skewed ones, so the same setting holds from one unit of scale to a
+    thousand. Scan splits stay at 256 MB so a task's input fits in memory.
+    """
+    per_partition = 256 * 1024 * 1024
+    partitions = max(4 * total_cores, min((input_bytes or 0) // per_partition, 16 * total_cores))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": str(per_partition),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def local_session(cores: int = 8, app_name: str = "cartpulse", checkpoint_dir: str | None = None, **conf: str) -> SparkSession:
     """A local session with the recommended settings, for development and tests."""
     builder = (
