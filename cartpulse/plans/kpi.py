@@ -4,7 +4,7 @@ The registry compiles into one ``agg`` over the user layer (one row per group
 of ``by``), which ``F.inline`` turns into long rows carrying each metric's
 governance data as literals. Validation, status and routing are ``F.when``
 chains on those rows, so the KPI table is a single small plan on top of the
-user layer; no user rows ever reach the driver.
+user layer; no user rows ever reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -60,6 +60,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
             spark.read.schema(T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header]))
             .option("header", True)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False)
             .csv(path)
         )
