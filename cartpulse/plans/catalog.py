@@ -35,7 +35,7 @@ DEFAULT_CATALOG: list[dict] = [
     {"name": "median_days_since_prior", "formula": "median(median_days_since_prior)", "unit": "days"},
     {"name": "total_items", "formula": "sum(items)", "unit": "items"},
     {"name": "items_per_customer", "formula": "total_items / active_customers", "derived": True, "unit": "items/customer"},
-    {"name": "repeat_customer_share", "formula": "avg(CASE WHEN orders > 1 THEN 1.0 ELSE 0.0 END)", "unit": "rate"},
+    {"name": "repeat_customer_share", "formula": "avg(CAST(orders > 1 AS DOUBLE))", "unit": "rate"},
     {"name": "power_user_customers", "formula": "count(*)", "filter": "orders >= 11", "unit": "customers"},
     {"name": "power_user_vpac", "formula": "avg(orders) * avg(avg_basket_size)", "filter": "orders >= 11", "unit": "items/customer"},
     {"name": "power_user_share", "formula": "power_user_customers / active_customers", "derived": True, "unit": "rate"},

@@ -83,7 +83,7 @@ def preview(df: DataFrame, n: int = 5, key: str | None = None) -> DataFrame:
 
 # Default ad-hoc query: orders, line items and reorder share per department.
 DEFAULT_QUERY = """
-SELECT d.department, COUNT(DISTINCT op.order_id) AS orders, COUNT(*) AS line_items,
+SELECT d.department, CAST(COUNT(DISTINCT op.order_id) AS BIGINT) AS orders, CAST(COUNT(*) AS BIGINT) AS line_items,
        AVG(op.reordered) AS reorder_share
 FROM order_products AS op
 LEFT JOIN products AS p ON op.product_id = p.product_id
@@ -131,3 +131,11 @@ TABLE_DESCRIBE_SQL = """SELECT * FROM (VALUES
 ) AS t(position, column_name, data_type)"""
 
 TABLE_PREVIEW_SQL = "SELECT * FROM products ORDER BY product_id LIMIT 5"
+
+SQL_QUERY_SQL = """WITH order_products AS (
+  SELECT order_id, product_id, add_to_cart_order, reordered FROM lines_prior
+  UNION ALL
+  SELECT order_id, product_id, add_to_cart_order, reordered FROM lines_train
+)
+SELECT department, orders, line_items, round(reorder_share, 6) + 0.0 AS reorder_share FROM (
+""" + DEFAULT_QUERY + """) AS q"""
