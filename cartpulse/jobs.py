@@ -678,3 +678,8 @@ def top_products(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFra
         B.top_products(data.order_products, data.order_facts, data.products, top_n),
         ["rank", "product_id", "product_name", "orders", "line_items", "order_share", "line_share", "reorder_rate"],
     )
+
+
+def reorder_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, basket size and reorder behaviour by the customer's order number."""
+    return present(B.reorder_curve(ShopData(spark, data_dir).order_facts))
