@@ -193,7 +193,7 @@ def north_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-weighted ratios of aggregates with a default on a zero denominator."""
-    return present(K.pooled_ratios(ShopData(spark, data_dir).order_facts))
+    return present(K.pooled_ratios(ShopData(spark, data_dir).facts))
 
 
 # ---------------------------------------------------------------- segments
@@ -345,7 +345,7 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_order_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-layer rows breaking basic invariants."""
-    return Q.order_invariants(ShopData(spark, data_dir).order_facts)
+    return Q.order_invariants(ShopData(spark, data_dir).facts)
 
 
 def dq_user_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,20 +443,20 @@ def kpi_flight_deck(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core KPIs per product department."""
     data = ShopData(spark, data_dir)
-    return present(B.kpi_by_category(data.order_products, data.order_facts, data.products, data.departments))
+    return present(B.kpi_by_category(data.order_products, data.facts, data.products, data.departments))
 
 
 def kpi_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """First orders against repeat orders."""
     return present(
-        B.kpi_new_vs_returning(ShopData(spark, data_dir).order_facts),
+        B.kpi_new_vs_returning(ShopData(spark, data_dir).facts),
         ["customer_type", *B.BREAKDOWN_METRICS],
     )
 
 
 def order_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and basket size by day of week, hour, both and overall."""
-    return present(B.order_seasonality(ShopData(spark, data_dir).order_facts))
+    return present(B.order_seasonality(ShopData(spark, data_dir).facts))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,7 +471,7 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_dictionary_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-weighted variants of the KPIs."""
-    return present(B.metric_dictionary_variants(ShopData(spark, data_dir).order_facts), ["metric_name", "value"])
+    return present(B.metric_dictionary_variants(ShopData(spark, data_dir).facts), ["metric_name", "value"])
 
 
 # ---------------------------------------------------------------- review tables
@@ -614,7 +614,7 @@ def streaming_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     store = TableStore(spark, job_root(spark, data_dir, "stream_user_rollup"))
     if not store.exists("item_rollup"):
-        store.write("item_rollup", data.item_rollup, tag="static")
+        store.write("item_rollup", data.basket_rollup, tag="static")
     handler = ST.user_rollup_handler(store, store.read("item_rollup"))
     ST.run_until_caught_up(ST.read_feed_stream(spark, data_dir, "shop_orders.parquet"), handler, f"{store.root}/_checkpoint")
     result = store.read("user_rollup")
@@ -675,11 +675,11 @@ def top_products(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFra
     """The products found in the most orders, with their order and line shares and reorder rate."""
     data = ShopData(spark, data_dir)
     return present(
-        B.top_products(data.order_products, data.order_facts, data.products, top_n),
+        B.top_products(data.order_products, data.facts, data.products, top_n),
         ["rank", "product_id", "product_name", "orders", "line_items", "order_share", "line_share", "reorder_rate"],
     )
 
 
 def reorder_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, basket size and reorder behaviour by the customer's order number."""
-    return present(B.reorder_curve(ShopData(spark, data_dir).order_facts))
+    return present(B.reorder_curve(ShopData(spark, data_dir).facts))

@@ -69,20 +69,31 @@ class ShopData:
 
     @cached_property
     def item_rollup(self) -> DataFrame:
+        """Per-order lines, reorder-flag sum and distinct products."""
         return order_item_rollup(self.order_products)
 
+    @cached_property
+    def basket_rollup(self) -> DataFrame:
+        """Per-order lines and reorder-flag sum: the one-aggregation roll-up the user layer needs."""
+        return order_item_rollup(self.order_products, distinct_products=False)
+
     @cached_property
     def facts(self) -> DataFrame:
-        """Order facts plus ``order_ts`` for time slicing (pruned away when unused)."""
-        return order_facts(self.current_orders, self.item_rollup, self.small_limit, keep=("order_ts",))
+        """Order facts without the distinct-product count, plus ``order_ts`` for time slicing.
+
+        This is the input of the user layer and of the period, breakdown and
+        review queries; ``order_ts`` is pruned away when unused.
+        """
+        return order_facts(self.current_orders, self.basket_rollup, self.small_limit, keep=("order_ts",))
 
     @cached_property
     def order_facts(self) -> DataFrame:
-        return self.facts.select(*ORDER_FACTS_COLUMNS)
+        """The full order fact table, distinct products per order included."""
+        return order_facts(self.current_orders, self.item_rollup, self.small_limit).select(*ORDER_FACTS_COLUMNS)
 
     @cached_property
     def user_rollup(self) -> DataFrame:
-        return user_rollup(self.order_facts)
+        return user_rollup(self.facts)
 
     @cached_property
     def user_kpis(self) -> DataFrame:

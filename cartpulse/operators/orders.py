@@ -47,14 +47,21 @@ def current_orders(feed: DataFrame) -> DataFrame:
     )
 
 
-def order_item_rollup(lines: DataFrame) -> DataFrame:
-    """Per order_id in the line items: lines, sum of reorder flags, distinct products.
-
-    Two partial aggregations instead of ``collect_set``: first per (order, product),
-    then per order. Both combine map-side, so even an order holding a large share
-    of all lines is never gathered as a set in one task. A flag sum stays NULL
-    when every flag of the order is NULL.
+def order_item_rollup(lines: DataFrame, distinct_products: bool = True) -> DataFrame:
+    """Per order_id in the line items: lines, sum of reorder flags and (optionally) distinct products.
+
+    Counting distinct products takes two partial aggregations instead of
+    ``collect_set``: first per (order, product), then per order. Both combine
+    map-side, so even an order holding a large share of all lines is never
+    gathered as a set in one task. Without the distinct count the roll-up is a
+    single map-side-combined aggregation; the user layer and most reports need
+    no more. A flag sum stays NULL when every flag of the order is NULL.
     """
+    if not distinct_products:
+        return lines.groupBy("order_id").agg(
+            F.count(F.lit(1)).cast("long").alias("items_in_order"),
+            F.sum("reordered").cast("long").alias("reordered_items_in_order"),
+        )
     per_product = lines.groupBy("order_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("reordered").alias("r")
     )
@@ -70,8 +77,9 @@ def order_facts(orders: DataFrame, rollup: DataFrame, small_limit: int = 3, keep
 
     The inner join drops orders without lines and lines of unknown orders. Both
     sides come out of an aggregation on ``order_id``, so the join reuses that
-    partitioning. ``keep`` carries extra order columns (such as ``order_ts``)
-    for callers that slice by time.
+    partitioning. ``unique_products_in_order`` is carried when the roll-up has
+    it. ``keep`` carries extra order columns (such as ``order_ts``) for callers
+    that slice by time.
     """
     o = orders.select(
         "order_id",
@@ -83,6 +91,7 @@ def order_facts(orders: DataFrame, rollup: DataFrame, small_limit: int = 3, keep
         *keep,
     )
     joined = o.join(rollup, "order_id", "inner")
+    distinct = ["unique_products_in_order"] if "unique_products_in_order" in rollup.columns else []
     return joined.select(
         "order_id",
         "user_id",
@@ -92,7 +101,7 @@ def order_facts(orders: DataFrame, rollup: DataFrame, small_limit: int = 3, keep
         "days_since_prior_order",
         "items_in_order",
         "reordered_items_in_order",
-        "unique_products_in_order",
+        *distinct,
         safe_div("reordered_items_in_order", "items_in_order", default=None).alias("order_reorder_rate"),
         F.when(F.col("items_in_order") <= small_limit, 1).otherwise(0).cast("int").alias("is_small_basket"),
         *keep,
