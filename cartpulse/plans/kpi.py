@@ -32,10 +32,6 @@ KPI_COLUMNS = [
 ]
 
 
-def _lit_or_null(v, dtype: str = "double") -> Column:
-    return F.lit(v).cast(dtype)
-
-
 def resolvable(df: DataFrame, expr: Column, by: Sequence[str] = ()) -> bool:
     """Whether an aggregate expression resolves against the frame (analysis only, no job)."""
     try:
@@ -94,36 +90,52 @@ def status_rule(value: Column, hard_min: Column, hard_max: Column, warn_min: Col
     )
 
 
-def _metric_struct(m: MetricDefinition, ordinal: int, failed: bool) -> Column:
-    value = F.lit(None).cast("double") if failed else F.col(m.name).cast("double")
-    return F.struct(
-        F.lit(m.name).alias("metric_name"),
-        F.lit(ordinal).alias("ordinal"),
-        value.alias("value"),
-        F.lit(failed).alias("failed"),
-        F.lit(m.display_name).alias("display_name"),
-        F.lit(m.metric_type).alias("metric_type"),
-        F.lit(m.tier).alias("tier"),
-        F.lit(m.unit).alias("unit"),
-        F.lit(m.owner).alias("owner"),
-        F.lit(m.owner_role).alias("owner_role"),
-        F.lit(m.directionality).alias("directionality"),
-        F.lit(m.formula).alias("formula"),
-        _lit_or_null(m.hard_min).alias("hard_min"),
-        _lit_or_null(m.hard_max).alias("hard_max"),
-        _lit_or_null(m.warn_min).alias("warn_min"),
-        _lit_or_null(m.warn_max).alias("warn_max"),
-        F.lit(m.allow_null).alias("allow_null"),
-    )
+def _sql_literal(v) -> str:
+    if v is None:
+        return "CAST(NULL AS DOUBLE)"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return f"CAST({float(v)!r} AS DOUBLE)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _metric_struct_sql(m: MetricDefinition, ordinal: int, failed: bool) -> str:
+    """One metric's value and governance data as a ``named_struct`` in Spark SQL."""
+    value = "CAST(NULL AS DOUBLE)" if failed else f"CAST(`{m.name}` AS DOUBLE)"
+    fields = [
+        ("metric_name", _sql_literal(m.name)),
+        ("ordinal", str(ordinal)),
+        ("value", value),
+        ("failed", _sql_literal(failed)),
+        ("display_name", _sql_literal(m.display_name)),
+        ("metric_type", _sql_literal(m.metric_type)),
+        ("tier", _sql_literal(m.tier)),
+        ("unit", _sql_literal(m.unit)),
+        ("owner", _sql_literal(m.owner)),
+        ("owner_role", _sql_literal(m.owner_role)),
+        ("directionality", _sql_literal(m.directionality)),
+        ("formula", _sql_literal(m.formula)),
+        ("hard_min", _sql_literal(m.hard_min)),
+        ("hard_max", _sql_literal(m.hard_max)),
+        ("warn_min", _sql_literal(m.warn_min)),
+        ("warn_max", _sql_literal(m.warn_max)),
+        ("allow_null", _sql_literal(m.allow_null)),
+    ]
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
 
 
 def metric_rows(
     wide: DataFrame, by: Sequence[str] = (), failed: Sequence[str] = (), metrics: Iterable[MetricDefinition] | None = None
 ) -> DataFrame:
-    """Wide metric values to long rows with governance data, validation reason and status."""
+    """Wide metric values to long rows with governance data, validation reason and status.
+
+    The governance data enter as one Spark SQL ``inline(array(named_struct(...)))``
+    expression, so building the plan costs one parse rather than a call per literal.
+    """
     metrics = list(REGISTRY.values()) if metrics is None else list(metrics)
-    structs = [_metric_struct(m, i + 1, m.name in failed) for i, m in enumerate(metrics)]
-    long = wide.select(*by, F.inline(F.array(*structs)))
+    structs = ", ".join(_metric_struct_sql(m, i + 1, m.name in failed) for i, m in enumerate(metrics))
+    long = wide.select(*by, F.expr(f"inline(array({structs}))"))
     v = F.col("value")
     return long.withColumn(
         "reason", validation_reason(v, F.col("hard_min"), F.col("hard_max"), F.col("allow_null"))
