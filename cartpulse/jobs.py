@@ -683,3 +683,11 @@ def top_products(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFra
 def reorder_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, basket size and reorder behaviour by the customer's order number."""
     return present(B.reorder_curve(ShopData(spark, data_dir).facts))
+
+
+def department_basket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's share of the items bought by each frequency segment."""
+    data = ShopData(spark, data_dir)
+    return present(
+        B.department_basket_mix(data.order_products, data.facts, data.user_kpis, data.products, data.departments)
+    )
