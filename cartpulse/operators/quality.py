@@ -1,10 +1,10 @@
 """Data-quality contracts, checks and the pass / warn / fail gate.
 
 A contract lists a dataset's required columns, minimum row count, null-rate
-limit and inclusive value ranges. For each dataset the row count, every null
-count and every minimum and maximum come from **one** aggregation pass;
-whole-row duplicates take one more (a ``groupBy`` over all columns with
-map-side combining). Check results are rows, so a gate over many datasets is
+limit and inclusive value ranges. For each dataset the row count, the
+whole-row duplicates, every null count and every minimum and maximum come
+from **one** pass: a ``groupBy`` over all columns with map-side combining,
+then one aggregation of the groups weighted by their copy counts. Check results are rows, so a gate over many datasets is
 an ordinary aggregation, and only the gate's single verdict row is read back
 when a job must stop on failure.
 """
@@ -84,18 +84,40 @@ def _number(df: DataFrame, name: str) -> Column:
     return c.cast("double")
 
 
-def contract_profile(df: DataFrame, contract: DataContract) -> DataFrame:
-    """One row: row count, null count per present required column, min and max per present range column."""
+def _copies_name(df: DataFrame) -> str:
+    copies = "copies"
+    while copies in df.columns:
+        copies = "_" + copies
+    return copies
+
+
+def contract_profile(df: DataFrame, contract: DataContract | None) -> DataFrame:
+    """One row: row count, whole-row duplicates, null count per present required column,
+    min and max per present range column.
+
+    The rows are first grouped over all columns (NULL equals NULL and NaN equals
+    NaN, as in grouping), which the duplicate count needs anyway, with map-side
+    combining; every other figure is then weighted by the group's copy count.
+    So each dataset is scanned, or derived, once, and only distinct rows shuffle.
+    """
+    copies = _copies_name(df)
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
+    w = F.col(copies)
+    zero = F.lit(0).cast("long")
     present = set(df.columns)
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for c in contract.required_columns:
-        if c in present:
-            aggs.append(F.count_if(_missing_value(df, c)).alias(f"nulls__{c}"))
-    for c, _, _ in contract.ranges:
-        if c in present:
-            aggs.append(F.min(_number(df, c)).alias(f"min__{c}"))
-            aggs.append(F.max(_number(df, c)).alias(f"max__{c}"))
-    return df.agg(*aggs)
+    aggs = [
+        F.coalesce(F.sum(w), zero).cast("long").alias("row_count"),
+        F.coalesce(F.sum(w - 1), zero).cast("long").alias("duplicate_rows"),
+    ]
+    if contract is not None:
+        for c in contract.required_columns:
+            if c in present:
+                aggs.append(F.coalesce(F.sum(F.when(_missing_value(df, c), w)), zero).alias(f"nulls__{c}"))
+        for c, _, _ in contract.ranges:
+            if c in present:
+                aggs.append(F.min(_number(df, c)).alias(f"min__{c}"))
+                aggs.append(F.max(_number(df, c)).alias(f"max__{c}"))
+    return groups.agg(*aggs)
 
 
 def required_columns_check(df: DataFrame, contract: DataContract) -> DataFrame:
@@ -175,15 +197,9 @@ def value_range_checks(profile: DataFrame, contract: DataContract, present: Sequ
     )
 
 
-def duplicates_check(df: DataFrame, dataset: str) -> DataFrame:
-    """Whole-row copies beyond the first; NULLs equal NULLs and NaN equals NaN, as in grouping."""
-    copies = "copies"
-    while copies in df.columns:
-        copies = "_" + copies
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
-    dup = groups.agg(F.coalesce(F.sum(F.col(copies) - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+def _duplicates_from_profile(profile: DataFrame, dataset: str) -> DataFrame:
     passed = F.col("duplicate_rows") == 0
-    return dup.select(
+    return profile.select(
         F.lit(dataset).alias("dataset"),
         "duplicate_rows",
         passed.alias("passed"),
@@ -191,10 +207,19 @@ def duplicates_check(df: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def duplicates_check(df: DataFrame, dataset: str) -> DataFrame:
+    """Whole-row copies beyond the first; NULLs equal NULLs and NaN equals NaN, as in grouping."""
+    return _duplicates_from_profile(contract_profile(df, None), dataset)
+
+
 @dataclass
 class ContractResult:
-    """The separate check tables of one dataset under one contract."""
+    """The separate check tables of one dataset under one contract, all built on one profile row."""
 
+    dataset: str
+    contract: DataContract | None
+    columns: tuple[str, ...]
+    profile: DataFrame
     required: DataFrame | None
     min_rows: DataFrame | None
     null_rates: DataFrame | None
@@ -203,15 +228,20 @@ class ContractResult:
 
 
 def run_contract(df: DataFrame, dataset: str, contract: DataContract | None) -> ContractResult:
-    if contract is None:
-        return ContractResult(None, None, None, None, duplicates_check(df, dataset))
     profile = contract_profile(df, contract)
+    duplicates = _duplicates_from_profile(profile, dataset)
+    if contract is None:
+        return ContractResult(dataset, None, tuple(df.columns), profile, None, None, None, None, duplicates)
     return ContractResult(
+        dataset,
+        contract,
+        tuple(df.columns),
+        profile,
         required_columns_check(df, contract),
         min_rows_check(profile, contract),
         null_rate_checks(profile, contract, df.columns),
         value_range_checks(profile, contract, df.columns),
-        duplicates_check(df, dataset),
+        duplicates,
     )
 
 
@@ -225,55 +255,51 @@ def _union(frames: Sequence[DataFrame | None]) -> DataFrame | None:
     return out
 
 
+def _check_row(check: str, column: str | None, passed: Column, severity_if_failed: str,
+               observed: Column, expected: Column) -> Column:
+    return F.struct(
+        F.lit(check).alias("check"),
+        F.lit(column).cast("string").alias("column_name"),
+        passed.alias("passed"),
+        F.when(passed, F.lit("info")).otherwise(F.lit(severity_if_failed)).alias("severity"),
+        observed.cast("double").alias("observed"),
+        expected.cast("double").alias("expected"),
+    )
+
+
 def contract_rows(result: ContractResult, include_passed: bool = False) -> DataFrame:
     """One dataset's checks as uniform rows (dataset, check, column_name, passed, severity, observed, expected).
 
     Column and row-count checks always appear; null-rate, range and duplicate
-    checks appear only when they fail, unless ``include_passed``.
+    checks appear only when they fail, unless ``include_passed``. Every row is
+    generated from the dataset's single profile row, so the dataset is read once.
     """
-
-    def keep(df: DataFrame) -> DataFrame:
-        return df if include_passed else df.where(~F.col("passed"))
-
-    null_col = F.lit(None).cast("string")
-    parts: list[DataFrame | None] = []
-    if result.required is not None:
-        parts.append(
-            result.required.select(
-                "dataset", F.lit("required_columns").alias("check"), null_col.alias("column_name"), "passed",
-                "severity", F.col("missing_count").cast("double").alias("observed"), F.lit(0.0).alias("expected"),
-            )
-        )
-    if result.min_rows is not None:
-        parts.append(
-            result.min_rows.select(
-                "dataset", F.lit("min_rows").alias("check"), null_col.alias("column_name"), "passed", "severity",
-                F.col("row_count").cast("double").alias("observed"), F.col("min_rows").cast("double").alias("expected"),
-            )
-        )
-    if result.null_rates is not None:
-        parts.append(
-            keep(result.null_rates).select(
-                "dataset", F.lit("null_rate").alias("check"), "column_name", "passed", "severity",
-                F.col("null_rate").alias("observed"), F.col("max_null_rate").alias("expected"),
-            )
-        )
-    if result.ranges is not None:
-        below = F.col("min_value") < F.col("range_min")
-        parts.append(
-            keep(result.ranges).select(
-                "dataset", F.lit("value_range").alias("check"), "column_name", "passed", "severity",
-                F.when(below, F.col("min_value")).otherwise(F.col("max_value")).alias("observed"),
-                F.when(below, F.col("range_min")).otherwise(F.col("range_max")).alias("expected"),
-            )
-        )
-    parts.append(
-        keep(result.duplicates).select(
-            "dataset", F.lit("duplicates").alias("check"), null_col.alias("column_name"), "passed", "severity",
-            F.col("duplicate_rows").cast("double").alias("observed"), F.lit(0.0).alias("expected"),
-        )
-    )
-    return _union(parts)
+    contract, present = result.contract, set(result.columns)
+    rows: list[Column] = []
+    if contract is not None:
+        missing = [c for c in contract.required_columns if c not in present]
+        rows.append(_check_row("required_columns", None, F.lit(not missing), "error",
+                               F.lit(len(missing)), F.lit(0.0)))
+        rows.append(_check_row("min_rows", None, F.col("row_count") >= F.lit(contract.min_rows), "warning",
+                               F.col("row_count"), F.lit(contract.min_rows)))
+        for c in contract.required_columns:
+            if c in present:
+                rate = safe_div(F.col(f"nulls__{c}"), F.col("row_count"), 0.0)
+                rows.append(_check_row("null_rate", c, rate <= F.lit(contract.max_null_rate), "error",
+                                       rate, F.lit(float(contract.max_null_rate))))
+        for c, lo, hi in contract.ranges:
+            if c in present:
+                lo_c, hi_c = F.lit(float(lo)), F.lit(float(hi))
+                mn, mx = F.col(f"min__{c}"), F.col(f"max__{c}")
+                below = mn < lo_c
+                rows.append(_check_row("value_range", c, F.coalesce((mn >= lo_c) & (mx <= hi_c), F.lit(True)),
+                                       "warning", F.when(below, mn).otherwise(mx), F.when(below, lo_c).otherwise(hi_c)))
+    rows.append(_check_row("duplicates", None, F.col("duplicate_rows") == 0, "warning",
+                           F.col("duplicate_rows"), F.lit(0.0)))
+    out = result.profile.select(F.inline(F.array(*rows))).select(F.lit(result.dataset).alias("dataset"), "*")
+    if not include_passed:
+        out = out.where(F.col("check").isin("required_columns", "min_rows") | ~F.col("passed"))
+    return out.select(*CHECK_COLUMNS)
 
 
 def validate_datasets(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import month_start, utc_date, week_start
+from cartpulse.functions.frames import bounded_broadcast
 from cartpulse.functions.sqltext import keyed_metric_ctes, rounded, with_ctes
 from cartpulse.operators import attribution as A
 from cartpulse.operators.orders import ORDER_LAYER_CTES
@@ -242,7 +243,7 @@ def kpi_flight_deck(pop: DataFrame, targets: DataFrame, months: int = 12) -> Dat
         ).alias("trend"),
     )
     t = targets.where(F.col("grain") == "month").groupBy("metric_name").agg(F.first("target_value").alias("target"))
-    joined = current.join(F.broadcast(t), "metric_name", "left").join(trend, "metric_name", "left")
+    joined = current.join(bounded_broadcast(t), "metric_name", "left").join(trend, "metric_name", "left")
     gap = F.when(F.col("target").isNotNull() & (F.col("target") != 0), F.col("value") / F.col("target") - 1)
     with_t = joined.join(_threshold_table(pop, exec_metrics), "metric_name", "left")
     return with_t.select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import interpolated_quantile, safe_div
+from cartpulse.functions.frames import bounded_broadcast
 from cartpulse.functions.sqltext import rounded, with_ctes
 from cartpulse.operators.orders import ORDER_LAYER_CTES
 
@@ -114,11 +115,11 @@ def most_active_user(kpis: DataFrame) -> DataFrame:
 def user_lookup(kpis: DataFrame, user_id: int | DataFrame) -> DataFrame:
     """One customer's KPI row; no rows for an unknown id.
 
-    ``user_id`` is a literal id, or a one-row frame with a ``user_id`` column
-    (such as ``most_active_user``), joined as a broadcast of that single row.
+    ``user_id`` is a literal id, or a frame with a ``user_id`` column (such as
+    ``most_active_user``), semi-joined; it is broadcast only when its size is checked small.
     """
     if isinstance(user_id, DataFrame):
-        return kpis.join(F.broadcast(user_id.select("user_id")), "user_id", "left_semi")
+        return kpis.join(bounded_broadcast(user_id.select("user_id")), "user_id", "left_semi")
     return kpis.where(F.col("user_id") == F.lit(user_id))
 
 
