@@ -691,3 +691,26 @@ def department_basket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(
         B.department_basket_mix(data.order_products, data.facts, data.user_kpis, data.products, data.departments)
     )
+
+
+def reorder_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder curve per first-order cohort month: do newer cohorts reorder less at the same order number?"""
+    data = ShopData(spark, data_dir)
+    return present(B.reorder_cohorts(data.current_orders, data.facts))
+
+
+def basket_without_top_products(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
+    """Basket size and small-basket share with the 0 to ``top_n`` most common products left out."""
+    data = ShopData(spark, data_dir)
+    return present(
+        B.basket_without_top_products(data.order_products, data.facts, data.products, top_n, data.small_limit)
+    )
+
+
+def target_attainment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric in every calendar week and month against its target for that grain."""
+    return present(
+        T_.target_attainment(_pop(spark, data_dir), ShopData(spark, data_dir).kpi_targets),
+        ["grain", "period_start", "metric_name", "value", "target", "owner_role", "attainment", "gap_to_target",
+         "met_target"],
+    )

@@ -259,6 +259,41 @@ def kpi_flight_deck(pop: DataFrame, targets: DataFrame, months: int = 12) -> Dat
     )
 
 
+def target_attainment(pop: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every metric in every calendar week and month against its target for that grain.
+
+    ``pop`` is the gap-free long series of ``period_over_period``; targets are
+    keyed by (metric_name, grain), so weekly values meet weekly targets and
+    monthly values monthly ones. Attainment is value / target (NULL when either
+    is NULL or the target is 0). A higher-is-better metric meets its target at
+    or above it, a lower-is-better one at or below it; periods without orders
+    and metrics without a target leave the verdict NULL. Target names that match
+    no metric are ignored. The target table is reduced to one row per key and
+    broadcast after a size check.
+    """
+    t = targets.groupBy("metric_name", "grain").agg(
+        F.max("target_value").alias("target"), F.max("owner_role").alias("owner_role")
+    )
+    j = pop.join(bounded_broadcast(t), ["grain", "metric_name"], "left")
+    known = F.col("value").isNotNull() & F.col("target").isNotNull()
+    attainment = F.when(known & (F.col("target") != 0), F.col("value") / F.col("target"))
+    met = F.when(~known, F.lit(None).cast("boolean")).when(
+        F.col("lower_is_better"), F.col("value") <= F.col("target")
+    ).otherwise(F.col("value") >= F.col("target"))
+    return j.select(
+        "grain",
+        "period_start",
+        "metric_name",
+        "metric_order",
+        "value",
+        "target",
+        "owner_role",
+        attainment.alias("attainment"),
+        (attainment - 1).alias("gap_to_target"),
+        met.alias("met_target"),
+    )
+
+
 def _threshold_table(pop: DataFrame, names: Sequence[str]) -> DataFrame:
     """Hard and warning bounds of registry metrics as a small literal table."""
     rows = [(n, REGISTRY[n].hard_min, REGISTRY[n].hard_max, REGISTRY[n].warn_min, REGISTRY[n].warn_max) for n in names]
@@ -411,3 +446,22 @@ JOIN bounds AS b ON true
 LEFT JOIN tgt AS t ON t.metric_name = b.metric_name
 LEFT JOIN trend AS tr ON tr.metric_name = b.metric_name
 WHERE d.period_start = latest.m AND b.metric_name = d.metric_name"""
+
+TARGET_ATTAINMENT_SERIES_SQL = rounded(
+    with_ctes(*_POP_CTES)
+    + """, tgt AS (
+  SELECT metric_name, grain, max(target_value) AS target, max(owner_role) AS owner_role
+  FROM kpi_targets GROUP BY metric_name, grain
+),
+joined AS (
+  SELECT p.grain, p.period_start, p.metric_name, p.value, p.lower_is_better, t.target, t.owner_role
+  FROM pop AS p LEFT JOIN tgt AS t USING (grain, metric_name)
+)
+SELECT grain, period_start, metric_name, value, target, owner_role,
+       CASE WHEN value IS NOT NULL AND target IS NOT NULL AND target <> 0 THEN value / target END AS attainment,
+       CASE WHEN value IS NOT NULL AND target IS NOT NULL AND target <> 0 THEN value / target - 1 END AS gap_to_target,
+       CASE WHEN value IS NULL OR target IS NULL THEN NULL
+            WHEN lower_is_better THEN value <= target ELSE value >= target END AS met_target
+FROM joined""",
+    ["value", "target", "attainment", "gap_to_target"],
+)
