@@ -134,3 +134,29 @@ def test_outliers_both_methods(spark):
     assert rows == {("zscore", 20), ("iqr", 20)}
     flat = spark.createDataFrame([(i, 5.0) for i in range(10)], "user_id long, avg_basket_size double")
     assert Q.outliers(flat).count() == 0
+
+
+def test_profile_of_grouped_rows_matches_a_row_by_row_count(spark):
+    # Repeated rows carry NULLs and NaNs, so every figure must be weighted by its copies.
+    rows = [
+        (1, None, float("nan")), (1, None, float("nan")), (1, None, float("nan")),
+        (2, 7, 0.25), (2, 7, 0.25), (3, 250, None), (4, 0, 1.5),
+    ]
+    df = spark.createDataFrame(rows, "order_id long, order_number long, score double")
+    contract = Q.DataContract("x", ("order_id", "order_number", "score"), 8, 0.5,
+                              (("order_number", 1, 200), ("score", 0, 1)))
+    p = Q.contract_profile(df, contract).first()
+    assert p["row_count"] == len(rows)
+    assert p["duplicate_rows"] == len(rows) - len(set(repr(r) for r in rows))
+    assert p["nulls__order_id"] == 0
+    assert p["nulls__order_number"] == sum(r[1] is None for r in rows)
+    assert p["nulls__score"] == sum(r[2] is None or r[2] != r[2] for r in rows)
+    assert (p["min__order_number"], p["max__order_number"]) == (0.0, 250.0)
+    assert (p["min__score"], p["max__score"]) == (0.25, 1.5)
+    checks = {(r["check"], r["column_name"]): r for r in Q.contract_rows(Q.run_contract(df, "x", contract), True).collect()}
+    assert checks[("min_rows", None)]["passed"] is False
+    assert checks[("null_rate", "score")]["observed"] == 4 / 7
+    assert checks[("null_rate", "score")]["severity"] == "error"
+    assert checks[("value_range", "order_number")]["observed"] == 0.0
+    assert checks[("value_range", "score")]["observed"] == 1.5
+    assert checks[("duplicates", None)]["observed"] == 3.0
