@@ -64,8 +64,12 @@ def interpolated_quantile(c: Column | str, q: float | list[float]) -> Column:
     """Exact quantile with linear interpolation between closest ranks.
 
     For n sorted values the q-quantile sits at position 1 + q(n - 1). NULLs are
-    ignored. Spark merges partial value -> count maps, so only one entry per
-    distinct value reaches the final task.
+    ignored. Spark merges partial value -> count maps, so the final task of each
+    group holds one entry per distinct value. The operators apply it to values
+    with a bounded domain: whole-day gaps capped at 30 days, and means of them or
+    of basket sizes over at most 100 orders per customer, so the map stays at a
+    few hundred thousand entries however many customers there are. For an
+    unbounded domain use ``F.percentile_approx``.
     """
     return F.percentile(col_or_expr(c), q)
 
