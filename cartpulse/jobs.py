@@ -477,8 +477,21 @@ def metric_dictionary_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- review tables
 
 
-def _review_inputs(spark: SparkSession, data_dir: str):
-    kpis = ShopData(spark, data_dir).user_kpis
+def _stored_user_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user layer written once to the shared folder and read back.
+
+    Reports with several sections over the user layer read the stored table, so
+    the line items are aggregated once per report rather than once per section,
+    and a lost executor recomputes from the stored files, not from the raw inputs.
+    """
+    store = TableStore(spark, job_root(spark, data_dir, "reports"))
+    store.write("user_kpis", ShopData(spark, data_dir).user_kpis.select(*USER_KPIS_COLUMNS), tag="report")
+    return store.read("user_kpis")
+
+
+def _review_inputs(spark: SparkSession, data_dir: str, stored: bool = False):
+    """User layer, KPI table and VPAC driver contributions; ``stored`` for reports with many sections."""
+    kpis = _stored_user_layer(spark, data_dir) if stored else ShopData(spark, data_dir).user_kpis
     table = K.kpi_table(kpis)
     contributions = A.driver_contributions(_cohort_decomposition(kpis))
     return kpis, table, contributions
@@ -529,13 +542,13 @@ def metric_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dashboard panels as one long table."""
-    kpis, table, contributions = _review_inputs(spark, data_dir)
+    kpis, table, contributions = _review_inputs(spark, data_dir, stored=True)
     return present(R.executive_dashboard(K.north_star(kpis), A.waterfall(contributions), S.frequency_segments(kpis), table))
 
 
 def business_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end business review as sectioned rows."""
-    kpis, table, contributions = _review_inputs(spark, data_dir)
+    kpis, table, contributions = _review_inputs(spark, data_dir, stored=True)
     return present(
         R.business_review(
             K.north_star(kpis),
