@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from cartpulse.functions.columns import interpolated_quantile, safe_div
 from cartpulse.functions.sqltext import rounded, with_ctes
-from cartpulse.operators.users import USER_LAYER_CTES
+from cartpulse.operators.users import USER_LAYER_CTES, user_kpis, user_rollup
+from cartpulse.schemas import USER_KPIS_COLUMNS
 
 CHECK_COLUMNS = ["dataset", "check", "column_name", "passed", "severity", "observed", "expected"]
 
@@ -454,12 +455,17 @@ def monotonic_checks(kpis: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def quality_datasets(spark: SparkSession, data) -> dict[str, DataFrame]:
-    """The four contracted datasets of a ``ShopData``: raw orders, line items, order facts, user layer."""
+    """The four contracted datasets of a ``ShopData``: raw orders, line items, order facts, user layer.
+
+    The user layer is derived from the same order facts that are checked, so
+    one aggregation of the line items serves both derived datasets.
+    """
+    facts = data.order_facts
     return {
         "orders": data.feed,
         "order_products": data.order_products,
-        "base_events": data.order_facts,
-        "user_kpis": data.user_kpis,
+        "base_events": facts,
+        "user_kpis": user_kpis(user_rollup(facts)).select(*USER_KPIS_COLUMNS),
     }
 
 
