@@ -3,6 +3,7 @@ the two streams and the end-to-end run."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -201,3 +202,43 @@ def test_analysis_run_publishes_and_gates(spark, scratch, sf0001):
     with pytest.raises(Q.QualityGateFailed):
         analysis.run_analysis(spark, bad, failing)
     assert not failing.exists("kpi_table")
+
+
+def _feed_rows(spark, rows):
+    cols = "order_id long, user_id long, eval_set string, order_number int, order_dow int, " \
+           "order_hour_of_day int, days_since_prior_order double, order_ts string, ingested_at string"
+    df = spark.createDataFrame(rows, cols)
+    return df.withColumn("order_ts", F.col("order_ts").cast("timestamp")).withColumn(
+        "ingested_at", F.col("ingested_at").cast("timestamp")
+    )
+
+
+def test_feed_merge_rewrites_only_the_months_it_touches(spark, scratch):
+    base = [
+        (1, 10, "prior", 1, 0, 9, None, "2025-01-10 08:00:00", "2025-01-10 08:00:01"),
+        (2, 10, "prior", 2, 1, 9, 7.0, "2025-02-10 08:00:00", "2025-02-10 08:00:01"),
+        (3, 11, "prior", 1, 2, 9, None, "2025-03-10 08:00:00", "2025-03-10 08:00:01"),
+        (4, 12, "prior", 1, 3, 9, None, None, "2025-01-05 00:00:00"),
+    ]
+    # Order 2 is corrected into March; order 5 is new in March; the same record of order 3 arrives again.
+    later = [
+        (2, 10, "PRIOR ", 2, 1, 9, 7.0, "2025-03-01 08:00:00", "2025-04-01 00:00:00"),
+        (5, 11, "train", 2, 4, 9, 20.0, "2025-03-30 08:00:00", "2025-04-01 00:00:00"),
+        (3, 11, "prior", 1, 2, 9, None, "2025-03-10 08:00:00", "2025-04-01 00:00:00"),
+    ]
+    store = TableStore(spark, f"{scratch}/months")
+    L.merge_feed(store, _feed_rows(spark, base))
+    first = store.head("current_orders")
+    assert store.partition_keys("current_orders") == [0, 202501, 202502, 202503]
+    merged, changed = L.merge_feed(store, _feed_rows(spark, base + later))
+    assert changed
+    head = store.head("current_orders")
+    parts = json.loads(head["parts"])
+    rewritten = sorted(k for k, path in parts.items() if path.startswith(head["folder"]))
+    assert rewritten == ["202503"]
+    # February emptied out, so it is gone; January and the unknown month are carried over untouched.
+    assert sorted(parts) == ["0", "202501", "202503"]
+    assert parts["202501"] == json.loads(first["parts"])["202501"]
+    whole, _ = L.merge_feed(TableStore(spark, f"{scratch}/fresh"), _feed_rows(spark, base + later))
+    assert rows_of(merged) == rows_of(whole)
+    assert {r["order_id"]: r["eval_set"] for r in merged.collect()}[2] == "prior"
