@@ -242,3 +242,15 @@ def test_feed_merge_rewrites_only_the_months_it_touches(spark, scratch):
     whole, _ = L.merge_feed(TableStore(spark, f"{scratch}/fresh"), _feed_rows(spark, base + later))
     assert rows_of(merged) == rows_of(whole)
     assert {r["order_id"]: r["eval_set"] for r in merged.collect()}[2] == "prior"
+
+
+def test_partitioned_table_starts_empty_and_fills(spark, scratch):
+    store = TableStore(spark, f"{scratch}/empty")
+    L.upsert_orders(store, "orders", spark.createDataFrame([], SHOP_ORDERS), tag="first")
+    assert store.partition_keys("orders") == []
+    assert store.read("orders").count() == 0
+    assert store.read("orders").columns == [f.name for f in SHOP_ORDERS.fields]
+    rows = [(7, 1, "prior", 1, 0, 9, None, "2024-05-02 10:00:00", "2024-05-02 10:00:01")]
+    L.upsert_orders(store, "orders", _feed_rows(spark, rows), tag="second")
+    assert store.partition_keys("orders") == [202405]
+    assert [r["order_id"] for r in store.read("orders").collect()] == [7]
