@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import interpolated_quantile, safe_div
-from cartpulse.functions.frames import bounded_broadcast
 from cartpulse.functions.sqltext import rounded, with_ctes
 from cartpulse.operators.orders import ORDER_LAYER_CTES
 
@@ -116,10 +115,12 @@ def user_lookup(kpis: DataFrame, user_id: int | DataFrame) -> DataFrame:
     """One customer's KPI row; no rows for an unknown id.
 
     ``user_id`` is a literal id, or a frame with a ``user_id`` column (such as
-    ``most_active_user``), semi-joined; it is broadcast only when its size is checked small.
+    ``most_active_user``), semi-joined without a hint: the planner broadcasts it
+    when its size estimate is under the broadcast threshold (a global aggregate
+    such as ``most_active_user`` is estimated at one row) and shuffles otherwise.
     """
     if isinstance(user_id, DataFrame):
-        return kpis.join(bounded_broadcast(user_id.select("user_id")), "user_id", "left_semi")
+        return kpis.join(user_id.select("user_id"), "user_id", "left_semi")
     return kpis.where(F.col("user_id") == F.lit(user_id))
 
 
