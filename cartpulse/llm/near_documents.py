@@ -159,6 +159,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return rows.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, and all its columns."""
+    gone = near_duplicates(docs, words, percent).where("NOT kept").select("doc_id").distinct()
+    return docs.join(stored(gone, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents on four-word shingles."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4)

@@ -93,20 +93,17 @@ def line_starts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(lines, starts[-1]), before + np.arange(len(starts))
 
 
+def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; a word doesn't run on from one part into the next."""
+    solid = np.zeros(len(data) + 2, bool)
+    solid[1:-1] = ~_SPACE[data]
+    joined = solid[:-1] & solid[1:]  # entry i: bytes i - 1 and i are in one word
+    joined[starts] = False
+    return np.flatnonzero(solid[1:-1] & ~joined[:-1]), np.flatnonzero(solid[1:-1] & ~joined[1:]) + 1
+
+
 def words_of(data: np.ndarray, starts: np.ndarray, fold_case: bool = False) -> Words:
     """Hash every word of the parts that begin at ``starts``; ``fold_case`` takes A-Z as a-z."""
-    n = len(data)
-    if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(starts), np.int64))
-    solid = ~_SPACE[data]
-    opens = solid.copy()
-    cut = starts[(starts > 0) & (starts < n)]
-    joined = solid[:-1].copy()
-    joined[cut - 1] = False  # a word doesn't run on into the next part
-    opens[1:] &= ~joined
-    start = np.flatnonzero(opens)
-    closes = solid
-    closes[:-1] &= ~(joined & solid[1:])
-    end = np.flatnonzero(closes) + 1
+    start, end = word_bounds(data, starts)
     codes = RangeHash((_FOLDED_CODES if fold_case else _BYTE_CODES)[data]).of(start, end)
     return Words(codes, np.searchsorted(start, starts))

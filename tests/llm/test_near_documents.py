@@ -71,3 +71,11 @@ def test_register_estimate_is_close_to_the_true_similarity():
         a, b = np.unique(pool[:10000]), np.unique(pool[10000 - shared : 20000 - shared])
         got, used = near.estimate(near.registers(a), near.registers(b)[None], len(a), np.array([len(b)]))
         assert used[0] == 128 and abs(got[0] - shared / (20000 - shared)) < 0.15
+
+
+def test_one_document_of_each_group_stays(spark):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(base), "x"), (2, " ".join(["new", *base[1:]]), "y"), (3, "something else", "z"), (None, " ".join(base), None), (4, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).select("text", "doc_id", "component_id")
+    kept = near.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3, 4, None}
