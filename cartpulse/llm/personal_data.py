@@ -264,5 +264,5 @@ def personal_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     written = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     place = lambda s: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]), s["start"], s["end"], s["kind"].alias("kind"))
     every = F.array_sort(F.transform(F.concat("found", "added"), place))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return spans.select("doc_id", *counts, F.sha2(written("found"), 256).alias("base_sha256"), written(every).alias("spans"), F.size("added").alias("n_added"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return spans.select("doc_id", *map(count, KINDS), F.sha2(written("found"), 256).alias("base_sha256"), written(every).alias("spans"), F.size("added").alias("n_added"))
