@@ -362,7 +362,7 @@ def dq_summary_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How current orders and line items match."""
     data = ShopData(spark, data_dir)
-    return Q.join_coverage(data.current_orders, data.item_rollup)
+    return Q.join_coverage(data.current_orders, data.basket_rollup)
 
 
 def dq_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,13 +582,13 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_describe(spark: SparkSession, data_dir: str, table: str = "shop_orders") -> DataFrame:
     """Column names and types of a loaded table."""
-    C.load_tables(spark, data_dir, [table])
+    C.load_tables(spark, data_dir)
     return C.describe_table(spark, table)
 
 
 def table_preview(spark: SparkSession, data_dir: str, table: str = "products", n: int = 5) -> DataFrame:
     """The first n rows of a loaded table by its key."""
-    return C.preview(ShopData(spark, data_dir).raw(table), n)
+    return C.preview(C.load_tables(spark, data_dir)[table], n)
 
 
 def sql_query(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
@@ -626,10 +626,9 @@ def streaming_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer roll-up kept current from the order feed read as a stream."""
     data = ShopData(spark, data_dir)
     store = TableStore(spark, job_root(spark, data_dir, "stream_user_rollup"))
-    if not store.exists("item_rollup"):
-        store.write("item_rollup", data.basket_rollup, tag="static")
+    store.write("item_rollup", data.basket_rollup, tag="run")  # anew in every run, for the lines of new orders
     handler = ST.user_rollup_handler(store, store.read("item_rollup"))
-    ST.run_until_caught_up(ST.read_feed_stream(spark, data_dir, "shop_orders.parquet"), handler, f"{store.root}/_checkpoint")
+    ST.run_until_caught_up(ST.read_feed_stream(spark, *ST.feed_files(data.feed, data_dir)), handler, f"{store.root}/_checkpoint")
     result = store.read("user_rollup")
     return present(result, ["user_id", "orders", "items", "avg_basket_size", "small_baskets", "max_order_number"])
 
@@ -638,7 +637,8 @@ def streaming_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly orders and active customers kept current from the order feed read as a stream."""
     store = TableStore(spark, job_root(spark, data_dir, "stream_weekly_activity"))
     handler = ST.weekly_activity_handler(store)
-    ST.run_until_caught_up(ST.read_feed_stream(spark, data_dir, "shop_orders.parquet"), handler, f"{store.root}/_checkpoint")
+    feed = ST.feed_files(ShopData(spark, data_dir).feed, data_dir)
+    ST.run_until_caught_up(ST.read_feed_stream(spark, *feed), handler, f"{store.root}/_checkpoint")
     return store.read("weekly_activity").select("week_start", "orders", "active_customers")
 
 

@@ -150,7 +150,7 @@ def waterfall_bars(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def driver_ranking(contributions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drivers by absolute contribution, ties in driver order; interaction hidden when its size is under 0.01."""
     kept = contributions.where(
-        (F.col("driver") != "interaction") | (F.abs("contribution") >= INTERACTION_VISIBLE)
+        (F.col("driver") != "interaction") | F.col("contribution").isNull() | (F.abs("contribution") >= INTERACTION_VISIBLE)
     )
     w = Window.partitionBy(*by).orderBy(F.abs("contribution").desc(), "driver_order")
     return kept.select(

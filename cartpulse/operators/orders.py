@@ -26,25 +26,13 @@ def current_orders(feed: DataFrame) -> DataFrame:
 
     Identical repeated records count once, and a re-sent correction replaces the
     earlier version. ``eval_set`` is trimmed and lower-cased and a NaN gap
-    becomes NULL. ``max_by`` is an ordinary aggregate, so each map task keeps
-    only its latest record per order before the shuffle on ``order_id``; no
-    order's records are ever collected or sorted together.
+    becomes NULL. Each column is its own ``max_by``, so columns that a query
+    doesn't use are neither read nor shuffled, and each map task keeps only its
+    latest values per order. Fixed-width columns need no sort; only queries that
+    use the text column ``eval_set`` pay one.
     """
-    cols = [c for c in ORDER_COLUMNS if c != "order_id"]
-    latest = feed.groupBy("order_id").agg(
-        F.max_by(F.struct(*cols), F.col("ingested_at")).alias("r")
-    )
-    return latest.select(
-        "order_id",
-        F.col("r.user_id").alias("user_id"),
-        clean_label("r.eval_set").alias("eval_set"),
-        F.col("r.order_number").alias("order_number"),
-        F.col("r.order_dow").alias("order_dow"),
-        F.col("r.order_hour_of_day").alias("order_hour_of_day"),
-        nan_to_null("r.days_since_prior_order").alias("days_since_prior_order"),
-        F.col("r.order_ts").alias("order_ts"),
-        F.col("r.ingested_at").alias("ingested_at"),
-    )
+    latest = feed.groupBy("order_id").agg(*(F.max_by(c, "ingested_at").alias(c) for c in ORDER_COLUMNS[1:]))
+    return latest.withColumns({"eval_set": clean_label("eval_set"), "days_since_prior_order": nan_to_null("days_since_prior_order")})
 
 
 def order_item_rollup(lines: DataFrame, distinct_products: bool = True) -> DataFrame:

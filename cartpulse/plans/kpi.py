@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import safe_div
-from cartpulse.plans.registry import EXECUTIVE_TIERS, GRAIN_KEYS, REGISTRY, MetricDefinition, get_metric
+from cartpulse.plans.registry import EXECUTIVE_TIERS, REGISTRY, MetricDefinition, get_metric
 
 KPI_COLUMNS = [
     "metric_name",
@@ -108,14 +108,11 @@ def _metric_struct_sql(m: MetricDefinition, ordinal: int, failed: bool) -> str:
         ("ordinal", str(ordinal)),
         ("value", value),
         ("failed", _sql_literal(failed)),
-        ("display_name", _sql_literal(m.display_name)),
         ("metric_type", _sql_literal(m.metric_type)),
         ("tier", _sql_literal(m.tier)),
         ("unit", _sql_literal(m.unit)),
-        ("owner", _sql_literal(m.owner)),
         ("owner_role", _sql_literal(m.owner_role)),
         ("directionality", _sql_literal(m.directionality)),
-        ("formula", _sql_literal(m.formula)),
         ("hard_min", _sql_literal(m.hard_min)),
         ("hard_max", _sql_literal(m.hard_max)),
         ("warn_min", _sql_literal(m.warn_min)),
@@ -187,15 +184,12 @@ def kpi_table(kpis: DataFrame, by: Sequence[str] = (), keep_invalid: bool = Fals
         *by,
         "metric_name",
         "ordinal",
-        "display_name",
         "metric_type",
         "tier",
         value.alias("value"),
         "unit",
-        "owner",
         "owner_role",
         "directionality",
-        "formula",
         F.when(error, F.lit("ERROR")).otherwise(F.col("rule_status")).alias("status"),
         F.when(~error & F.col("tier").isin(*EXECUTIVE_TIERS), F.lit("executive"))
         .otherwise(F.lit("diagnostic"))
@@ -219,16 +213,15 @@ def kpi_by_owner(table: DataFrame, owner_role: str) -> DataFrame:
 def metric_by_name(kpis: DataFrame, metric_name: str) -> DataFrame:
     """One registered metric by exact name, grain-checked and validated.
 
-    An unknown name raises ``KeyError``; a frame lacking the grain's key column
-    raises ``ValueError``. An overall-grain metric needs at least one row,
+    An unknown name raises ``KeyError``; a per-customer metric over a frame without ``user_id``
+    raises ``ValueError``. A metric of the whole company needs at least one row,
     which is checked when the query runs.
     """
     m = get_metric(metric_name)
-    key = GRAIN_KEYS.get(m.grain)
-    if key is not None and key not in kpis.columns:
-        raise ValueError(f"metric {m.name!r} has grain {m.grain!r} and needs column {key!r}")
+    if m.per_customer and "user_id" not in kpis.columns:
+        raise ValueError(f"metric {m.name!r} averages customers and needs column 'user_id'")
     wide = kpis.agg(m.column(kpis.columns), F.count(F.lit(1)).alias("_rows"))
-    if m.grain == "overall":
+    if not m.per_customer:
         wide = wide.withColumn(
             m.name, F.when(F.col("_rows") == 0, F.raise_error(F.lit(f"metric {m.name} needs at least one row")).cast("double")).otherwise(F.col(m.name))
         )
@@ -248,9 +241,7 @@ def north_star(kpis: DataFrame) -> DataFrame:
         (F.col("orders_per_customer") * F.col("items_per_order")).alias("vpac"),
         "orders_per_customer",
         "items_per_order",
-        F.lit(m.formula).alias("formula"),
         F.lit(m.unit).alias("unit"),
-        F.lit(m.owner).alias("owner"),
         F.lit(m.owner_role).alias("owner_role"),
         F.lit(m.tier).alias("tier"),
     )

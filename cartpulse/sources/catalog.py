@@ -63,22 +63,20 @@ def dataset_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """Columns of a declared table in order: position, column_name and Spark SQL type name."""
-    if name not in RAW_TABLES:
-        raise KeyError(f"unknown table {name!r}; known: {', '.join(RAW_TABLES)}")
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(RAW_TABLES[name].fields)]
+    """Columns of a loaded table in order: position, column_name and Spark SQL type name; an unknown name is an error."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(spark.table(name).schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
 def preview(df: DataFrame, n: int = 5, key: str | None = None) -> DataFrame:
-    """The n rows with the smallest key (the first column by default), so every call shows the same rows.
+    """The n rows with the smallest key (the first column by default), ties in order of the other columns, so every call shows the same rows.
 
     ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge, never a full sort.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     key = key or df.columns[0]
-    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+    return df.orderBy(*(F.col(c).asc_nulls_last() for c in [key, *(c for c in df.columns if c != key)])).limit(n)
 
 
 # Default ad-hoc query: orders, line items and reorder share per department.

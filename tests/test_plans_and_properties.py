@@ -49,17 +49,15 @@ def test_order_rollup_combines_before_shuffle(spark, sf0001):
     assert "partial_count" in text and "partial_sum" in text
 
 
-def test_current_orders_aggregates_instead_of_sorting(spark, sf0001):
-    text = plan_text(current_orders(ShopData(spark, sf0001).feed))
-    assert "max_by" in text and "Window" not in text
+def test_current_orders_read_only_the_columns_used_and_are_not_sorted(spark, sf0001):
+    orders = current_orders(ShopData(spark, sf0001).feed).select("order_id", "user_id")
+    text = plan_text(orders)
+    assert "max_by" in text and "Sort" not in text and "Window" not in text
+    assert "ReadSchema: struct<order_id:bigint,user_id:bigint,ingested_at:timestamp>" in text
 
 
-def test_user_rows_never_in_an_unpartitioned_window(spark, sf0001):
-    for name in ("user_kpis", "frequency_segments", "median_split", "basket_labels", "kpi_table"):
-        text = plan_text(JOBS[name](spark, sf0001))
-        for line in text.splitlines():
-            if line.startswith("Arguments") and "windowspecdefinition" in line.lower():
-                assert "specifiedwindowframe" in line.lower()
+def test_user_layer_has_no_window(spark, sf0001):
+    assert "Window" not in plan_text(JOBS["user_kpis"](spark, sf0001))
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):

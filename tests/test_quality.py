@@ -101,7 +101,7 @@ def test_empty_input_has_zero_null_rate_and_passing_ranges(spark):
 
 def test_dataset_without_contract_gets_duplicates_only(spark):
     checks = Q.validate_datasets({"other": users(spark, 5)}, {})
-    assert [r["check"] for r in checks.collect()] == ["duplicates"] or checks.count() == 0
+    assert checks.count() == 0
     checks_all = Q.validate_datasets({"other": users(spark, 5)}, {}, include_passed=True)
     assert [r["check"] for r in checks_all.collect()] == ["duplicates"]
 

@@ -80,6 +80,31 @@ def test_feed_merge_prefix_then_rest_equals_whole(spark, scratch, sf0001):
     assert not changed_again and rows_of(again) == rows_of(whole)
 
 
+def test_orders_that_share_the_latest_arrival_time_all_count(spark, scratch, sf0001):
+    feed = ShopData(spark, sf0001).feed.limit(2).withColumn("ingested_at", F.lit("2025-01-01").cast("timestamp")).cache()
+    first = feed.agg(F.min("order_id")).first()[0]
+    store = TableStore(spark, scratch)
+    L.merge_feed(store, feed.where(F.col("order_id") == first))
+    merged, changed = L.merge_feed(store, feed.where(F.col("order_id") != first))
+    assert changed and merged.count() == feed.select("order_id").distinct().count() == 2
+
+
+def test_feed_may_be_a_folder_and_orders_may_change_customer(spark, scratch, sf0001):
+    data = ShopData(spark, sf0001)
+    moved = data.feed.join(data.lines_prior, "order_id", "left_semi").limit(1).selectExpr("* EXCEPT (user_id, ingested_at)", "-1L AS user_id", "ingested_at + INTERVAL 900 DAYS AS ingested_at").select(data.feed.columns)
+    folder = f"{scratch}/data/shop_orders.parquet"
+    data.feed.repartition(3).write.parquet(folder)
+    store = TableStore(spark, f"{scratch}/store")
+    handler = ST.user_rollup_handler(store, data.basket_rollup)
+    run = lambda: ST.run_until_caught_up(ST.read_feed_stream(spark, *ST.feed_files(spark.read.parquet(folder), f"{scratch}/data")), handler, f"{scratch}/checkpoint")
+    run()
+    before = store.read("user_rollup").agg(F.sum("orders")).first()[0]
+    moved.write.mode("append").parquet(folder)
+    run()
+    after = store.read("user_rollup")
+    assert after.agg(F.sum("orders")).first()[0] == before and after.where("user_id = -1").count() == 1
+
+
 def test_layers_are_reused_and_completed_after_a_stop(spark, scratch, sf0001):
     data = ShopData(spark, sf0001)
     store = TableStore(spark, scratch)
@@ -91,7 +116,7 @@ def test_layers_are_reused_and_completed_after_a_stop(spark, scratch, sf0001):
     # A new order-facts version without its user layer, as after a stop between the two writes.
     store.write("order_facts", store.read("order_facts"), tag="build")
     third = {r["layer_name"]: r for r in L.materialize_layers(store, data.feed, data.order_products).collect()}
-    assert not third["order_facts"]["rebuilt"] and third["user_kpis"]["rebuilt"]
+    assert third["order_facts"]["rebuilt"] and third["user_kpis"]["rebuilt"]
     refreshed = {r["layer_name"]: r for r in L.materialize_layers(store, data.feed, data.order_products, refresh=True).collect()}
     assert refreshed["order_facts"]["rebuilt"] and refreshed["user_kpis"]["rebuilt"]
 
