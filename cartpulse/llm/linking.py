@@ -13,11 +13,21 @@ from cartpulse.llm.stored import stored
 LINKS = "a bigint, b bigint"
 
 
+def shared_buckets(keys: DataFrame) -> DataFrame:
+    """(group, node) for every bucket that holds several nodes, from rows (key, node).
+
+    Alike nodes meet under many keys; of buckets with the same nodes, one is returned.
+    """
+    content = (F.min("node"), F.max("node"), F.count("*"), F.sum(F.xxhash64("node").cast("decimal(38,0)")))
+    held = keys.groupBy("key").agg(*(c.alias(name) for c, name in zip(content, ("low", "high", "n", "total"), strict=True))).where("low < high")
+    once = held.groupBy("low", "high", "n", "total").agg(F.min("key").alias("key"))
+    return keys.join(once.select("key"), "key").select(F.col("key").alias("group"), "node")
+
+
 def bucket_links(keys: DataFrame) -> DataFrame:
-    """Link each node to the smallest node of every bucket it shares with another.
+    """Link each node to the smallest node of every bucket it shares with another, from rows (key, node).
 
-    ``keys`` has rows (key, node). The links only tell which nodes may be alike; a bucket of n
-    nodes gives n - 1 of them.
+    The links only tell which nodes may be alike; a bucket of n nodes gives n - 1 of them.
     """
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     pairs = keys.join(shared.select("key", "low"), "key").where("node > low")
@@ -62,63 +72,74 @@ class Forest:
             i = self.parent[i]
         return i
 
-    def roots(self) -> np.ndarray:
-        parent = self.parent
-        while not np.array_equal(up := parent[parent], parent):
-            parent = up
-        self.parent = parent
-        return parent
+    def roots(self, rows: np.ndarray) -> np.ndarray:
+        found = self.parent[rows]
+        while not np.array_equal(up := self.parent[found], found):
+            found = up
+        self.parent[rows] = found
+        return found
 
     def join(self, i: int, j: int) -> None:
         i, j = self.root(i), self.root(j)
         self.parent[max(i, j)] = min(i, j)
 
 
-def links_in_groups(members: DataFrame, alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]], block: int) -> DataFrame:
+def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]], block: int) -> DataFrame:
     """Links that connect the alike members of each group, comparing them in blocks.
 
-    ``members`` has rows (group, node, payload columns), a node once. ``alike(table)`` prepares a
-    block and returns a test: given one row and candidate rows, the candidates that are alike
-    to it. Pairs that are already connected are skipped, so a block of n rows gives fewer than
-    n links and never a list of pairs.
+    ``groups`` has rows (group, node), a node in any number of groups, and ``payload`` what is compared, by ``node``. ``alike(table)``
+    prepares the rows of a task and returns a test: given one row and candidate rows, the
+    candidates that are alike to it. Pairs that are already connected are skipped, so a task
+    of n rows gives fewer than n links and never a list of pairs.
 
-    A group beyond ``block`` members is dealt over several tasks: first each block by itself;
-    then what is not yet in the group's largest component meets every block. No pair of nodes
-    that could still connect two components is left out, and no task holds a whole large group.
+    Small groups share tasks. A group beyond ``block`` members is dealt over several: first each
+    block by itself; then what is not yet in the group's largest component meets every block.
+    No pair of nodes that could still connect two components is left out, and no task holds a
+    whole large group.
     """
-    payload = [c for c in members.columns if c not in ("group", "node")]
-    sizes = stored(members.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1"), "sizes")
-    dealt = members.join(sizes, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    columns = [c for c in payload.columns if c != "node"]
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    large = stored(sizes.where("blocks > 1"), "large-groups")
+    tasks = F.lit(groups.count() // block + 1)
+    dealt = groups.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
-        asks, told = table["asks"].to_numpy(), table["told"].to_numpy()
+        table = table.sort_by([("cell", "ascending"), ("node", "ascending"), ("asks", "ascending")])
+        cells, nodes, asks = (table[c].to_numpy() for c in ("cell", "node", "asks"))
+        told = table["told"].to_numpy()
+        once = np.append(True, (np.diff(cells) != 0) | (np.diff(nodes) != 0) | (asks[1:] != asks[:-1]))[: len(nodes)]
         forest, test, found = Forest(table["label"].to_numpy()), alike(table), []
-        targets = np.flatnonzero(told)
-        for i in np.flatnonzero(asks):
-            rest = targets[forest.roots()[targets] != forest.root(i)]
-            if told[i]:
-                rest = rest[(rest > i) | ~asks[rest]]
-            for j in test(i, rest) if len(rest) else ():
-                if forest.root(i) != forest.root(j):
-                    forest.join(i, j)
-                    found.append((nodes[i], nodes[j]))
+        for rows in np.split(np.arange(len(cells)), np.flatnonzero(np.diff(cells)) + 1):
+            rows = rows[once[rows]]
+            targets = rows[told[rows]]
+            for i in rows[asks[rows]]:
+                rest = targets[forest.roots(targets) != forest.root(i)]
+                if told[i]:
+                    rest = rest[rest > i]
+                for j in test(i, rest) if len(rest) else ():
+                    if forest.root(i) != forest.root(j):
+                        forest.join(i, j)
+                        found.append((nodes[i], nodes[j]))
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    own = dealt.select("group", "part", F.lit(0).alias("query_part"), "node", F.col("node").alias("label"), F.lit(True).alias("asks"), F.lit(True).alias("told"), *payload)
-    links = stored(own.groupBy("group", "part").applyInArrow(compare, LINKS), "links")
-    if sizes.isEmpty():
-        return links
+    def links(rows: DataFrame, *cell: str) -> DataFrame:
+        placed = rows.withColumn("cell", F.xxhash64(*cell)).withColumn("task", F.pmod("cell", tasks))
+        joined = placed.select("task", "cell", "node", "label", "asks", "told").join(payload, "node").select("task", "cell", "node", "label", "asks", "told", *columns)
+        return stored(joined.groupBy("task").applyInArrow(compare, LINKS), "links")
+
+    yes, no = F.lit(True), F.lit(False)
+    within = links(dealt.select("group", "part", "node", F.col("node").alias("label"), yes.alias("asks"), yes.alias("told")), "group", "part")
+    if large.isEmpty():
+        return within
 
-    labelled = dealt.where("blocks > 1").join(components(links), "node", "left").withColumn("label", F.coalesce("component", "node"))
+    labelled = dealt.where("blocks > 1").join(components(within), "node", "left").withColumn("label", F.coalesce("component", "node"))
     main = labelled.groupBy("group", "label").count().groupBy("group").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     labelled = labelled.join(main, "group").withColumn("outside", F.col("label") != F.col("main"))
     outside = labelled.where("outside").groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("query_parts"))
     labelled = labelled.join(outside, "group").withColumn("query_part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("query_parts")).cast("int"))
-    common = ["node", "label"]
-    told = labelled.select("group", "part", F.explode(F.sequence(F.lit(0), F.col("query_parts") - 1)).alias("query_part"), *common, F.lit(False).alias("asks"), F.lit(True).alias("told"), *payload)
-    asks = labelled.where("outside").select("group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), "query_part", *common, F.lit(True).alias("asks"), F.lit(False).alias("told"), *payload)
-    across = told.unionByName(asks).groupBy("group", "part", "query_part").applyInArrow(compare, LINKS)
-    return links.unionByName(across)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    told = labelled.select("group", "part", every("query_parts").alias("query_part"), "node", "label", no.alias("asks"), yes.alias("told"))
+    asks = labelled.where("outside").select("group", every("blocks").alias("part"), "query_part", "node", "label", yes.alias("asks"), no.alias("told"))
+    return within.unionByName(links(told.unionByName(asks), "group", "part", "query_part"))

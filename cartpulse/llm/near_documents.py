@@ -3,9 +3,8 @@
 A document's distinct word shingles are hashed to 64 bits. The top bits choose one of 128
 buckets; each bucket keeps its smallest hash, compressed to the count of leading zeros and ten
 mantissa bits: a two-byte register. Documents that agree on a band of five registers are
-candidates. Within a group of candidates the registers estimate the Jaccard similarity,
-corrected for registers that agree by chance, and pairs that may reach the threshold are
-confirmed on their full shingle sets.
+candidates. Their registers then estimate the Jaccard similarity, corrected for registers that
+agree by chance, and what may reach the threshold is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartpulse.llm.linking import bucket_links, components, links_in_groups
+from cartpulse.llm.linking import components, links_in_groups, shared_buckets
 from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import chunks, mix, words_of
 
@@ -100,26 +99,40 @@ def band_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "registers").mapInArrow(band, "key bigint, node bigint")
 
 
-def confirmed(percent: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
-    """Test of a block's documents: registers first, then full shingle sets."""
+def estimated(percent: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
+    """Test of registers: whether the similarity may reach the threshold, four standard errors allowed."""
+    least = percent / 100
 
     def alike(table: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
         marks = np.array([np.frombuffer(x.as_py(), np.uint16) for x in table["registers"]], np.uint16).reshape(-1, BUCKETS)
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        ids = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
-        held = np.zeros(max((int(x.max()) for x in ids if len(x)), default=0) + 1, bool)
-        least = percent / 100
+        sizes = table["n_shingles"].to_numpy()
 
         def test(i: int, rest: np.ndarray) -> np.ndarray:
             rest = rest[100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest])]
-            if not len(rest):
-                return rest
             near, used = estimate(marks[i], marks[rest], sizes[i], sizes[rest])
-            rest = rest[near >= least - 4 * np.sqrt(least * (1 - least) / used)]
-            held[ids[i]] = True
-            both = np.array([np.count_nonzero(held[ids[j]]) for j in rest], np.int64)
-            held[ids[i]] = False
+            return rest[near >= least - 4 * np.sqrt(least * (1 - least) / used)]
+
+        return test
+
+    return alike
+
+
+def confirmed(words: int, percent: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
+    """Test of texts: the exact similarity of their full shingle sets."""
+
+    def alike(table: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+        sets = list(shingle_sets(table["text"].combine_chunks(), words))
+        first = np.cumsum([0, *map(len, sets)])
+        sizes, numbers = np.diff(first), np.unique(np.concatenate(sets), return_inverse=True)[1]
+        held = np.zeros(len(numbers), bool)
+
+        def test(i: int, rest: np.ndarray) -> np.ndarray:
+            low, high = rest.min(), rest.max() + 1
+            own = numbers[first[i] : first[i + 1]]
+            held[own] = True
+            shared = np.append(0, np.cumsum(held[numbers[first[low] : first[high]]]))
+            held[own] = False
+            both = shared[first[rest + 1] - first[low]] - shared[first[rest] - first[low]]
             return rest[100 * both >= percent * (sizes[i] + sizes[rest] - both)]
 
         return test
@@ -139,20 +152,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = stored(signatures(docs, words), "signatures")
     usable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     # Documents with the same set are one node, named by the smallest id.
-    nodes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers")), "nodes")
-    groups = components(bucket_links(band_keys(nodes))).withColumnRenamed("component", "group")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column(2), words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([registers(s).tobytes() for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())],
-                ["group", "node", "registers", "shingles"],
-            )
-
+    nodes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "nodes")
+    buckets = stored(shared_buckets(band_keys(nodes)), "buckets")
+    likely = components(links_in_groups(buckets, nodes.select("node", "n_shingles", "registers"), estimated(percent), 4 * BLOCK))
+    likely = stored(likely.withColumnRenamed("component", "group"), "groups")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    members = texts.join(groups, "node").select("group", "node", "text").mapInArrow(sets, "group bigint, node bigint, registers binary, shingles binary")
-    links = links_in_groups(stored(members, "members"), confirmed(percent), BLOCK)
+    links = links_in_groups(likely, texts, confirmed(words, percent), BLOCK)
     merged = nodes.select("digest", "node").join(components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles", F.when(F.expr("doc_id IS NOT NULL AND n_shingles > 0"), F.col("digest")).alias("digest"))
     rows = rows.join(merged, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

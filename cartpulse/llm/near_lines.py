@@ -20,7 +20,7 @@ from cartpulse.llm.linking import bucket_links, components, links_in_groups
 from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, text_bytes, words_of
 
-BLOCK = 2048
+BLOCK = 8192
 
 
 def segment_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +153,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(scan_lines(texts), "lines")
     groups = stored(components(bucket_links(long_lines(texts, min_words, edits))).withColumnRenamed("component", "group"), "groups")
-    members = long_lines(texts, min_words).join(groups, "node").groupBy("group", "node").agg(F.first("line").alias("line"))
-    alike = stored(components(links_in_groups(stored(members, "members"), verified(edits), BLOCK)), "classes")
+    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), verified(edits), BLOCK)), "classes")
 
     classed = lines.join(alike.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
     firsts = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "line")).alias("first")).where("n > 1")
