@@ -33,6 +33,7 @@ def merge_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not batch.num_rows:
             continue
+        batch = pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)  # without notes on nulls, so that batches fit together
         table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
         digest, length = table["digest"].chunk(0), table["length"].to_numpy()
         same = pc.equal(digest[1:], digest[:-1]).to_numpy(zero_copy_only=False)

@@ -10,8 +10,15 @@ from cartpulse.llm.digest_runs import exact_duplicates
 SCHEMA = "doc_id bigint, text string, digest string, run int"
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 20])
-def test_matches_a_dictionary(spark, partitions):
+@pytest.fixture(params=[4, 10_000])
+def batch_rows(spark, request):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_matches_a_dictionary(spark, batch_rows, partitions):
     rng = random.Random(partitions)
     docs = {i: rng.choice([None, "", "a", "a ", "A", "é", "x" * 50_000, f"own {i}", "hot", "hot", "hot"]) for i in range(-5, 300)}
     groups: dict[str, list[int]] = {}
