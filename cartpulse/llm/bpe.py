@@ -14,7 +14,7 @@ import tempfile
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from uuid import uuid4
 
@@ -30,10 +30,20 @@ from cartpulse.llm.lexicon import Lexicon, write_lexicon
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
 KNOWN_WORDS = 500_000
+NO_RANK = 1 << 31
+SHORT = 40  # symbols up to which looking at every pair again is quicker than a queue of pairs
 WORD = regex.compile(r"\S+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 END = "</w>"
 
 
+def words(text: str | None) -> list[str]:
+    """The parts of a text between white space; unlike ``str.split``, the vocabulary counts no separator control as such."""
+    if not text:
+        return []
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each byte in the vocabulary: printable Latin-1 for itself, the rest from U+0100 on."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -54,6 +64,7 @@ class Vocabulary:
         self.split = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_characters()
+        self.pieces: dict[str, list[int]] = {}
 
     def encode(self, word: str) -> tuple[int, ...]:
         """Token ids of a word without white space."""
@@ -62,16 +73,38 @@ class Vocabulary:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            lower = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-            # Characters newer than Python's Unicode tables count as neither letters nor digits.
-            known = "".join("!" if unicodedata.category(c) == "Cn" else c for c in lower)
+            if part.isascii():
+                lower = known = part.lower()
+            else:
+                lower = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
+                # Characters newer than Python's Unicode tables count as neither letters nor digits.
+                known = "".join("!" if unicodedata.category(c) == "Cn" else c for c in lower)
             for piece in self.split.finditer(known):
-                ids += self.merge([self.letters[b] for b in lower[piece.start() : piece.end()].encode()])
+                ids += self.piece(lower[piece.start() : piece.end()])
         return tuple(ids)
 
-    def merge(self, symbols: list[str]) -> list[int]:
+    def piece(self, text: str) -> list[int]:
+        """Token ids of a run of letters or signs; words that differ in signs share their letters' ids."""
+        if text not in self.pieces:
+            if len(self.pieces) > KNOWN_WORDS:
+                self.pieces.clear()
+            symbols = [self.letters[b] for b in text.encode()]
+            symbols[-1] += END
+            self.pieces[text] = [self.ids[s] for s in (self.merge_short if len(symbols) <= SHORT else self.merge)(symbols)]
+        return self.pieces[text]
+
+    def merge_short(self, symbols: list[str]) -> list[str]:
+        """What ``merge`` returns, for few symbols."""
+        while len(symbols) > 1:
+            ranks = [self.ranks.get(pair, NO_RANK) for pair in pairwise(symbols)]
+            if (best := min(ranks)) == NO_RANK:
+                break
+            i = ranks.index(best)
+            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+        return symbols
+
+    def merge(self, symbols: list[str]) -> list[str]:
         """Join the adjacent pair of the lowest rank, the leftmost first, until no pair has one."""
-        symbols[-1] += END
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         queue: list[tuple[int, int, str, str]] = []
 
@@ -93,7 +126,7 @@ class Vocabulary:
                 before[after[j]] = i
             offer(before[i])
             offer(i)
-        return [self.ids[s] for s in symbols if s]
+        return [s for s in symbols if s]
 
 
 class Encoder(dict):
@@ -113,7 +146,7 @@ class Encoder(dict):
         """Token ids of a whole text."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, WORD.findall(text or ""))), np.int32)
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, words(text))), np.int32)
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -126,7 +159,7 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(chain.from_iterable(WORD.findall(x.as_py() or "") for x in batch.column(0)))
+            found = Counter(chain.from_iterable(words(x.as_py()) for x in batch.column(0)))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
