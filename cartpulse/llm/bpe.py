@@ -69,16 +69,18 @@ class Vocabulary:
     def encode(self, word: str) -> tuple[int, ...]:
         """Token ids of a word without white space."""
         ids: list[int] = []
-        for part in self.specials.split(word):
+        for part in self.specials.split(word) if any(x in word for x in self.special) else [word]:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            if part.isascii():
-                lower = known = part.lower()
-            else:
-                lower = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-                # Characters newer than Python's Unicode tables count as neither letters nor digits.
-                known = "".join("!" if unicodedata.category(c) == "Cn" else c for c in lower)
+            composed = unicodedata.normalize("NFC", part)
+            # Of all letters, only the capital sigma is lower-cased by its place in the word; the vocabulary takes each alone.
+            lower = "".join(map(str.lower, composed)) if "Σ" in composed else composed.lower()
+            if lower.isalpha():
+                ids += self.piece(lower)
+                continue
+            # Characters newer than Python's Unicode tables count as neither letters nor digits.
+            known = lower if lower.isascii() else "".join("!" if unicodedata.category(c) == "Cn" else c for c in lower)
             for piece in self.split.finditer(known):
                 ids += self.piece(lower[piece.start() : piece.end()])
         return tuple(ids)
@@ -95,12 +97,16 @@ class Vocabulary:
 
     def merge_short(self, symbols: list[str]) -> list[str]:
         """What ``merge`` returns, for few symbols."""
-        while len(symbols) > 1:
-            ranks = [self.ranks.get(pair, NO_RANK) for pair in pairwise(symbols)]
-            if (best := min(ranks)) == NO_RANK:
-                break
+        rank = lambda i: self.ranks.get((symbols[i], symbols[i + 1]), NO_RANK)
+        ranks = list(map(rank, range(len(symbols) - 1)))
+        while ranks and (best := min(ranks)) < NO_RANK:
             i = ranks.index(best)
             symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(i - 1)
+            if i < len(ranks):
+                ranks[i] = rank(i)
         return symbols
 
     def merge(self, symbols: list[str]) -> list[str]:
