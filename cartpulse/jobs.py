@@ -305,8 +305,9 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def dq_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required columns missing from each contracted dataset."""
-    return _union_all([r.required for r in _contract_results(spark, data_dir)]).select(
+    """Required columns missing from each contracted dataset, as its files are stored."""
+    held = Q.stored_columns(spark, data_dir)
+    return _union_all([Q.required_columns_check(spark, held[name], c) for name, c in Q.BUILTIN_CONTRACTS.items()]).select(
         "dataset", "missing_columns", "passed", "severity"
     )
 
@@ -674,13 +675,13 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the whole analysis
 
 
-def analysis_run(spark: SparkSession, data_dir: str, min_rows: dict[str, int] | None = None) -> DataFrame:
+def analysis_run(spark: SparkSession, data_dir: str, min_rows: dict[str, int] | None = None, **selection) -> DataFrame:
     """The whole analysis end to end; returns the KPI table rows.
 
-    See ``cartpulse.plans.analysis.run_analysis``.
+    See ``cartpulse.plans.analysis.run_analysis``, which also takes ``selection`` (segment, start, end).
     """
     store = TableStore(spark, job_root(spark, data_dir, "analysis"))
-    table = RUN.run_analysis(spark, data_dir, store, min_rows=min_rows)
+    table = RUN.run_analysis(spark, data_dir, store, min_rows=min_rows, **selection)
     return present(table, K.KPI_COLUMNS)
 
 

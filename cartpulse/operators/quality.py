@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from cartpulse.functions.columns import interpolated_quantile, safe_div
 from cartpulse.functions.sqltext import rounded, with_ctes
 from cartpulse.operators.users import USER_LAYER_CTES, user_kpis, user_rollup
-from cartpulse.schemas import USER_KPIS_COLUMNS
+from cartpulse.schemas import ORDER_FACTS_COLUMNS, USER_KPIS_COLUMNS
+from cartpulse.sources.raw import table_path
 
 CHECK_COLUMNS = ["dataset", "check", "column_name", "passed", "severity", "observed", "expected"]
 
@@ -92,7 +93,7 @@ def _copies_name(df: DataFrame) -> str:
     return copies
 
 
-def contract_profile(df: DataFrame, contract: DataContract | None) -> DataFrame:
+def contract_profile(df: DataFrame, contract: DataContract | None, duplicates: bool = True) -> DataFrame:
     """One row: row count, whole-row duplicates, null count per present required column,
     min and max per present range column.
 
@@ -100,16 +101,20 @@ def contract_profile(df: DataFrame, contract: DataContract | None) -> DataFrame:
     NaN, as in grouping), which the duplicate count needs anyway, with map-side
     combining; every other figure is then weighted by the group's copy count.
     So each dataset is scanned, or derived, once, and only distinct rows shuffle.
+    Without ``duplicates`` the rows aren't grouped: only partial counts shuffle,
+    and only the contract's columns are read.
     """
-    copies = _copies_name(df)
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
-    w = F.col(copies)
+    if duplicates:
+        copies = _copies_name(df)
+        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
+        w = F.col(copies)
+    else:
+        groups, w = df, F.lit(1)
     zero = F.lit(0).cast("long")
     present = set(df.columns)
-    aggs = [
-        F.coalesce(F.sum(w), zero).cast("long").alias("row_count"),
-        F.coalesce(F.sum(w - 1), zero).cast("long").alias("duplicate_rows"),
-    ]
+    aggs = [F.coalesce(F.sum(w), zero).cast("long").alias("row_count")]
+    if duplicates:
+        aggs.append(F.coalesce(F.sum(w - 1), zero).cast("long").alias("duplicate_rows"))
     if contract is not None:
         for c in contract.required_columns:
             if c in present:
@@ -121,10 +126,9 @@ def contract_profile(df: DataFrame, contract: DataContract | None) -> DataFrame:
     return groups.agg(*aggs)
 
 
-def required_columns_check(df: DataFrame, contract: DataContract) -> DataFrame:
-    """One row: the required columns missing from the schema, in contract order."""
-    missing = [c for c in contract.required_columns if c not in df.columns]
-    spark = df.sparkSession
+def required_columns_check(spark: SparkSession, columns: Sequence[str], contract: DataContract) -> DataFrame:
+    """One row: the required columns missing from a dataset's columns, in contract order."""
+    missing = [c for c in contract.required_columns if c not in columns]
     return spark.range(1).select(
         F.lit(contract.dataset).alias("dataset"),
         F.lit(", ".join(missing)).alias("missing_columns"),
@@ -215,7 +219,11 @@ def duplicates_check(df: DataFrame, dataset: str) -> DataFrame:
 
 @dataclass
 class ContractResult:
-    """The separate check tables of one dataset under one contract, all built on one profile row."""
+    """The separate check tables of one dataset under one contract.
+
+    ``profile`` holds every figure in one row; the row-count, null-rate and range tables
+    stand on a plain aggregation, as they don't need the grouping that finds duplicates.
+    """
 
     dataset: str
     contract: DataContract | None
@@ -233,15 +241,16 @@ def run_contract(df: DataFrame, dataset: str, contract: DataContract | None) ->
     duplicates = _duplicates_from_profile(profile, dataset)
     if contract is None:
         return ContractResult(dataset, None, tuple(df.columns), profile, None, None, None, None, duplicates)
+    counts = contract_profile(df, contract, duplicates=False)
     return ContractResult(
         dataset,
         contract,
         tuple(df.columns),
         profile,
-        required_columns_check(df, contract),
-        min_rows_check(profile, contract),
-        null_rate_checks(profile, contract, df.columns),
-        value_range_checks(profile, contract, df.columns),
+        required_columns_check(df.sparkSession, df.columns, contract),
+        min_rows_check(counts, contract),
+        null_rate_checks(counts, contract, df.columns),
+        value_range_checks(counts, contract, df.columns),
         duplicates,
     )
 
@@ -454,6 +463,17 @@ def monotonic_checks(kpis: DataFrame, summary: DataFrame) -> DataFrame:
     return user_rule.unionByName(summary_rules).withColumn("passed", F.col("violations") == 0)
 
 
+def stored_columns(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """Columns of each contracted dataset: of the raw tables those in the files, whatever their declared schema says."""
+    held = {name: spark.read.parquet(table_path(data_dir, name)).columns for name in ("shop_orders", "lines_prior", "lines_train")}
+    return {
+        "orders": held["shop_orders"],
+        "order_products": [c for c in held["lines_prior"] if c in held["lines_train"]],
+        "base_events": list(ORDER_FACTS_COLUMNS),
+        "user_kpis": list(USER_KPIS_COLUMNS),
+    }
+
+
 def quality_datasets(spark: SparkSession, data) -> dict[str, DataFrame]:
     """The four contracted datasets of a ``ShopData``: raw orders, line items, order facts, user layer.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cartpulse import jobs
 from cartpulse.operators import quality as Q
 
 USER_CONTRACT = Q.BUILTIN_CONTRACTS["user_kpis"]
@@ -34,7 +35,7 @@ def test_missing_columns_fail(spark):
     checks = Q.validate_datasets({"user_kpis": df}, {"user_kpis": USER_CONTRACT})
     req = checks.where(F.col("check") == "required_columns").first()
     assert not req["passed"] and req["severity"] == "error" and req["observed"] == 3.0
-    assert Q.required_columns_check(df, USER_CONTRACT).first()["missing_columns"] == "orders, items, reorder_rate"
+    assert Q.required_columns_check(spark, df.columns, USER_CONTRACT).first()["missing_columns"] == "orders, items, reorder_rate"
     assert verdict(checks)["ALL"] == "FAIL"
     with pytest.raises(Q.QualityGateFailed):
         Q.enforce_gate(Q.quality_gate(checks))
@@ -160,3 +161,19 @@ def test_profile_of_grouped_rows_matches_a_row_by_row_count(spark):
     assert checks[("value_range", "order_number")]["observed"] == 0.0
     assert checks[("value_range", "score")]["observed"] == 1.5
     assert checks[("duplicates", None)]["observed"] == 3.0
+
+
+def test_required_columns_are_looked_up_in_the_files(spark, scratch, sf0001):
+    for name in ("shop_orders", "lines_prior", "lines_train"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(5).drop("order_number").write.parquet(f"{scratch}/{name}.parquet")
+    rows = {r["dataset"]: r for r in jobs.dq_required_columns(spark, scratch).collect()}
+    assert rows["orders"]["missing_columns"] == "order_number" and not rows["orders"]["passed"]
+    assert rows["order_products"]["passed"]
+
+
+def test_counts_do_not_group_rows(spark):
+    df = users(spark, 5).withColumn("unused", F.col("user_id") + 1)
+    result = Q.run_contract(df, "user_kpis", USER_CONTRACT)
+    keys = lambda table: "keys=[user_id" in table._jdf.queryExecution().toString()
+    assert keys(result.duplicates)
+    assert not any(map(keys, (result.min_rows, result.null_rates, result.ranges)))

@@ -226,6 +226,9 @@ def test_analysis_run_publishes_and_gates(spark, scratch, sf0001):
     failing = TableStore(spark, f"{scratch}/fail")
     with pytest.raises(Q.QualityGateFailed):
         analysis.run_analysis(spark, bad, failing)
+    failed = failing.read("quality_checks").where("NOT passed AND severity = 'error'").collect()
+    assert failed and all(r["check"] and r["dataset"] for r in failed)
+    assert failing.head("order_facts") is None
     assert not failing.exists("kpi_table")
 
 
@@ -279,3 +282,12 @@ def test_partitioned_table_starts_empty_and_fills(spark, scratch):
     L.upsert_orders(store, "orders", _feed_rows(spark, rows), tag="second")
     assert store.partition_keys("orders") == [202405]
     assert [r["order_id"] for r in store.read("orders").collect()] == [7]
+
+
+def test_analysis_of_one_segment_and_date_range(spark, scratch, sf0001):
+    store = TableStore(spark, scratch)
+    table = analysis.run_analysis(spark, sf0001, store, segment="one_time", start="2024-06-01", end="2024-12-31")
+    dates = "DATE(order_ts) BETWEEN '2024-06-01' AND '2024-12-31'"
+    counts = ShopData(spark, sf0001).facts.where(dates).groupBy("user_id").count()
+    assert store.read("user_kpis").count() == counts.count()
+    assert table.where("metric_name = 'active_customers'").first()["value"] == counts.where("count = 1").count()
