@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,28 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return keys.join(once.select("key"), "key").select(F.col("key").alias("group"), "node")
 
 
-def bucket_links(keys: DataFrame) -> DataFrame:
-    """Link each node to the smallest node of every bucket it shares with another, from rows (key, node).
+def meeting(keys: DataFrame) -> DataFrame:
+    """The rows (key, node) whose key another node has too, each once.
 
-    The links only tell which nodes may be alike; a bucket of n nodes gives n - 1 of them.
+    Keys are shuffled once and read in order, so keys that only one node has, usually nearly all, are never written.
     """
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = keys.join(shared.select("key", "low"), "key").where("node > low")
-    return pairs.select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, node, met = np.zeros(0, np.int64), np.zeros(0, np.int64), False  # the last row waits for the next batch
+        for batch in batches:
+            key, node = np.append(key, batch.column(0).to_numpy()), np.append(node, batch.column(1).to_numpy())
+            if not len(key):
+                continue
+            once = np.append(True, (np.diff(key) != 0) | (np.diff(node) != 0))
+            key, node = key[once], node[once]
+            same = np.concatenate([[met], np.diff(key) == 0])
+            out = np.flatnonzero(same[:-1] | same[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(key[out]), pa.array(node[out])], ["key", "node"])
+            key, node, met = key[-1:], node[-1:], bool(same[-1])
+        if met:
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["key", "node"])
+
+    return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(scan, "key bigint, node bigint")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -1,26 +1,35 @@
-"""Removal of repeated and lightly edited lines by a segment-partition edit join.
-
-Two lines are alike when at most ``edits`` words must be inserted, deleted or replaced to turn
-one into the other. Cut into ``edits`` + 1 segments, the shorter line then keeps one segment
-whole inside the longer one, and not far from its place. Every line therefore indexes its segments under
-its length, and probes the word runs of its own that could be a segment of a line up to
-``edits`` words shorter. Lines that meet under a key are verified with a bit-parallel edit
-distance limited to the diagonals that ``edits`` allows.
+"""Removal of repeated and lightly edited lines by an edit join.
+
+Two lines are alike when few words must be inserted, deleted or replaced to turn one into the
+other: at most ``edits``, or a tenth of the longer line's words if that is more. Lines are
+compared when they share a key, and alike lines always do:
+
+* Where ``edits`` is the limit, the shorter line is cut into ``edits`` + 1 segments, of which one
+  stays whole inside the longer one, and not far from its place. Every line therefore indexes its
+  segments under its length, and probes the word runs of its own that could be a segment of a
+  line up to ``edits`` words shorter.
+* Where a tenth is the limit, edits leave a run of at least seven words whole, however long the
+  lines are. Of each such run, the five-word window with the smallest hash is a key in both lines,
+  so the number of keys grows only with the number of words.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartpulse.llm.linking import bucket_links, components, links_in_groups
+from cartpulse.llm.linking import components, links_in_groups, meeting, shared_buckets
 from cartpulse.llm.stored import stored
-from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, text_bytes, words_of
+from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, words_of
 
 BLOCK = 8192
+# One word in so many may differ where that is more than the fixed number of edits.
+WORDS_PER_EDIT = 10
+WINDOW = 5
 
 
 def segment_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +60,50 @@ def segment_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(own, axis=1), np.stack(probes or own, axis=1)
 
 
+def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys shared by lines that may differ in a tenth of their words: line, key, and place in the line.
+
+    With t edits in 10 t words or more, one of the t + 1 runs between them has at least 9 t / (t + 1)
+    words. A window that is smallest among the many windows of a longer run is also smallest among fewer
+    around it, so lines of different lengths still choose the same one.
+    """
+    length = lines.counts
+    allowed = np.maximum(length // WORDS_PER_EDIT, edits + 1)
+    run = -(-(WORDS_PER_EDIT - 1) * allowed // (allowed + 1))
+    line = np.flatnonzero(length >= (WORDS_PER_EDIT - 1) * (edits + 1))
+    line = np.repeat(line, length[line])
+    if not len(line):
+        return line, np.zeros(0, np.uint64), line
+    at = np.arange(len(line)) - np.searchsorted(line, line) + lines.first[line]
+    start = at[at + WINDOW <= lines.first[line + 1]]
+    hashes = np.full(len(lines.codes) + WORDS_PER_EDIT, np.iinfo(np.uint64).max)
+    hashes[start] = RangeHash(lines.codes).of(start, start + WINDOW)
+    windows = run[line] - WINDOW + 1
+    inside = at + run[line] <= lines.first[line + 1]
+    at, windows, smallest = at[inside], windows[inside], at[inside]
+    for step in range(1, WORDS_PER_EDIT - WINDOW):
+        smallest = np.where((step < windows) & (hashes[at + step] < hashes[smallest]), at + step, smallest)
+    chosen = np.unique(smallest)
+    line = np.searchsorted(lines.first, chosen, "right") - 1
+    return line, hashes[chosen], chosen - lines.first[line]
+
+
+def line_keys(lines: Words, edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys of the lines of ``min_words`` words or more, in the order of lines: line, key, and place (0 for segments)."""
+    short = np.flatnonzero((lines.counts >= min_words) & (lines.counts < WORDS_PER_EDIT * (edits + 1)))
+    segments = np.concatenate(segment_keys(lines, edits), axis=1)[short]
+    line, key, place = window_keys(lines, edits)
+    long = lines.counts[line] >= min_words
+    line = np.concatenate([np.repeat(short, segments.shape[1]), line[long]])
+    order = np.argsort(line, kind="stable")
+    return line[order], np.concatenate([segments.ravel(), key[long]])[order], np.concatenate([np.zeros(segments.size, np.int64), place[long]])[order]
+
+
 def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     """Whether two word sequences are at most ``edits`` apart.
 
-    Bit k of ``reach[d]`` says that, d edits allowed, the words of b read so far match a prefix
-    of a that is k - ``edits`` words longer.
+    Goes through b and keeps the differences between neighbouring rows of the edit table's
+    column as bits of two integers, ``up`` where the next row is one more and ``down`` where it is one less.
     """
     if abs(len(a) - len(b)) > edits:
         return False
@@ -68,39 +116,68 @@ def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     differ = np.flatnonzero(a[::-1][:n] != b[::-1][:n])
     tail = differ[0] if len(differ) else n
     a, b = a[: len(a) - tail].tolist(), b[: len(b) - tail].tolist()
-    band = (1 << (2 * edits + 1)) - 1
-    reach = [((1 << (d + 1)) - 1) << edits & band for d in range(edits + 1)]
-    for at, word in enumerate(b):
-        low = max(0, at - edits)
-        same = sum(1 << (row - at + edits) for row in range(low, min(len(a), at + edits + 1)) if a[row] == word)
-        after = [reach[0] & same]
-        for d in range(1, edits + 1):
-            after.append((reach[d] & same | reach[d - 1] | reach[d - 1] >> 1 | after[d - 1] << 1) & band)
-        reach = after
-        if not reach[edits]:
+    if max(len(a), len(b)) <= edits:
+        return True
+    if max(len(a), len(b)) - (Counter(a) & Counter(b)).total() > edits:
+        return False
+    rows: dict[int, int] = {}
+    for i, word in enumerate(a):
+        rows[word] = rows.get(word, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, apart = every, 0, len(a)
+    for left, word in enumerate(b, 1 - len(b)):
+        same = rows.get(word, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        more, less = down | every & ~(level | up), up & level
+        apart += (more >> last & 1) - (less >> last & 1)
+        if apart + left > edits:
             return False
-    return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
+        more, less = more << 1 | 1, less << 1
+        same |= down
+        up, down = (less | ~(same | more)) & every, more & same & every
+    return apart <= edits
 
 
-def verified(edits: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
-    """Test of a block's lines: a shared key first, then the edit distance."""
+def verified(edits: int, min_words: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
+    """Test of a block's lines: a shared key at a place that few edits can explain, then the edit distance."""
 
     def alike(table: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-        lines = words_of(*text_bytes(table["line"].combine_chunks()))
-        own, probes = segment_keys(lines, edits)
-        every = np.concatenate([own, probes], axis=1)
+        codes, counts, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+        for row, _, data, starts in chunks(table["line"].combine_chunks()):
+            part = words_of(data, starts)
+            line, key, place = line_keys(part, edits, min_words)
+            codes.append(part.codes)
+            counts.append(part.counts)
+            keys.append((line + row, key, place))
+        length = np.concatenate(counts)
+        lines = Words(np.concatenate(codes), np.append(0, np.cumsum(length)))
+        allowed = np.maximum(length // WORDS_PER_EDIT, edits)
+        line, key, place = (np.concatenate(x) for x in zip(*keys, strict=True))
+        key = mix(key + mix(table["cell"].to_numpy().view(np.uint64))[line])  # a line is there once for each group it is in
+        order = np.argsort(key, kind="stable")
+        held, line_of, place_of = key[order], line[order], place[order]
+        low, high = np.searchsorted(held, key), np.searchsorted(held, key, "right")
+        shared = high - low > 1
+        line, place, low, n = line[shared], place[shared], low[shared], (high - low)[shared]
+        first = np.searchsorted(line, np.arange(len(length) + 1))
+        asked = np.zeros(len(length), bool)
 
         def test(i: int, rest: np.ndarray) -> np.ndarray:
-            met = (own[rest][:, :, None] == every[i]).any(axis=(1, 2)) | (every[rest][:, :, None] == own[i]).any(axis=(1, 2))
-            line = lines.codes[lines.first[i] : lines.first[i + 1]]
-            return np.array([j for j in rest[met] if within(line, lines.codes[lines.first[j] : lines.first[j + 1]], edits)], np.int64)
+            mine = slice(first[i], first[i + 1])
+            many = n[mine]
+            met = np.repeat(low[mine] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            other, moved = line_of[met], place_of[met] - np.repeat(place[mine], many)
+            asked[rest] = True
+            near = asked[other] & (np.abs(moved) + np.abs(length[other] - length[i] - moved) <= np.maximum(allowed[other], allowed[i]))
+            asked[rest] = False
+            words = lines.codes[lines.first[i] : lines.first[i + 1]]
+            return np.array([j for j in np.unique(other[near]) if within(words, lines.codes[lines.first[j] : lines.first[j + 1]], max(allowed[i], allowed[j]))], np.int64)
 
         return test
 
     return alike
 
 
-
 def scan_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line) for every line that has a word; ``line`` hashes its words."""
 
@@ -134,8 +211,11 @@ def long_lines(docs: DataFrame, min_words: int, edits: int | None = None) -> Dat
                     texts = [data[a:b].tobytes() for a, b in zip(cuts[at], cuts[at + 1], strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(texts, pa.binary()).cast(pa.string())], ["node", "line"])
                 else:
-                    keys = np.concatenate(segment_keys(lines, edits), axis=1)[at]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes, keys.shape[1]))], ["key", "node"])
+                    node, first = np.zeros(len(lines.counts), np.int64), np.zeros(len(lines.counts), bool)
+                    node[at], first[at] = nodes, True
+                    line, key, _ = line_keys(lines, edits, min_words)
+                    line, key = line[first[line]], key[first[line]]
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node[line])], ["key", "node"])
 
     return docs.mapInArrow(scan, "node bigint, line string" if edits is None else "key bigint, node bigint")
 
@@ -145,15 +225,15 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> Data
 
     Returns doc_id, n_lines (lines with a word), n_copied, n_edited and ``repeated`` (their line
     numbers, from 0). Lines are equal when their words are; lines of at least ``min_words``
-    words are also alike when at most ``edits`` words apart, and links are followed. Of each such
-    class, the line that comes first by doc_id and line number stays: ``n_copied`` counts lines
+    words are also alike when at most ``edits`` words apart, or a tenth of the longer line's words
+    if that is more, and links are followed. Of each such class, the line that comes first by doc_id and line number stays: ``n_copied`` counts lines
     with the same words as that one, ``n_edited`` the others. Null and empty texts and
     documents without an id have no row. Rows repeated under one doc_id are one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(scan_lines(texts), "lines")
-    groups = stored(components(bucket_links(long_lines(texts, min_words, edits))).withColumnRenamed("component", "group"), "groups")
-    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), verified(edits), BLOCK)), "classes")
+    groups = stored(shared_buckets(stored(meeting(long_lines(texts, min_words, edits)), "keys")), "groups")
+    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), verified(edits, min_words), BLOCK)), "classes")
 
     classed = lines.join(alike.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
     firsts = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "line")).alias("first")).where("n > 1")
@@ -190,6 +270,6 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10)
 
 
 def repeated_lines_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which lines of every document repeat another line of the corpus, up to two words changed."""
+    """Which lines of every document repeat another line of the corpus, up to two words or a tenth of them changed."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return docs.select("doc_id").join(repeated_lines(docs), "doc_id", "left").fillna(0, ["n_lines", "n_copied", "n_edited"])

@@ -68,6 +68,45 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, block):
     assert kept == {i: "\n".join(d) for i, d in left.items() if any(d)}
 
 
+def limit(a: list, b: list) -> int:
+    return max(2, max(len(a), len(b)) // 10)
+
+
+def test_long_lines_with_a_tenth_changed_share_a_key():
+    rng = random.Random(11)
+    for _ in range(1500):
+        a = [rng.randrange(50) for _ in range(rng.randrange(25, 130))]
+        b = list(a)
+        step = rng.uniform(8, 13)
+        for k in range(len(a) // 10, 0, -1):  # evenly spread edits leave the shortest runs
+            at = min(int(k * step), len(b) - 1)
+            b[at : at + rng.randrange(2)] = [rng.randrange(50)] * rng.randrange(2)
+        lines = near_lines.Words(np.array(a + b, np.uint64), np.array([0, len(a), len(a) + len(b)]))
+        apart = distance(a, b)
+        assert near_lines.within(lines.codes[: len(a)], lines.codes[len(a) :], limit(a, b)) == (apart <= limit(a, b))
+        if apart <= limit(a, b):
+            line, key, _ = near_lines.line_keys(lines, 2, 10)
+            assert set(key[line == 0]) & set(key[line == 1])
+
+
+@pytest.mark.parametrize("block", [2048, 7])
+def test_long_lines_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_lines, "BLOCK", block)
+    rng = random.Random(13)
+    bases = [[rng.randrange(200) for _ in range(n)] for n in (26, 29, 31, 40, 57, 90, 140)]
+    lines = [edited(rng, base, rng.randrange(2 * limit(base, base) + 3)) for base in bases for _ in range(12)]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and distance(a, b) <= limit(a, b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(map(str, x)), "") for i, x in enumerate(lines)], SCHEMA).repartition(4)
+    found = {r.doc_id for r in near_lines.repeated_lines(docs).collect() if r.repeated}
+    assert found == {i for i, g in enumerate(group) if g != i}
+    assert any(distance(lines[i], lines[group[i]]) > 2 for i in found)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", "x"), (None, "same words here", None), (None, "same words here", None), (3, "same  words\there\n\n", None), (4, "same words here", None), (4, "same words here", None)]
     docs = spark.createDataFrame(rows, SCHEMA)
