@@ -2,7 +2,7 @@
 
 Each document is a vector of transformed statistics. Per language and source, the minimum
 covariance determinant (MCD) gives a centre and a covariance that outliers cannot pull: it
-rests on the three quarters of the documents that lie closest together. Documents whose
+rests on the half of the documents that lie closest together. Documents whose
 squared Mahalanobis distance exceeds a chi-square quantile are rejected.
 """
 
@@ -24,10 +24,10 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SIZE = 5
 # 1 - 1e-6 quantile of the chi-square distribution with 5 degrees of freedom.
 CUTOFF = 35.89
-# Three quarters of a normal sample have a smaller covariance than the whole: chi-square (5 degrees)
-# cut at its 0.75 quantile, 6.626, has this share of the full variance.
-TRUNCATED = 0.629
-HALF = 0.75
+# The closest half of a normal sample has a smaller covariance than the whole: cut where chi-square
+# (5 degrees) has its median, 4.351, it keeps this share of the full variance.
+TRUNCATED = 0.523
+HALF = 0.5
 # Smallest standard deviation of each statistic, so that one that is the same nearly everywhere
 # (no symbols, no repeated lines) still has a scale, and one repeated line is no outlier.
 FLOORS = [0.25, 0.05, 0.1, 0.25, 0.1]
@@ -107,7 +107,7 @@ def concentrated(rows: pd.DataFrame) -> pd.DataFrame:
 def estimates(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """(lang, source, centre, precision) of the documents that pass the base rules.
 
-    Starts from medians and quartile ranges and takes ``STEPS`` concentration steps, each of
+    Starts from medians and median absolute deviations, read off percentiles, and takes ``STEPS`` concentration steps, each of
     which cannot raise the determinant of the covariance. A step sums the vectors and their products
     by cell and distance bin in one map-side combined aggregation; only those sums, at most a
     few hundred bins per cell, meet in one task. Cells with under ``min_group`` documents have no estimate.
@@ -115,11 +115,11 @@ def estimates(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     passed = counted.where(~base_failed())
     places = stored(cells(passed, min_group), "cells")
     same = lambda left, right: left["lang"].eqNullSafe(right["lang"]) & left["source"].eqNullSafe(right["source"])
-    quartiles = passed.join(places, same(passed, places)).groupBy("cell").agg(F.count("*").alias("n"), *(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, x in enumerate(vector())))
-    scales = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(FLOORS[i])) for i in range(SIZE)]
-    start = quartiles.where(F.col("n") >= min_group).select(
+    percentiles = passed.join(places, same(passed, places)).groupBy("cell").agg(F.count("*").alias("n"), *(F.percentile_approx(x, [i / 100 for i in range(101)], 1000).alias(f"q{i}") for i, x in enumerate(vector())))
+    scales = [F.greatest(F.expr(f"1.4826D * array_sort(transform(q{i}, x -> abs(x - q{i}[50])))[50]"), F.lit(FLOORS[i])) for i in range(SIZE)]
+    start = percentiles.where(F.col("n") >= min_group).select(
         "cell",
-        F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("centre"),
+        F.array(*(F.col(f"q{i}")[50] for i in range(SIZE))).alias("centre"),
         F.array(*(1 / scales[i] ** 2 if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE))).alias("precision"),
     )
     current = stored(places.join(start, "cell"), "estimates")

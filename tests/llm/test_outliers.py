@@ -44,6 +44,20 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert sorted(r.doc_id for r in outliers.ordinary(docs).collect()) == sorted(r.doc_id for r in got if r.kept)
 
 
+def test_junk_that_makes_up_two_fifths_of_a_group_goes(spark):
+    rng = random.Random(8)
+    copied = " ".join(w + "#*" for w in ordinary_text(rng).split())
+    rows = []
+    for i in range(1000):  # made-up junk: different texts in one source, copies of one text in the other
+        text, source = ordinary_text(rng), "ab"[i % 2]
+        if junk := i % 10 < 4:
+            text = copied if source == "b" else " ".join(w + "###" for w in text.split())
+        rows.append((i, text, "en", source, "", "junk" if junk else ""))
+    got = outliers.quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r.kept for r in got if r.doc_id % 10 < 4)
+    assert np.mean([r.kept for r in got if r.doc_id % 10 >= 4]) > 0.99
+
+
 def test_small_groups_nulls_and_empty_tables(spark):
     text = ordinary_text(random.Random(1))
     docs = spark.createDataFrame([(1, None, None, None, "", ""), (None, "", "en", None, "", ""), (2, text, None, "a", "", ""), (2, text, None, "a", "", "")], SCHEMA)
