@@ -31,6 +31,8 @@ HALF = 0.5
 # Smallest standard deviation of each statistic, so that one that is the same nearly everywhere
 # (no symbols, no repeated lines) still has a scale, and one repeated line is no outlier.
 FLOORS = [0.25, 0.05, 0.1, 0.25, 0.1]
+# Word length depends on the language, so it doesn't count where documents are judged by those of other languages.
+WORD_LENGTH, UNBOUND = 1, 1e6
 STEPS = 8
 MIN_GROUP = 100
 BINS_PER_DOUBLING = 16
@@ -83,15 +85,20 @@ def distance() -> Column:
 
 
 def cells(counted: DataFrame, min_group: int) -> DataFrame:
-    """(lang, source, cell): the group whose estimate judges each language and source.
+    """(lang, source, cell, own, mixed): the group whose estimate judges each language and source.
 
     Pairs with under ``min_group`` documents are pooled by language, and languages whose pooled
-    documents are still fewer are pooled together. One row per pair.
+    documents are still fewer are pooled together. If that pool is too small as well, its cell is ``mixed``:
+    the other pairs lend it their documents, in rows of their own where ``own`` is false.
     """
     small, by_lang = F.when(F.col("n") < min_group, F.col("n")), Window.partitionBy("lang")
     level = F.when(F.col("n") >= min_group, 2).when(F.sum(small).over(by_lang) >= min_group, 1).otherwise(0)
     lang, source = (F.when(F.col("level") >= n, F.coalesce(F.concat(F.lit("="), c), F.lit("null"))) for n, c in ((1, "lang"), (2, "source")))
-    return counted.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("level", level).select("lang", "source", F.xxhash64("level", lang, source).alias("cell"))
+    pairs = counted.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("level", level).withColumn("cell", F.xxhash64("level", lang, source))
+    few = pairs.where("level = 0").groupBy(F.col("cell").alias("few")).agg(F.sum("n").alias("held")).where(F.col("held") < min_group).select("few")
+    own = pairs.join(few, F.col("cell") == F.col("few"), "left").select("lang", "source", "cell", F.lit(True).alias("own"), F.expr("few IS NOT NULL").alias("mixed"))
+    lent = pairs.where("level > 0").crossJoin(few).select("lang", "source", F.col("few").alias("cell"), F.lit(False).alias("own"), F.lit(True).alias("mixed"))
+    return own.unionByName(lent)
 
 
 def concentrated(rows: pd.DataFrame) -> pd.DataFrame:
@@ -101,6 +108,8 @@ def concentrated(rows: pd.DataFrame) -> pd.DataFrame:
     n, sums = near["n"].sum(), np.stack(near["sums"]).sum(axis=0)
     centre = sums[:SIZE] / n
     spread = (sums[SIZE:].reshape(SIZE, SIZE) / n - np.outer(centre, centre)) / TRUNCATED + np.diag(np.square(FLOORS))
+    if rows["mixed"].iloc[0]:
+        spread[WORD_LENGTH, WORD_LENGTH] += UNBOUND
     return pd.DataFrame({"cell": rows["cell"].iloc[:1], "centre": [centre], "precision": [np.linalg.inv(spread).ravel()]})
 
 
@@ -110,26 +119,26 @@ def estimates(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     Starts from medians and median absolute deviations, read off percentiles, and takes ``STEPS`` concentration steps, each of
     which cannot raise the determinant of the covariance. A step sums the vectors and their products
     by cell and distance bin in one map-side combined aggregation; only those sums, at most a
-    few hundred bins per cell, meet in one task. Cells with under ``min_group`` documents have no estimate.
+    few hundred bins per cell, meet in one task. There is no estimate if all documents together are under ``min_group``.
     """
     passed = counted.where(~base_failed())
     places = stored(cells(passed, min_group), "cells")
     same = lambda left, right: left["lang"].eqNullSafe(right["lang"]) & left["source"].eqNullSafe(right["source"])
-    percentiles = passed.join(places, same(passed, places)).groupBy("cell").agg(F.count("*").alias("n"), *(F.percentile_approx(x, [i / 100 for i in range(101)], 1000).alias(f"q{i}") for i, x in enumerate(vector())))
+    percentiles = passed.join(places, same(passed, places)).groupBy("cell", "mixed").agg(F.count("*").alias("n"), *(F.percentile_approx(x, [i / 100 for i in range(101)], 1000).alias(f"q{i}") for i, x in enumerate(vector())))
     scales = [F.greatest(F.expr(f"1.4826D * array_sort(transform(q{i}, x -> abs(x - q{i}[50])))[50]"), F.lit(FLOORS[i])) for i in range(SIZE)]
     start = percentiles.where(F.col("n") >= min_group).select(
         "cell",
         F.array(*(F.col(f"q{i}")[50] for i in range(SIZE))).alias("centre"),
-        F.array(*(1 / scales[i] ** 2 if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE))).alias("precision"),
+        F.array(*(F.when(F.col("mixed") & F.lit(i == WORD_LENGTH), 0.0).otherwise(1 / scales[i] ** 2) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE))).alias("precision"),
     )
     current = stored(places.join(start, "cell"), "estimates")
     x = vector()
     for _ in range(STEPS):
         placed = passed.join(current, same(passed, current))
-        sums = placed.groupBy("cell", F.floor(F.log2(distance() + 1e-9) * BINS_PER_DOUBLING).alias("bin")).agg(F.count("*").alias("n"), F.array(*map(F.sum, x), *(F.sum(a * b) for a in x for b in x)).alias("sums"))
+        sums = placed.groupBy("cell", "mixed", F.floor(F.log2(distance() + 1e-9) * BINS_PER_DOUBLING).alias("bin")).agg(F.count("*").alias("n"), F.array(*map(F.sum, x), *(F.sum(a * b) for a in x for b in x)).alias("sums"))
         step = sums.groupBy("cell").applyInPandas(concentrated, "cell bigint, centre array<double>, precision array<double>")
         current = stored(places.join(step, "cell"), "estimates")
-    return current.drop("cell")
+    return current.where("own").drop("cell", "own", "mixed")
 
 
 def judged(counted: DataFrame, rules: DataFrame) -> DataFrame:

@@ -58,6 +58,18 @@ def test_junk_that_makes_up_two_fifths_of_a_group_goes(spark):
     assert np.mean([r.kept for r in got if r.doc_id % 10 >= 4]) > 0.99
 
 
+def test_a_small_language_beside_a_large_one_is_judged(spark):
+    rng = random.Random(9)
+    rows = [(i, ordinary_text(rng), "en", "a", "", "") for i in range(400)]
+    for i in range(400, 460):  # made-up texts of a language with longer words, a third of them junk
+        text = " ".join(w + "inen" for w in ordinary_text(rng).split())
+        rows.append((i, " ".join(w + "###" for w in text.split()) if i % 3 == 0 else text, "fi", "a", "", ""))
+    kept = {r.doc_id for r in outliers.quality(spark.createDataFrame(rows, SCHEMA)).collect() if r.kept}
+    assert not any(i in kept for i in range(400, 460) if i % 3 == 0)
+    assert all(i in kept for i in range(400, 460) if i % 3)
+    assert len(kept & set(range(400))) > 396
+
+
 def test_small_groups_nulls_and_empty_tables(spark):
     text = ordinary_text(random.Random(1))
     docs = spark.createDataFrame([(1, None, None, None, "", ""), (None, "", "en", None, "", ""), (2, text, None, "a", "", ""), (2, text, None, "a", "", "")], SCHEMA)
