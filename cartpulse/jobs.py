@@ -15,9 +15,13 @@ from pyspark.sql import types as T
 
 from cartpulse.functions.columns import round_double, utc_date
 from cartpulse.model import ShopData
+from cartpulse.operators import affinity as AF
 from cartpulse.operators import attribution as A
+from cartpulse.operators import basket_change as BC
 from cartpulse.operators import breakdowns as B
+from cartpulse.operators import migration as M
 from cartpulse.operators import quality as Q
+from cartpulse.operators import restatements as RS
 from cartpulse.operators import segments as S
 from cartpulse.operators import trends as T_
 from cartpulse.operators import users as U
@@ -728,3 +732,36 @@ def target_attainment_series(spark: SparkSession, data_dir: str) -> DataFrame:
         ["grain", "period_start", "metric_name", "value", "target", "owner_role", "attainment", "gap_to_target",
          "met_target"],
     )
+
+
+# ---------------------------------------------------------------- customers and products over time
+
+
+def cross_sell_pairs(spark: SparkSession, data_dir: str, min_orders: int = 100) -> DataFrame:
+    """Products bought together in at least ``min_orders`` baskets, with support, confidence and lift."""
+    data = ShopData(spark, data_dir)
+    store = TableStore(spark, job_root(spark, data_dir, "affinity"))
+    store.write("baskets", AF.baskets(data.order_products, data.current_orders), tag="run")
+    return present(AF.frequent_pairs(store.read("baskets"), min_orders), digits=12)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between frequency segments, month by month."""
+    return present(M.segment_migration(ShopData(spark, data_dir).facts))
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's metrics as first published and as they are now, after late and corrected orders."""
+    data = ShopData(spark, data_dir)
+    return present(
+        RS.kpi_restatements(data.feed, data.basket_rollup, data.small_limit),
+        ["period_start", "metric_name", "published_value", "final_value", "restatement"],
+        digits=12,
+    )
+
+
+def basket_change_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly changes in items per order, attributed to product departments."""
+    data = ShopData(spark, data_dir)
+    levels = BC.department_levels(data.order_products, data.current_orders, data.products)
+    return present(BC.basket_change_by_department(levels, data.departments), digits=12)
