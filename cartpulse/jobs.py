@@ -9,6 +9,8 @@ and can be composed directly for other layouts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ from cartpulse.operators import trends as T_
 from cartpulse.operators import users as U
 from cartpulse.plans import analysis as RUN
 from cartpulse.plans import catalog as CAT
+from cartpulse.plans import churn as CH
 from cartpulse.plans import kpi as K
 from cartpulse.plans import review as R
 from cartpulse.schemas import USER_KPIS_COLUMNS, USER_ROLLUP_COLUMNS
@@ -765,3 +768,10 @@ def basket_change_by_department(spark: SparkSession, data_dir: str) -> DataFrame
     data = ShopData(spark, data_dir)
     levels = BC.department_levels(data.order_products, data.current_orders, data.products)
     return present(BC.basket_change_by_department(levels, data.departments), digits=12)
+
+
+def churn_risk(spark: SparkSession, data_dir: str, as_of: str = "2025-11-30", horizon: int = 30) -> DataFrame:
+    """Every customer's probability of placing no order in the ``horizon`` days after ``as_of``."""
+    data = ShopData(spark, data_dir)
+    store = TableStore(spark, job_root(spark, data_dir, "churn"))
+    return present(CH.churn_risk(data.current_orders, data.basket_rollup, store, dt.date.fromisoformat(as_of), horizon))
