@@ -31,6 +31,7 @@ from cartpulse.plans import analysis as RUN
 from cartpulse.plans import catalog as CAT
 from cartpulse.plans import churn as CH
 from cartpulse.plans import kpi as K
+from cartpulse.plans import metric_file as MF
 from cartpulse.plans import review as R
 from cartpulse.schemas import USER_KPIS_COLUMNS, USER_ROLLUP_COLUMNS
 from cartpulse.sources import catalog as C
@@ -679,6 +680,11 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(CAT.evaluate_catalog(ShopData(spark, data_dir).user_kpis))
 
 
+def metric_catalog_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The metrics that a YAML file declares by name, with their value and status (by default, the package's own file)."""
+    return present(MF.evaluate_metrics(ShopData(spark, data_dir).user_kpis, MF.read_metrics(spark, path)))
+
+
 # ---------------------------------------------------------------- the whole analysis
 
 
