@@ -300,8 +300,12 @@ def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
-def _contract_results(spark: SparkSession, data_dir: str) -> list[Q.ContractResult]:
-    datasets = Q.quality_datasets(spark, ShopData(spark, data_dir))
+def _datasets_to_check(spark: SparkSession, data_dir: str, whole_rows: bool = True) -> dict[str, DataFrame]:
+    return Q.quality_datasets(ShopData(spark, data_dir, fill_missing=True), whole_rows)
+
+
+def _contract_results(spark: SparkSession, data_dir: str, whole_rows: bool = False) -> list[Q.ContractResult]:
+    datasets = _datasets_to_check(spark, data_dir, whole_rows)
     return [Q.run_contract(df, name, Q.BUILTIN_CONTRACTS.get(name)) for name, df in datasets.items()]
 
 
@@ -337,19 +341,25 @@ def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-row duplicates in each contracted dataset."""
-    return _union_all([r.duplicates for r in _contract_results(spark, data_dir)])
+    return _union_all([r.duplicates for r in _contract_results(spark, data_dir, whole_rows=True)])
 
 
 def dq_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contracted dataset validated: column and row-count checks plus failing null, range and duplicate checks."""
-    datasets = Q.quality_datasets(spark, ShopData(spark, data_dir))
-    return present(Q.validate_datasets(datasets), Q.CHECK_COLUMNS)
+    return present(Q.validate_datasets(_datasets_to_check(spark, data_dir)), Q.CHECK_COLUMNS)
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass, warn or fail verdict per dataset and overall."""
-    datasets = Q.quality_datasets(spark, ShopData(spark, data_dir))
-    return Q.quality_gate(Q.validate_datasets(datasets))
+    return Q.quality_gate(Q.validate_datasets(_datasets_to_check(spark, data_dir)))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed check of the contracts with its reason and the number of rows behind it, from the stored report."""
+    store = TableStore(spark, job_root(spark, data_dir, "quality"))
+    checks = Q.validate_datasets(_datasets_to_check(spark, data_dir))
+    store.write("quality_report", Q.quality_report(checks), tag="run")
+    return present(store.read("quality_report"))
 
 
 def dq_order_invariants(spark: SparkSession, data_dir: str) -> DataFrame:

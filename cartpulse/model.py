@@ -19,16 +19,20 @@ from cartpulse.sources.raw import line_items_union, read_raw
 
 
 class ShopData:
-    """Raw tables and derived layers of one data folder."""
+    """Raw tables and derived layers of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, small_limit: int = 3, fmt: str = "parquet"):
+    A raw table that lacks a declared column is an error, or with ``fill_missing`` has NULL there.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, small_limit: int = 3, fmt: str = "parquet", fill_missing: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.small_limit = small_limit
         self.fmt = fmt
+        self.fill_missing = fill_missing
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name, self.fmt)
+        return read_raw(self.spark, self.data_dir, name, self.fmt, self.fill_missing)
 
     @cached_property
     def feed(self) -> DataFrame:

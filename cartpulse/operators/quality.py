@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,7 @@ def _copies_name(df: DataFrame) -> str:
 
 def contract_profile(df: DataFrame, contract: DataContract | None, duplicates: bool = True) -> DataFrame:
     """One row: row count, whole-row duplicates, null count per present required column,
-    min and max per present range column.
+    min, max and rows outside per present range column.
 
     The rows are first grouped over all columns (NULL equals NULL and NaN equals
     NaN, as in grouping), which the duplicate count needs anyway, with map-side
@@ -119,10 +119,12 @@ def contract_profile(df: DataFrame, contract: DataContract | None, duplicates: b
         for c in contract.required_columns:
             if c in present:
                 aggs.append(F.coalesce(F.sum(F.when(_missing_value(df, c), w)), zero).alias(f"nulls__{c}"))
-        for c, _, _ in contract.ranges:
+        for c, lo, hi in contract.ranges:
             if c in present:
                 aggs.append(F.min(_number(df, c)).alias(f"min__{c}"))
                 aggs.append(F.max(_number(df, c)).alias(f"max__{c}"))
+                outside = (_number(df, c) < lo) | (_number(df, c) > hi)
+                aggs.append(F.coalesce(F.sum(F.when(outside, w)), zero).alias(f"outside__{c}"))
     return groups.agg(*aggs)
 
 
@@ -266,7 +268,7 @@ def _union(frames: Sequence[DataFrame | None]) -> DataFrame | None:
 
 
 def _check_row(check: str, column: str | None, passed: Column, severity_if_failed: str,
-               observed: Column, expected: Column) -> Column:
+               observed: Column, expected: Column, bad_rows: Column | None = None) -> Column:
     return F.struct(
         F.lit(check).alias("check"),
         F.lit(column).cast("string").alias("column_name"),
@@ -274,15 +276,17 @@ def _check_row(check: str, column: str | None, passed: Column, severity_if_faile
         F.when(passed, F.lit("info")).otherwise(F.lit(severity_if_failed)).alias("severity"),
         observed.cast("double").alias("observed"),
         expected.cast("double").alias("expected"),
+        (F.lit(None) if bad_rows is None else bad_rows).cast("long").alias("bad_rows"),
     )
 
 
 def contract_rows(result: ContractResult, include_passed: bool = False) -> DataFrame:
-    """One dataset's checks as uniform rows (dataset, check, column_name, passed, severity, observed, expected).
+    """One dataset's checks as uniform rows: the ``CHECK_COLUMNS``, and ``bad_rows``, the rows behind a failure.
 
     Column and row-count checks always appear; null-rate, range and duplicate
     checks appear only when they fail, unless ``include_passed``. Every row is
-    generated from the dataset's single profile row, so the dataset is read once.
+    generated from the dataset's single profile row, so the dataset is read once. Missing
+    columns and too few rows aren't the fault of any row, so ``bad_rows`` is NULL there.
     """
     contract, present = result.contract, set(result.columns)
     rows: list[Column] = []
@@ -296,20 +300,21 @@ def contract_rows(result: ContractResult, include_passed: bool = False) -> DataF
             if c in present:
                 rate = safe_div(F.col(f"nulls__{c}"), F.col("row_count"), 0.0)
                 rows.append(_check_row("null_rate", c, rate <= F.lit(contract.max_null_rate), "error",
-                                       rate, F.lit(float(contract.max_null_rate))))
+                                       rate, F.lit(float(contract.max_null_rate)), F.col(f"nulls__{c}")))
         for c, lo, hi in contract.ranges:
             if c in present:
                 lo_c, hi_c = F.lit(float(lo)), F.lit(float(hi))
                 mn, mx = F.col(f"min__{c}"), F.col(f"max__{c}")
                 below = mn < lo_c
                 rows.append(_check_row("value_range", c, F.coalesce((mn >= lo_c) & (mx <= hi_c), F.lit(True)),
-                                       "warning", F.when(below, mn).otherwise(mx), F.when(below, lo_c).otherwise(hi_c)))
+                                       "warning", F.when(below, mn).otherwise(mx), F.when(below, lo_c).otherwise(hi_c),
+                                       F.col(f"outside__{c}")))
     rows.append(_check_row("duplicates", None, F.col("duplicate_rows") == 0, "warning",
-                           F.col("duplicate_rows"), F.lit(0.0)))
+                           F.col("duplicate_rows"), F.lit(0.0), F.col("duplicate_rows")))
     out = result.profile.select(F.inline(F.array(*rows))).select(F.lit(result.dataset).alias("dataset"), "*")
     if not include_passed:
         out = out.where(F.col("check").isin("required_columns", "min_rows") | ~F.col("passed"))
-    return out.select(*CHECK_COLUMNS)
+    return out.select(*CHECK_COLUMNS, "bad_rows")
 
 
 def validate_datasets(
@@ -346,6 +351,31 @@ def quality_gate(checks: DataFrame) -> DataFrame:
     return both.withColumn("gate", verdict)
 
 
+REPORT_COLUMNS = ["dataset", "check", "column_name", "severity", "observed", "expected", "bad_rows", "gate", "message"]
+
+
+def quality_report(checks: DataFrame) -> DataFrame:
+    """Why a gate warned or failed: every failed check with its reason and the rows behind it.
+
+    ``checks`` are the rows of ``validate_datasets``. ``gate`` is the verdict on the check's dataset.
+    """
+    failed = checks.where(~F.col("passed"))
+    errors = F.count_if(F.col("severity") == "error").over(Window.partitionBy("dataset"))
+    number = lambda c: F.expr(f"format_number({c}, '#,##0.######')")
+    reasons = {
+        "required_columns": F.concat(number("observed"), F.lit(" required column(s) missing")),
+        "min_rows": F.concat(number("observed"), F.lit(" rows, at least "), number("expected"), F.lit(" expected")),
+        "null_rate": F.concat(F.col("column_name"), F.lit(" is missing in "), number("bad_rows"), F.lit(" rows, a share of "),
+                              number("observed"), F.lit("; allowed is "), number("expected")),
+        "value_range": F.concat(F.col("column_name"), F.lit(" is out of range in "), number("bad_rows"), F.lit(" rows, as far as "),
+                                number("observed"), F.lit("; the limit is "), number("expected")),
+        "duplicates": F.concat(number("bad_rows"), F.lit(" rows repeat another row")),
+    }
+    message = F.coalesce(*[F.when(F.col("check") == check, reason) for check, reason in reasons.items()])
+    gate = F.when(errors > 0, F.lit("FAIL")).otherwise(F.lit("WARN"))
+    return failed.select("*", gate.alias("gate"), message.alias("message")).select(*REPORT_COLUMNS)
+
+
 class QualityGateFailed(RuntimeError):
     """The quality gate found errors; the job must not publish results."""
 
@@ -474,16 +504,23 @@ def stored_columns(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     }
 
 
-def quality_datasets(spark: SparkSession, data) -> dict[str, DataFrame]:
+def raw_datasets(data) -> dict[str, DataFrame]:
+    """The contracted raw tables of a ``ShopData``, with the declared columns that their files really have."""
+    held = stored_columns(data.spark, data.data_dir)
+    tables = {"orders": data.feed, "order_products": data.order_products}
+    return {name: df.select(*[c for c in df.columns if c in held[name]]) for name, df in tables.items()}
+
+
+def quality_datasets(data, whole_rows: bool = True) -> dict[str, DataFrame]:
     """The four contracted datasets of a ``ShopData``: raw orders, line items, order facts, user layer.
 
     The user layer is derived from the same order facts that are checked, so
-    one aggregation of the line items serves both derived datasets.
+    one aggregation of the line items serves both derived datasets. Checks that don't compare ``whole_rows``
+    do without the facts' count of distinct products, which groups the line items by product first.
+    To have missing columns reported, read the data with ``fill_missing``.
     """
-    facts = data.order_facts
-    return {
-        "orders": data.feed,
-        "order_products": data.order_products,
+    facts = data.order_facts if whole_rows else data.facts
+    return raw_datasets(data) | {
         "base_events": facts,
         "user_kpis": user_kpis(user_rollup(facts)).select(*USER_KPIS_COLUMNS),
     }
@@ -672,3 +709,28 @@ FROM (SELECT 'user_items_ge_orders' AS rule, count(*) FILTER (WHERE items < orde
       FROM user_kpis
       UNION ALL
       SELECT 'summary_items_ge_orders', CASE WHEN sum(items) < sum(orders) THEN 1 ELSE 0 END FROM user_kpis) AS r"""
+
+# Rows outside each inclusive range.
+OUTSIDE_RANGES_CTE = """outside_ranges AS (
+  SELECT 'orders' AS dataset, 'order_number' AS column_name, count(*) FILTER (order_number NOT BETWEEN 1 AND 200) AS n FROM shop_orders
+  UNION ALL SELECT 'orders', 'order_dow', count(*) FILTER (order_dow NOT BETWEEN 0 AND 6) FROM shop_orders
+  UNION ALL SELECT 'orders', 'order_hour_of_day', count(*) FILTER (order_hour_of_day NOT BETWEEN 0 AND 23) FROM shop_orders
+  UNION ALL SELECT 'base_events', 'items_in_order', count(*) FILTER (items_in_order NOT BETWEEN 1 AND 200) FROM order_facts
+  UNION ALL SELECT 'base_events', 'order_reorder_rate', count(*) FILTER (order_reorder_rate NOT BETWEEN 0 AND 1) FROM order_facts
+  UNION ALL SELECT 'user_kpis', 'orders', count(*) FILTER (orders NOT BETWEEN 1 AND 200) FROM user_kpis
+  UNION ALL SELECT 'user_kpis', 'items', count(*) FILTER (items NOT BETWEEN 1 AND 5000) FROM user_kpis
+  UNION ALL SELECT 'user_kpis', 'reorder_rate', count(*) FILTER (reorder_rate NOT BETWEEN 0 AND 1) FROM user_kpis
+)"""
+
+# The report without its message, whose wording is free.
+QUALITY_REPORT_SQL = rounded(
+    with_ctes(*_DQ_CTES, DQ_GATE_CTE, OUTSIDE_RANGES_CTE)
+    + """SELECT c.dataset, c.check, c.column_name, c.severity, c.observed, c.expected,
+       CAST(CASE c.check WHEN 'duplicates' THEN c.observed WHEN 'null_rate' THEN round(c.observed * m.row_count)
+                         WHEN 'value_range' THEN o.n END AS BIGINT) AS bad_rows,
+       g.gate
+FROM dq_contract AS c JOIN dq_min_rows AS m USING (dataset) JOIN dq_gate AS g USING (dataset)
+LEFT JOIN outside_ranges AS o ON o.dataset = c.dataset AND o.column_name = c.column_name
+WHERE NOT c.passed""",
+    ["observed", "expected"],
+)

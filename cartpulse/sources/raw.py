@@ -24,13 +24,14 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def check_schema(stored: T.StructType, declared: T.StructType, where: str) -> None:
-    """Raise unless every declared column is stored, under the same type."""
+def check_schema(stored: T.StructType, declared: T.StructType, where: str, fill_missing: bool = False) -> None:
+    """Raise unless every declared column is stored, under the same type; ``fill_missing`` lets columns be absent."""
     stored_types = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored_types:
-            problems.append(f"missing column {field.name}")
+            if not fill_missing:
+                problems.append(f"missing column {field.name}")
         elif stored_types[field.name] != field.dataType:
             problems.append(
                 f"column {field.name} is {stored_types[field.name].simpleString()}, "
@@ -40,17 +41,19 @@ def check_schema(stored: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", fill_missing: bool = False) -> DataFrame:
     """Read one file or folder under a declared schema.
 
     Parquet: the stored schema must contain the declared columns with the same
-    types; extra stored columns are dropped. CSV: the header must name the
+    types; extra stored columns are dropped. With ``fill_missing`` an absent column is read as NULL, for
+    checks that report it. CSV: the header must name the
     declared columns and every value must parse (``FAILFAST``).
     Double columns have NaN turned into NULL; text is left as stored.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
-        check_schema(df.schema, schema, path)
+        check_schema(df.schema, schema, path, fill_missing)
+        df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in df.columns})
     elif fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         missing = [f.name for f in schema.fields if f.name not in header]
@@ -76,11 +79,11 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", fill_missing: bool = False) -> DataFrame:
     """One raw input table (``shop_orders``, ``lines_prior``, ...) by name."""
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}; known: {', '.join(RAW_TABLES)}")
-    return read_declared(spark, table_path(data_dir, name, fmt), RAW_TABLES[name], fmt)
+    return read_declared(spark, table_path(data_dir, name, fmt), RAW_TABLES[name], fmt, fill_missing)
 
 
 def line_items_union(prior: DataFrame, train: DataFrame) -> DataFrame:
