@@ -102,7 +102,7 @@ def user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI row of the customer with the most orders (ties to the smallest id)."""
     kpis = ShopData(spark, data_dir).user_kpis
     return present(
-        U.user_lookup(kpis, U.most_active_user(kpis)),
+        U.most_active(kpis),
         ["user_id", "orders", "items", "avg_basket_size", "reorder_rate", "small_basket_share", "median_days_since_prior"],
     )
 
@@ -375,7 +375,7 @@ def dq_user_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_summary_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company summary against the user layer and the VPAC identity."""
     kpis = ShopData(spark, data_dir).user_kpis
-    return present(Q.summary_identity(U.overall_summary(kpis), kpis))
+    return present(Q.summary_identity(kpis))
 
 
 def dq_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +462,7 @@ def kpi_flight_deck(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core KPIs per product department."""
     data = ShopData(spark, data_dir)
-    return present(B.kpi_by_category(data.order_products, data.facts, data.products, data.departments))
+    return present(B.kpi_by_category(data.order_products, data.current_orders, data.products, data.departments))
 
 
 def kpi_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -726,7 +726,7 @@ def department_basket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's share of the items bought by each frequency segment."""
     data = ShopData(spark, data_dir)
     return present(
-        B.department_basket_mix(data.order_products, data.facts, data.user_kpis, data.products, data.departments)
+        B.department_basket_mix(data.order_products, data.current_orders, data.products, data.departments)
     )
 
 

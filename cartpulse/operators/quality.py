@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cartpulse.functions.columns import interpolated_quantile, safe_div
 from cartpulse.functions.sqltext import rounded, with_ctes
-from cartpulse.operators.users import USER_LAYER_CTES, user_kpis, user_rollup
+from cartpulse.operators.users import USER_LAYER_CTES, overall_summary, user_kpis, user_rollup
 from cartpulse.schemas import ORDER_FACTS_COLUMNS, USER_KPIS_COLUMNS
 from cartpulse.sources.raw import table_path
 
@@ -418,12 +418,11 @@ def user_invariants(kpis: DataFrame) -> DataFrame:
     )
 
 
-def summary_identity(summary: DataFrame, kpis: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def summary_identity(kpis: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The summary has one row, its customer count equals the user layer's rows, and VPAC = f * b."""
-    users = kpis.agg(F.count(F.lit(1))).scalar()
-    s = summary.agg(
+    s = overall_summary(kpis, user_rows=F.count(F.lit(1))).agg(
         F.count(F.lit(1)).cast("long").alias("summary_rows"),
-        F.max(F.col("active_customers") == users).alias("customers_match"),
+        F.max(F.col("active_customers") == F.col("user_rows")).alias("customers_match"),
         F.max(F.abs(F.col("vpac") - F.col("orders_per_customer") * F.col("items_per_order"))).alias("vpac_gap"),
     )
     return s.withColumn("identity_ok", F.coalesce(F.col("vpac_gap") < F.lit(tolerance), F.lit(False)))

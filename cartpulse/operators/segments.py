@@ -125,26 +125,40 @@ def basket_segments(kpis: DataFrame) -> DataFrame:
 def median_split(kpis: DataFrame) -> DataFrame:
     """Low (orders at most the median) and high cohorts, each with VPAC and its components.
 
-    Both rows always exist; an empty cohort has 0 customers and NULL measures.
+    Both rows always exist; an empty cohort has 0 customers and NULL measures. Customers are first
+    summed per order count, which leaves a row for each of a few dozen counts; the median and both
+    cohorts come from those rows, so the user layer is read once.
     """
-    m = kpis.agg(interpolated_quantile(F.col("orders").cast("double"), 0.5)).scalar()
-    cohorts = kpis.withColumn("cohort", F.when(F.col("orders") <= m, F.lit("low")).otherwise(F.lit("high")))
-    agg = cohorts.groupBy("cohort").agg(
-        F.count(F.lit(1)).cast("long").alias("customers"),
-        F.avg("orders").alias("orders_per_customer"),
-        F.avg("avg_basket_size").alias("items_per_order"),
-    )
-    labels = label_table(kpis.sparkSession, ["low", "high"], "cohort", "cohort_order")
-    full = F.broadcast(labels).join(agg, "cohort", "left")
-    return full.select(
-        "cohort",
-        "cohort_order",
-        m.alias("median_orders"),
-        F.coalesce(F.col("customers"), F.lit(0).cast("long")).alias("customers"),
-        "orders_per_customer",
-        "items_per_order",
-        (F.col("orders_per_customer") * F.col("items_per_order")).alias("vpac"),
+    counts = kpis.groupBy("orders").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("avg_basket_size").alias("sizes"), F.count("avg_basket_size").alias("sized")
     )
+    everyone, ascending = Window.partitionBy(), Window.orderBy(F.col("orders").asc_nulls_last())
+    known = F.when(F.col("orders").isNotNull(), F.col("customers"))
+    ranked = counts.withColumns({"rank": F.sum(known).over(ascending), "last": F.sum(known).over(everyone) - 1})
+    value_at = lambda place: F.min(F.when(F.col("rank") > place, F.col("orders"))).over(everyone)
+    split = ranked.withColumn("median", (value_at(F.floor(F.col("last") / 2)) + value_at(F.ceil(F.col("last") / 2))) / 2)
+    is_low = F.coalesce(F.col("orders") <= F.col("median"), F.lit(False))
+
+    def cohort(name: str, order: int, inside: Column) -> tuple[list[Column], Column]:
+        total = lambda c: F.sum(F.when(inside, c))
+        parts = {
+            "n": F.coalesce(total(F.col("customers")), F.lit(0)),
+            "f": total(F.col("orders") * F.col("customers")) / total(known),
+            "b": total(F.col("sizes")) / F.nullif(total(F.col("sized")), F.lit(0)),
+        }
+        row = F.struct(
+            F.lit(name).alias("cohort"),
+            F.lit(order).alias("cohort_order"),
+            F.col("median_orders"),
+            F.col(f"{name}_n").cast("long").alias("customers"),
+            F.col(f"{name}_f").alias("orders_per_customer"),
+            F.col(f"{name}_b").alias("items_per_order"),
+            (F.col(f"{name}_f") * F.col(f"{name}_b")).alias("vpac"),
+        )
+        return [c.alias(f"{name}_{part}") for part, c in parts.items()], row
+
+    (low_sums, low), (high_sums, high) = cohort("low", 1, is_low), cohort("high", 2, ~is_low)
+    return split.agg(F.max("median").alias("median_orders"), *low_sums, *high_sums).select(F.inline(F.array(low, high)))
 
 
 def segment_ranking(segments: DataFrame, metric: str = "vpac") -> DataFrame:

@@ -75,21 +75,19 @@ def time_series(facts: DataFrame, grains: Sequence[str] = ("week", "month")) ->
     )
 
 
-def calendar(series: DataFrame) -> DataFrame:
-    """Every period from the first to the last with orders, per grain (weeks and months)."""
-    bounds = series.groupBy("grain").agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
-    weeks = bounds.where(F.col("grain") == "week").select(
-        "grain", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("period_start")
-    )
-    months = bounds.where(F.col("grain") == "month").select(
-        "grain", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("period_start")
-    )
-    return weeks.unionByName(months)
-
-
 def gap_free(series: DataFrame) -> DataFrame:
-    """The series on its calendar: periods without orders appear with NULL metrics."""
-    return calendar(series).join(series, PERIOD_KEYS, "left")
+    """The series on its calendar: periods without orders appear with NULL metrics.
+
+    Each period is followed by the empty ones up to the next, so the series is read once.
+    """
+    following = F.lead("period_start").over(Window.partitionBy("grain").orderBy("period_start"))
+    weeks = F.sequence("period_start", F.coalesce(F.date_sub("following", 7), "period_start"), F.expr("INTERVAL 7 DAYS"))
+    months = F.sequence("period_start", F.coalesce(F.add_months("following", -1), "period_start"), F.expr("INTERVAL 1 MONTH"))
+    periods = F.explode(F.when(F.col("grain") == "week", weeks).otherwise(months)).alias("at")
+    metrics = [c for c in series.columns if c not in PERIOD_KEYS]
+    return series.withColumn("following", following).select("*", periods).select(
+        "grain", F.col("at").alias("period_start"), *[F.when(F.col("at") == F.col("period_start"), F.col(c)).alias(c) for c in metrics]
+    )
 
 
 def period_over_period(series: DataFrame) -> DataFrame:
@@ -182,16 +180,15 @@ def kpi_anomalies(
     z is NULL with fewer than two baseline values or zero spread. A week is an
     anomaly only when it also has at least ``min_customers`` active customers.
     """
-    weeks = pop.where(F.col("grain") == "week")
-    active = weeks.where(F.col("metric_name") == "active_customers").select(
-        "period_start", F.col("value").alias("week_customers")
-    )
+    customers = F.max(F.when(F.col("metric_name") == "active_customers", F.col("value")))
+    weeks = pop.where(F.col("grain") == "week").withColumn("week_customers", customers.over(Window.partitionBy("period_start")))
     rows = weeks.where(F.col("metric_name").isin(*metrics))
     w = Window.partitionBy("metric_name").orderBy("period_start").rowsBetween(-lookback, -1)
     base = rows.select(
         "period_start",
         "metric_name",
         "value",
+        "week_customers",
         F.avg("value").over(w).alias("baseline_mean"),
         F.stddev_samp("value").over(w).alias("baseline_std"),
         F.count("value").over(w).alias("n_base"),
@@ -200,7 +197,7 @@ def kpi_anomalies(
         F.col("value").isNotNull() & (F.col("n_base") >= 2) & (F.col("baseline_std") != 0),
         (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std"),
     )
-    out = base.withColumn("z", z).join(active, "period_start", "left")
+    out = base.withColumn("z", z)
     flag = F.coalesce((F.abs("z") > z_limit) & (F.col("week_customers") >= min_customers), F.lit(False))
     return out.select(
         "period_start",

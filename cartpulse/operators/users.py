@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpulse.functions.columns import interpolated_quantile, safe_div
@@ -57,8 +57,11 @@ def user_kpis(rollup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def overall_summary(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One summary row (per key): customers, totals, means, VPAC, median gap, one-time and power users."""
+def overall_summary(kpis: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """One summary row (per key): customers, totals, means, VPAC, median gap, one-time and power users.
+
+    ``extra`` aggregates are computed in the same pass and follow under their names.
+    """
     by = list(by)
     agg = kpis.groupBy(*by).agg(
         F.countDistinct("user_id").alias("active_customers"),
@@ -71,6 +74,7 @@ def overall_summary(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         interpolated_quantile("median_days_since_prior", 0.5).alias("median_days_since_prior"),
         F.count_if(F.col("orders") == 1).alias("one_time_customers"),
         F.count_if(F.col("orders") >= 11).alias("power_users"),
+        *[c.alias(name) for name, c in extra.items()],
     )
     return agg.select(
         *by,
@@ -85,6 +89,7 @@ def overall_summary(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "median_days_since_prior",
         "one_time_customers",
         "power_users",
+        *extra,
     )
 
 
@@ -105,19 +110,16 @@ def approx_quartiles(kpis: DataFrame, column: str = "orders", accuracy: int = 10
     return q.select(F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
 
 
-def most_active_user(kpis: DataFrame) -> DataFrame:
-    """The customer with the most orders, ties to the smallest user_id, as a one-row frame."""
-    best = kpis.agg(F.min_by("user_id", F.struct(-F.col("orders"), F.col("user_id"))).alias("user_id"))
-    return best
+def most_active(kpis: DataFrame) -> DataFrame:
+    """The KPI row of the customer with the most orders, ties to the smallest user_id."""
+    return kpis.orderBy(F.desc("orders"), "user_id").limit(1)
 
 
 def user_lookup(kpis: DataFrame, user_id: int | DataFrame) -> DataFrame:
     """One customer's KPI row; no rows for an unknown id.
 
-    ``user_id`` is a literal id, or a frame with a ``user_id`` column (such as
-    ``most_active_user``), semi-joined without a hint: the planner broadcasts it
-    when its size estimate is under the broadcast threshold (a global aggregate
-    such as ``most_active_user`` is estimated at one row) and shuffles otherwise.
+    ``user_id`` is a literal id, or a frame with a ``user_id`` column, semi-joined without a hint: the
+    planner broadcasts it when its size estimate is under the broadcast threshold and shuffles otherwise.
     """
     if isinstance(user_id, DataFrame):
         return kpis.join(user_id.select("user_id"), "user_id", "left_semi")

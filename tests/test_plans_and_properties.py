@@ -84,3 +84,16 @@ def test_every_job_runs_on_odd_rows(spark, data_root, name):
     df = JOBS[name](spark, f"{data_root}/odd")
     df.collect()
     assert df.columns
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["user_lookup", "median_split", "vpac_decomposition", "waterfall_bars", "dq_summary_identity", "kpi_period_over_period", "decomposition_series",
+     "kpi_alerts", "kpi_anomalies", "target_attainment_series", "kpi_by_category", "department_basket_mix", "kpi_restatements", "segment_migration",
+     "basket_change_by_department", "metric_catalog_file"],
+)
+def test_line_items_are_read_once(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("lines_prior.parquet") == 1
