@@ -14,7 +14,8 @@ import tempfile
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
@@ -23,13 +24,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cartpulse.llm.lexicon import Lexicon, write_lexicon
+from cartpulse.llm.stored import stored
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 NO_RANK = 1 << 31
 SHORT = 40  # symbols up to which looking at every pair again is quicker than a queue of pairs
 WORD = regex.compile(r"\S+")
@@ -138,9 +140,9 @@ class Vocabulary:
 class Encoder(dict):
     """Words and their ids, filled on demand from the lexicon or by merging."""
 
-    def __init__(self, definition: str, lexicon: str | None = None):
+    def __init__(self, vocabulary: Vocabulary, lexicon: str | None = None):
         super().__init__()
-        self.vocabulary = Vocabulary(definition)
+        self.vocabulary = vocabulary
         self.lexicon = Lexicon(lexicon) if lexicon else None
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -155,13 +157,25 @@ class Encoder(dict):
         return np.fromiter(chain.from_iterable(map(self.__getitem__, words(text))), np.int32)
 
 
+@lru_cache(maxsize=1)
+def task_vocabulary(definition: str) -> Vocabulary:
+    """The vocabulary, parsed once by each Python worker."""
+    return Vocabulary(definition)
+
+
+@lru_cache(maxsize=1)
+def task_encoder(definition: str, lexicon: str | None = None) -> Encoder:
+    """The encoder, which a Python worker keeps from task to task with the words that it has met."""
+    return Encoder(task_vocabulary(definition), lexicon)
+
+
 def tokenizer_definition(folder: str | None = None) -> str:
     """The tokenizer file's content; ``folder`` defaults to the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY).read_text(encoding="utf-8")
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The n most frequent words of all texts."""
+    """The most frequent words of all texts: up to ``n`` that occur twice or more, none without others of its count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +183,10 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    repeated = stored(counts.where("n > 1"), "word-counts")
+    as_frequent = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = repeated.groupBy("n").agg(F.count("*").alias("words")).withColumn("as_frequent", as_frequent).where(F.col("as_frequent") <= n).agg(F.min("n")).first()[0]
+    return [] if least is None else [r.word for r in repeated.where(F.col("n") >= least).select("word").collect()]
 
 
 def publish_lexicon(docs: DataFrame, definition: str, n: int = LEXICON_WORDS) -> str:
@@ -192,7 +209,7 @@ def encode(docs: DataFrame, definition: str, lexicon_words: int = LEXICON_WORDS)
     lexicon = publish_lexicon(docs, definition, lexicon_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, SparkFiles.get(lexicon))
+        encoder = task_encoder(shared.value, SparkFiles.get(lexicon))
         for batch in batches:
             ids = [encoder.encode(x.as_py()) for x in batch.column(1)]
             starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -206,7 +223,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Vocabulary(shared.value).tokens
+        tokens = task_vocabulary(shared.value).tokens
         spelled = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
         for batch in batches:
             ids = batch.column(1)

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from cartpulse.llm.bpe import Encoder, tokenizer_definition
+from cartpulse.llm.bpe import task_encoder, tokenizer_definition
+from cartpulse.llm.stored import stored
 
 SPAN = 4096
 
@@ -22,7 +23,7 @@ def encoded_lengths(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = task_encoder(shared.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([len(encoder.encode(x.as_py())) for x in batch.column(0)], pa.int64())], ["length"])
 
@@ -36,10 +37,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     longer_tokens (of all longer ones), and lost_tokens, what cutting texts at the limit loses. Null lengths are left out; an empty input gives no rows.
 
     Running sums are taken within spans of lengths and then over the spans, so they spread over tasks
-    however many lengths there are.
+    however many lengths there are. The counts are stored first, so that the lengths are computed once.
     """
     counts = lengths.where("length IS NOT NULL").groupBy("length").agg(F.count("*").alias("n_docs"), F.sum("length").alias("n_tokens"))
-    counts = counts.withColumn("span", F.floor(F.col("length") / SPAN))
+    counts = stored(counts, "lengths").withColumn("span", F.floor(F.col("length") / SPAN))
     after = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     spans = counts.groupBy("span").agg(F.sum("n_docs").alias("docs"), F.sum("n_tokens").alias("tokens"))
     spans = spans.select("span", *(F.coalesce(F.sum(c).over(after), F.lit(0)).alias(f"{c}_after") for c in ("docs", "tokens")))

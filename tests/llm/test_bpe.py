@@ -51,3 +51,10 @@ def test_lexicon(scratch):
     assert all(lexicon.find(w) == ids for w, ids in words.items())
     assert all(lexicon.find(w + x) is None for w in words for x in "abz" if w + x not in words)
     assert len(shared_states([b"cooking", b"looking", b"talking"])) == 10
+
+
+def test_frequent_words_are_those_of_the_highest_counts(spark):
+    docs = spark.createDataFrame([("a a a b b c c d",), ("a b e e",), (None,)], "text string").repartition(3)
+    assert sorted(bpe.frequent_words(docs, 4)) == ["a", "b", "c", "e"]
+    assert sorted(bpe.frequent_words(docs, 3)) == ["a", "b"]  # c and e are as frequent, and don't both fit
+    assert bpe.frequent_words(docs, 0) == bpe.frequent_words(docs.limit(0), 9) == []

@@ -1,8 +1,12 @@
 """The length histogram against direct sums over all documents."""
 
+import os
 import random
 
-from cartpulse.llm.length_histogram import length_histogram, length_quantile, limit_report
+from tokenizers import Tokenizer
+
+from cartpulse.llm.bpe import VOCABULARY, tokenizer_definition
+from cartpulse.llm.length_histogram import encoded_lengths, length_histogram, length_quantile, limit_report
 
 
 def test_every_limit(spark):
@@ -25,3 +29,11 @@ def test_every_limit(spark):
 
 def test_no_documents(spark):
     assert length_histogram(spark.createDataFrame([], "length bigint")).count() == 0
+
+
+def test_lengths_are_those_of_the_tokenizers_library(spark):
+    texts = [None, "", " ", "It's 42 words, isn't it?", "été " * 3000, "x" * 20_000, "<|endoftext|>", "数据 🙂"]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    got = sorted(r.length for r in encoded_lengths(docs, tokenizer_definition()).collect())
+    assert got == sorted(len(library.encode(t or "", add_special_tokens=False).ids) for t in texts)
