@@ -2,16 +2,13 @@
 
 No token of such a vocabulary spans white space, so a text is encoded word by word. Frequent words of the
 corpus and their ids are compiled into a ``lexicon`` that every task maps into memory; a word
-that isn't there is merged from its bytes, with the same result.
+that isn't there is merged from its bytes by the tokenizers library, with the same result.
 """
 
 from __future__ import annotations
 
-import heapq
-import json
 import os
 import tempfile
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from tokenizers import Tokenizer
 
 from cartpulse.llm.lexicon import Lexicon, write_lexicon
 from cartpulse.llm.stored import stored
@@ -32,11 +30,11 @@ from cartpulse.llm.stored import stored
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
 KNOWN_WORDS = 200_000
-NO_RANK = 1 << 31
-SHORT = 40  # symbols up to which looking at every pair again is quicker than a queue of pairs
+WORDS_AT_ONCE = 100_000
+TOGETHER = 64  # words merged in one call
+BETWEEN = "<|startoftext|>"
 WORD = regex.compile(r"\S+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-END = "</w>"
 
 
 def words(text: str | None) -> list[str]:
@@ -46,127 +44,61 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in the vocabulary: printable Latin-1 for itself, the rest from U+0100 on."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in plain else next(spare)) for b in range(256)]
-
-
-class Vocabulary:
-    """Tokens, merge ranks and split rules of a tokenizer file; encodes single words."""
-
-    def __init__(self, definition: str):
-        parsed = json.loads(definition)
-        model = parsed["model"]
-        self.ids = model["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.split = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = byte_characters()
-        self.pieces: dict[str, list[int]] = {}
-
-    def encode(self, word: str) -> tuple[int, ...]:
-        """Token ids of a word without white space."""
-        ids: list[int] = []
-        for part in self.specials.split(word) if any(x in word for x in self.special) else [word]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            composed = unicodedata.normalize("NFC", part)
-            # Of all letters, only the capital sigma is lower-cased by its place in the word; the vocabulary takes each alone.
-            lower = "".join(map(str.lower, composed)) if "Σ" in composed else composed.lower()
-            if lower.isalpha():
-                ids += self.piece(lower)
-                continue
-            # Characters newer than Python's Unicode tables count as neither letters nor digits.
-            known = lower if lower.isascii() else "".join("!" if unicodedata.category(c) == "Cn" else c for c in lower)
-            for piece in self.split.finditer(known):
-                ids += self.piece(lower[piece.start() : piece.end()])
-        return tuple(ids)
-
-    def piece(self, text: str) -> list[int]:
-        """Token ids of a run of letters or signs; words that differ in signs share their letters' ids."""
-        if text not in self.pieces:
-            if len(self.pieces) > KNOWN_WORDS:
-                self.pieces.clear()
-            symbols = [self.letters[b] for b in text.encode()]
-            symbols[-1] += END
-            self.pieces[text] = [self.ids[s] for s in (self.merge_short if len(symbols) <= SHORT else self.merge)(symbols)]
-        return self.pieces[text]
-
-    def merge_short(self, symbols: list[str]) -> list[str]:
-        """What ``merge`` returns, for few symbols."""
-        rank = lambda i: self.ranks.get((symbols[i], symbols[i + 1]), NO_RANK)
-        ranks = list(map(rank, range(len(symbols) - 1)))
-        while ranks and (best := min(ranks)) < NO_RANK:
-            i = ranks.index(best)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank(i - 1)
-            if i < len(ranks):
-                ranks[i] = rank(i)
-        return symbols
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Join the adjacent pair of the lowest rank, the leftmost first, until no pair has one."""
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue: list[tuple[int, int, str, str]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(symbols):
-                pair = (symbols[i], symbols[after[i]])
-                if pair in self.ranks:
-                    heapq.heappush(queue, (self.ranks[pair], i, *pair))
-
-        for i in range(len(symbols)):
-            offer(i)
-        while queue:
-            _, i, left, right = heapq.heappop(queue)
-            j = after[i]
-            if symbols[i] != left or j >= len(symbols) or symbols[j] != right:
-                continue  # one of the two has been joined to another symbol since
-            symbols[i], symbols[j], after[i] = left + right, "", after[j]
-            if after[j] < len(symbols):
-                before[after[j]] = i
-            offer(before[i])
-            offer(i)
-        return [s for s in symbols if s]
-
-
 class Encoder(dict):
     """Words and their ids, filled on demand from the lexicon or by merging."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: str | None = None):
+    def __init__(self, definition: str, lexicon: str | None = None):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.between = self.library.token_to_id(BETWEEN)
         self.lexicon = Lexicon(lexicon) if lexicon else None
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.lexicon.find(word) if self.lexicon else None
-        self[word] = ids = self.vocabulary.encode(word) if ids is None else ids
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text."""
+    def merged(self, found: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+        """Each word with the ids that merging its bytes gives; many words share a call, kept apart by a special token."""
+        plain = [word for word in found if BETWEEN not in word]
+        runs = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        for run, encoded in zip(runs, self.library.encode_batch_fast([f" {BETWEEN} ".join(run) for run in runs], add_special_tokens=False), strict=True):
+            ids, start = encoded.ids, 0
+            for word in run[:-1]:
+                end = ids.index(self.between, start)
+                yield word, tuple(ids[start:end])
+                start = end + 1
+            yield run[-1], tuple(ids[start:])
+        for word in found:
+            if BETWEEN in word:
+                yield word, tuple(self.library.encode(word, add_special_tokens=False).ids)
+
+    def learn(self, found: set[str]) -> None:
+        """Look up or merge the words that aren't known yet."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words(text))), np.int32)
-
-
-@lru_cache(maxsize=1)
-def task_vocabulary(definition: str) -> Vocabulary:
-    """The vocabulary, parsed once by each Python worker."""
-    return Vocabulary(definition)
+        unknown = [word for word in found if word not in self]
+        if self.lexicon:
+            looked_up = [(word, self.lexicon.find(word)) for word in unknown]
+            self.update((word, ids) for word, ids in looked_up if ids is not None)
+            unknown = [word for word, ids in looked_up if ids is None]
+        self.update(self.merged(unknown))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of whole texts, a few texts at a time so that their words fit in little memory."""
+        waiting, size = [], 0
+        for n, text in enumerate(texts, 1):
+            waiting.append(words(text.as_py()))
+            size += len(waiting[-1])
+            if size >= WORDS_AT_ONCE or n == len(texts):
+                self.learn(set(chain.from_iterable(waiting)))
+                for own in waiting:
+                    yield np.fromiter(chain.from_iterable(map(self.__getitem__, own)), np.int32)
+                waiting, size = [], 0
 
 
 @lru_cache(maxsize=1)
 def task_encoder(definition: str, lexicon: str | None = None) -> Encoder:
     """The encoder, which a Python worker keeps from task to task with the words that it has met."""
-    return Encoder(task_vocabulary(definition), lexicon)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
+    return Encoder(definition, lexicon)
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -191,10 +123,9 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
 
 def publish_lexicon(docs: DataFrame, definition: str, n: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words, hand the file to all executors and return its name there."""
-    vocabulary = Vocabulary(definition)
     name = f"lexicon-{uuid4().hex}"
     path = Path(tempfile.mkdtemp(), name)
-    write_lexicon({word: vocabulary.encode(word) for word in frequent_words(docs, n)}, path)
+    write_lexicon(dict(Encoder(definition).merged(frequent_words(docs, n))), path)
     docs.sparkSession.sparkContext.addFile(str(path))
     return name
 
@@ -211,7 +142,7 @@ def encode(docs: DataFrame, definition: str, lexicon_words: int = LEXICON_WORDS)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(shared.value, SparkFiles.get(lexicon))
         for batch in batches:
-            ids = [encoder.encode(x.as_py()) for x in batch.column(1)]
+            ids = list(encoder.encode(batch.column(1)))
             starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))], ["doc_id", "ids"])
 
@@ -223,8 +154,8 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = task_vocabulary(shared.value).tokens
-        spelled = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
+        library = Tokenizer.from_str(shared.value)
+        spelled = pa.array([library.id_to_token(i) or "" for i in range(library.get_vocab_size())])
         for batch in batches:
             ids = batch.column(1)
             words = pa.ListArray.from_arrays(ids.offsets, spelled.take(ids.values))
