@@ -98,7 +98,7 @@ class Forest:
         self.parent[max(i, j)] = min(i, j)
 
 
-def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]], block: int) -> DataFrame:
+def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]], block: int, together: int | None = None) -> DataFrame:
     """Links that connect the alike members of each group, comparing them in blocks.
 
     ``groups`` has rows (group, node), a node in any number of groups, and ``payload`` what is compared, by ``node``. ``alike(table)``
@@ -106,7 +106,7 @@ def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.T
     candidates that are alike to it. Pairs that are already connected are skipped, so a task
     of n rows gives fewer than n links and never a list of pairs.
 
-    Small groups share tasks. A group beyond ``block`` members is dealt over several: first each
+    Small groups share tasks, so that one compares about ``together`` rows (``block`` if not given). A group beyond ``block`` members is dealt over several: first each
     block by itself; then what is not yet in the group's largest component meets every block.
     No pair of nodes that could still connect two components is left out, and no task holds a
     whole large group.
@@ -114,7 +114,7 @@ def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.T
     columns = [c for c in payload.columns if c != "node"]
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     large = stored(sizes.where("blocks > 1"), "large-groups")
-    tasks = F.lit(groups.count() // block + 1)
+    tasks = F.lit(groups.count() // (together or block) + 1)
     dealt = groups.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 

@@ -27,6 +27,8 @@ from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, words_of
 
 BLOCK = 8192
+# Lines of small groups compared at once. A long line is in many groups, with its text and all its keys in each.
+TOGETHER = 1024
 # One word in so many may differ where that is more than the fixed number of edits.
 WORDS_PER_EDIT = 10
 WINDOW = 5
@@ -233,7 +235,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(scan_lines(texts), "lines")
     groups = stored(shared_buckets(stored(meeting(long_lines(texts, min_words, edits)), "keys")), "groups")
-    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), verified(edits, min_words), BLOCK)), "classes")
+    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), verified(edits, min_words), BLOCK, TOGETHER)), "classes")
 
     classed = lines.join(alike.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
     firsts = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "line")).alias("first")).where("n > 1")
