@@ -29,10 +29,11 @@ from cartpulse.llm.stored import stored
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 WORDS_AT_ONCE = 100_000
 TOGETHER = 64  # words merged in one call
 BETWEEN = "<|startoftext|>"
+CLOSING_SIGNS = ".,;:!?"
 WORD = regex.compile(r"\S+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -71,15 +72,25 @@ class Encoder(dict):
                 yield word, tuple(self.library.encode(word, add_special_tokens=False).ids)
 
     def learn(self, found: set[str]) -> None:
-        """Look up or merge the words that aren't known yet."""
+        """Look up or merge the words that aren't known yet.
+
+        Signs after a letter or digit are tokens of their own and case doesn't count, so words that differ in these alone are merged once.
+        """
         if len(self) > KNOWN_WORDS:
             self.clear()
-        unknown = [word for word in found if word not in self]
+        parts = {}
+        for word in found:
+            if word not in self:
+                stem = word.rstrip(CLOSING_SIGNS)
+                split = stem and stem[-1].isalnum()
+                parts[word] = (stem.lower() if stem.isascii() and stem.isalnum() else stem, word[len(stem) :]) if split else (word, "")
+        unknown = {part for both in parts.values() for part in both if part and part not in self}
         if self.lexicon:
-            looked_up = [(word, self.lexicon.find(word)) for word in unknown]
-            self.update((word, ids) for word, ids in looked_up if ids is not None)
-            unknown = [word for word, ids in looked_up if ids is None]
-        self.update(self.merged(unknown))
+            looked_up = [(part, self.lexicon.find(part)) for part in unknown]
+            self.update((part, ids) for part, ids in looked_up if ids is not None)
+            unknown = [part for part, ids in looked_up if ids is None]
+        self.update(self.merged(list(unknown)))
+        self.update((word, self[stem] + self[signs] if signs else self[stem]) for word, (stem, signs) in parts.items())
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of whole texts, a few texts at a time so that their words fit in little memory."""

@@ -20,7 +20,7 @@ def reference():
 
 def odd_texts(seed: int, n: int) -> list[str]:
     rng = random.Random(seed)
-    words = ["The", "don't", "I'LL", "<|endoftext|>", "x<|startoftext|>y", "<|ENDOFTEXT|>", "ΟΔΟΣ", "İstanbul", "été", "42nd", "\x1c", "\x85", "\xa0", "​", "aaaaaaaaaaa", "</w>"]
+    words = ["The", "don't", "I'LL", "<|endoftext|>", "x<|startoftext|>y", "<|ENDOFTEXT|>", "ΟΔΟΣ", "İstanbul", "été", "42nd", "\x1c", "\x85", "\xa0", "​", "aaaaaaaaaaa", "</w>", "Word,", "word...", "it's.", "4.2;", "x).", "É!?", "<|endoftext|>."]
     out = []
     for _ in range(n):
         low, high = rng.choice(RANGES)
