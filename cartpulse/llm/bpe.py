@@ -29,7 +29,8 @@ from cartpulse.llm.stored import stored
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
+DOCUMENTS_AT_ONCE = 1000
 WORDS_AT_ONCE = 100_000
 TOGETHER = 64  # words merged in one call
 BETWEEN = "<|startoftext|>"
@@ -153,9 +154,10 @@ def encode(docs: DataFrame, definition: str, lexicon_words: int = LEXICON_WORDS)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(shared.value, SparkFiles.get(lexicon))
         for batch in batches:
-            ids = list(encoder.encode(batch.column(1)))
-            starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))], ["doc_id", "ids"])
+            for part in (batch.slice(i, DOCUMENTS_AT_ONCE) for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE)):
+                ids = list(encoder.encode(part.column(1)))
+                starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, ids array<int>")
 
