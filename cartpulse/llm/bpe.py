@@ -29,7 +29,7 @@ from cartpulse.llm.stored import stored
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 DOCUMENTS_AT_ONCE = 1000
 WORDS_AT_ONCE = 100_000
 TOGETHER = 64  # words merged in one call
@@ -77,8 +77,9 @@ class Encoder(dict):
 
         Signs after a letter or digit are tokens of their own and case doesn't count, so words that differ in these alone are merged once.
         """
-        if len(self) > KNOWN_WORDS:
-            self.clear()
+        if len(self) > KNOWN_WORDS:  # the words met first are mostly the frequent ones, and stay
+            for word in list(self)[KNOWN_WORDS // 2 :]:
+                del self[word]
         parts = {}
         for word in found:
             if word not in self:
