@@ -29,7 +29,7 @@ from cartpulse.llm.stored import stored
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 300_000
 DOCUMENTS_AT_ONCE = 1000
 WORDS_AT_ONCE = 100_000
 TOGETHER = 64  # words merged in one call
@@ -47,7 +47,7 @@ def words(text: str | None) -> list[str]:
 
 
 class Encoder(dict):
-    """Words and their ids, filled on demand from the lexicon or by merging."""
+    """Words and their ids, as the bytes of 32-bit integers, filled on demand from the lexicon or by merging."""
 
     def __init__(self, definition: str, lexicon: str | None = None):
         super().__init__()
@@ -57,29 +57,29 @@ class Encoder(dict):
         self.between = self.library.token_to_id(BETWEEN)
         self.lexicon = Lexicon(lexicon) if lexicon else None
 
-    def merged(self, found: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+    def merged(self, found: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with the ids that merging its bytes gives; many words share a call, kept apart by a special token."""
         plain = [word for word in found if BETWEEN not in word]
         runs = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
         for run, encoded in zip(runs, self.library.encode_batch_fast([f" {BETWEEN} ".join(run) for run in runs], add_special_tokens=False), strict=True):
             ids, start = encoded.ids, 0
+            data = np.array(ids, np.int32).tobytes()
             for word in run[:-1]:
                 end = ids.index(self.between, start)
-                yield word, tuple(ids[start:end])
+                yield word, data[4 * start : 4 * end]
                 start = end + 1
-            yield run[-1], tuple(ids[start:])
+            yield run[-1], data[4 * start :]
         for word in found:
             if BETWEEN in word:
-                yield word, tuple(self.library.encode(word, add_special_tokens=False).ids)
+                yield word, np.array(self.library.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
 
     def learn(self, found: set[str]) -> None:
         """Look up or merge the words that aren't known yet.
 
         Signs after a letter or digit are tokens of their own and case doesn't count, so words that differ in these alone are merged once.
         """
-        if len(self) > KNOWN_WORDS:  # the words met first are mostly the frequent ones, and stay
-            for word in list(self)[KNOWN_WORDS // 2 :]:
-                del self[word]
+        if len(self) > KNOWN_WORDS:
+            self.clear()
         parts = {}
         for word in found:
             if word not in self:
@@ -89,7 +89,7 @@ class Encoder(dict):
         unknown = {part for both in parts.values() for part in both if part and part not in self}
         if self.lexicon:
             looked_up = [(part, self.lexicon.find(part)) for part in unknown]
-            self.update((part, ids) for part, ids in looked_up if ids is not None)
+            self.update((part, np.array(ids, np.int32).tobytes()) for part, ids in looked_up if ids is not None)
             unknown = [part for part, ids in looked_up if ids is None]
         self.update(self.merged(list(unknown)))
         self.update((word, self[stem] + self[signs] if signs else self[stem]) for word, (stem, signs) in parts.items())
@@ -103,7 +103,7 @@ class Encoder(dict):
             if size >= WORDS_AT_ONCE or n == len(texts):
                 self.learn(set(chain.from_iterable(waiting)))
                 for own in waiting:
-                    yield np.fromiter(chain.from_iterable(map(self.__getitem__, own)), np.int32)
+                    yield np.frombuffer(b"".join(map(self.__getitem__, own)), np.int32)
                 waiting, size = [], 0
 
 
@@ -138,7 +138,7 @@ def publish_lexicon(docs: DataFrame, definition: str, n: int = LEXICON_WORDS) ->
     """Compile the most frequent words, hand the file to all executors and return its name there."""
     name = f"lexicon-{uuid4().hex}"
     path = Path(tempfile.mkdtemp(), name)
-    write_lexicon(dict(Encoder(definition).merged(frequent_words(docs, n))), path)
+    write_lexicon({word: np.frombuffer(ids, np.int32).tolist() for word, ids in Encoder(definition).merged(frequent_words(docs, n))}, path)
     docs.sparkSession.sparkContext.addFile(str(path))
     return name
 
