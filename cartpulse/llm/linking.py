@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, functions as F
 from cartpulse.llm.stored import stored
 
 LINKS = "a bigint, b bigint"
+# Pairs of rows that are looked at together.
+PAIRS = 1 << 18
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -98,31 +100,20 @@ class Forest:
         self.parent[max(i, j)] = min(i, j)
 
 
-def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]], block: int, together: int | None = None) -> DataFrame:
-    """Links that connect the alike members of each group, comparing them in blocks.
+def sorted_rows(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A task's rows by cell, and which of them aren't repeats of the row before."""
+    table = table.sort_by([("cell", "ascending"), ("node", "ascending"), ("asks", "ascending")])
+    cells, nodes, asks = (table[c].to_numpy() for c in ("cell", "node", "asks"))
+    return table, np.append(True, (np.diff(cells) != 0) | (np.diff(nodes) != 0) | (asks[1:] != asks[:-1]))[: len(nodes)]
 
-    ``groups`` has rows (group, node), a node in any number of groups, and ``payload`` what is compared, by ``node``. ``alike(table)``
-    prepares the rows of a task and returns a test: given one row and candidate rows, the
-    candidates that are alike to it. Pairs that are already connected are skipped, so a task
-    of n rows gives fewer than n links and never a list of pairs.
 
-    Small groups share tasks, so that one compares about ``together`` rows (``block`` if not given). A group beyond ``block`` members is dealt over several: first each
-    block by itself; then what is not yet in the group's largest component meets every block.
-    No pair of nodes that could still connect two components is left out, and no task holds a
-    whole large group.
-    """
-    columns = [c for c in payload.columns if c != "node"]
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    large = stored(sizes.where("blocks > 1"), "large-groups")
-    tasks = F.lit(groups.count() // (together or block) + 1)
-    dealt = groups.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+def one_by_one(alike: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]) -> Callable[[pa.Table], pa.Table]:
+    """Compares a task's rows in turn. ``alike(table)`` prepares them and returns a test: given one row
+    and candidate rows, the candidates that are alike to it."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("cell", "ascending"), ("node", "ascending"), ("asks", "ascending")])
-        cells, nodes, asks = (table[c].to_numpy() for c in ("cell", "node", "asks"))
-        told = table["told"].to_numpy()
-        once = np.append(True, (np.diff(cells) != 0) | (np.diff(nodes) != 0) | (asks[1:] != asks[:-1]))[: len(nodes)]
+        table, once = sorted_rows(table)
+        cells, nodes, asks, told = (table[c].to_numpy() for c in ("cell", "node", "asks", "told"))
         forest, test, found = Forest(table["label"].to_numpy()), alike(table), []
         for rows in np.split(np.arange(len(cells)), np.flatnonzero(np.diff(cells)) + 1):
             rows = rows[once[rows]]
@@ -138,6 +129,64 @@ def links_in_groups(groups: DataFrame, payload: DataFrame, alike: Callable[[pa.T
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
+    return compare
+
+
+def many_at_once(alike: Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> Callable[[pa.Table], pa.Table]:
+    """Compares rows of all of a task's cells together. ``alike(table)`` returns a test of pairs: two arrays of rows to booleans.
+
+    The first row of every cell is compared with the others, then the next two, the next four and so on, so
+    pairs that earlier rows connected are left out, and there are few passes even over many small cells.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table, once = sorted_rows(table)
+        table = table.filter(pa.array(once))
+        cells, nodes, asks, told = (table[c].to_numpy() for c in ("cell", "node", "asks", "told"))
+        forest, test, found = Forest(table["label"].to_numpy()), alike(table), []
+        targets, asking = np.flatnonzero(told), np.flatnonzero(asks)
+        rank = np.arange(len(asking)) - np.searchsorted(cells[asking], cells[asking])
+        first = np.searchsorted(targets, np.where(told[asking], asking + 1, np.searchsorted(cells, cells[asking])))
+        n = np.searchsorted(cells[targets], cells[asking], "right") - first
+        turn = np.frexp(rank + 1)[1]
+        for t in np.unique(turn):
+            now = np.flatnonzero((turn == t) & (n > 0))
+            for part in np.split(now, np.flatnonzero(np.diff(np.cumsum(n[now]) // PAIRS)) + 1):
+                many = n[part]
+                a = np.repeat(asking[part], many)
+                b = targets[np.repeat(first[part] - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                apart = forest.roots(a) != forest.roots(b)
+                a, b = a[apart], b[apart]
+                met = test(a, b)
+                for i, j in zip(a[met].tolist(), b[met].tolist(), strict=True):
+                    if forest.root(i) != forest.root(j):
+                        forest.join(i, j)
+                        found.append((nodes[i], nodes[j]))
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
+def links_in_groups(groups: DataFrame, payload: DataFrame, compare: Callable[[pa.Table], pa.Table], block: int, together: int | None = None) -> DataFrame:
+    """Links that connect the alike members of each group, comparing them in blocks.
+
+    ``groups`` has rows (group, node), a node in any number of groups, and ``payload`` what is compared, by ``node``. ``compare``
+    (``one_by_one`` or ``many_at_once``) finds the links of a task's rows. It skips pairs that are already
+    connected, so a task of n rows gives fewer than n links and never a list of pairs.
+
+    Small groups share tasks, so that one compares about ``together`` rows (``block`` if not given). A group beyond ``block`` members is dealt over several: first each
+    block by itself; then what is not yet in the group's largest component meets every block.
+    No pair of nodes that could still connect two components is left out, and no task holds a
+    whole large group.
+    """
+    columns = [c for c in payload.columns if c != "node"]
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    large = stored(sizes.where("blocks > 1"), "large-groups")
+    tasks = F.lit(groups.count() // (together or block) + 1)
+    dealt = groups.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
     def links(rows: DataFrame, *cell: str) -> DataFrame:
         placed = rows.withColumn("cell", F.xxhash64(*cell)).withColumn("task", F.pmod("cell", tasks))
         joined = placed.select("task", "cell", "node", "label", "asks", "told").join(payload, "node").select("task", "cell", "node", "label", "asks", "told", *columns)

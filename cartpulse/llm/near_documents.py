@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartpulse.llm.linking import components, links_in_groups, shared_buckets
+from cartpulse.llm.linking import components, links_in_groups, one_by_one, shared_buckets
 from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import chunks, mix, words_of
 
@@ -154,10 +154,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Documents with the same set are one node, named by the smallest id.
     nodes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "nodes")
     buckets = stored(shared_buckets(band_keys(nodes)), "buckets")
-    likely = components(links_in_groups(buckets, nodes.select("node", "n_shingles", "registers"), estimated(percent), 4 * BLOCK))
+    likely = components(links_in_groups(buckets, nodes.select("node", "n_shingles", "registers"), one_by_one(estimated(percent)), 4 * BLOCK))
     likely = stored(likely.withColumnRenamed("component", "group"), "groups")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    links = links_in_groups(likely, texts, confirmed(words, percent), BLOCK)
+    links = links_in_groups(likely, texts, one_by_one(confirmed(words, percent)), BLOCK)
     merged = nodes.select("digest", "node").join(components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles", F.when(F.expr("doc_id IS NOT NULL AND n_shingles > 0"), F.col("digest")).alias("digest"))
     rows = rows.join(merged, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

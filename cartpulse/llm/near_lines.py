@@ -22,13 +22,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartpulse.llm.linking import components, links_in_groups, meeting, shared_buckets
+from cartpulse.llm.linking import components, links_in_groups, many_at_once, meeting, shared_buckets
 from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, words_of
 
-BLOCK = 8192
-# Lines of small groups compared at once. A long line is in many groups, with its text and all its keys in each.
-TOGETHER = 1024
+# Lines compared in one task.
+BLOCK = 4096
+# Allowed edits up to which pairs share a width of the edit table, and words of such pairs held at once.
+BANDS = (2, 4, 8, 16, 31)
+CELLS = 1 << 19
 # One word in so many may differ where that is more than the fixed number of edits.
 WORDS_PER_EDIT = 10
 WINDOW = 5
@@ -62,8 +64,8 @@ def segment_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(own, axis=1), np.stack(probes or own, axis=1)
 
 
-def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys shared by lines that may differ in a tenth of their words: line, key, and place in the line.
+def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys shared by lines that may differ in a tenth of their words: line and key.
 
     With t edits in 10 t words or more, one of the t + 1 runs between them has at least 9 t / (t + 1)
     words. A window that is smallest among the many windows of a longer run is also smallest among fewer
@@ -75,7 +77,7 @@ def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray, np.nd
     line = np.flatnonzero(length >= (WORDS_PER_EDIT - 1) * (edits + 1))
     line = np.repeat(line, length[line])
     if not len(line):
-        return line, np.zeros(0, np.uint64), line
+        return line, np.zeros(0, np.uint64)
     at = np.arange(len(line)) - np.searchsorted(line, line) + lines.first[line]
     start = at[at + WINDOW <= lines.first[line + 1]]
     hashes = np.full(len(lines.codes) + WORDS_PER_EDIT, np.iinfo(np.uint64).max)
@@ -86,19 +88,16 @@ def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray, np.nd
     for step in range(1, WORDS_PER_EDIT - WINDOW):
         smallest = np.where((step < windows) & (hashes[at + step] < hashes[smallest]), at + step, smallest)
     chosen = np.unique(smallest)
-    line = np.searchsorted(lines.first, chosen, "right") - 1
-    return line, hashes[chosen], chosen - lines.first[line]
+    return np.searchsorted(lines.first, chosen, "right") - 1, hashes[chosen]
 
 
-def line_keys(lines: Words, edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys of the lines of ``min_words`` words or more, in the order of lines: line, key, and place (0 for segments)."""
+def line_keys(lines: Words, edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the lines of ``min_words`` words or more: line and key."""
     short = np.flatnonzero((lines.counts >= min_words) & (lines.counts < WORDS_PER_EDIT * (edits + 1)))
     segments = np.concatenate(segment_keys(lines, edits), axis=1)[short]
-    line, key, place = window_keys(lines, edits)
+    line, key = window_keys(lines, edits)
     long = lines.counts[line] >= min_words
-    line = np.concatenate([np.repeat(short, segments.shape[1]), line[long]])
-    order = np.argsort(line, kind="stable")
-    return line[order], np.concatenate([segments.ravel(), key[long]])[order], np.concatenate([np.zeros(segments.size, np.int64), place[long]])[order]
+    return np.concatenate([np.repeat(short, segments.shape[1]), line[long]]), np.concatenate([segments.ravel(), key[long]])
 
 
 def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
@@ -140,40 +139,70 @@ def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     return apart <= edits
 
 
-def verified(edits: int, min_words: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
-    """Test of a block's lines: a shared key at a place that few edits can explain, then the edit distance."""
-
-    def alike(table: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
-        codes, counts, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-        for row, _, data, starts in chunks(table["line"].combine_chunks()):
-            part = words_of(data, starts)
-            line, key, place = line_keys(part, edits, min_words)
-            codes.append(part.codes)
-            counts.append(part.counts)
-            keys.append((line + row, key, place))
-        length = np.concatenate(counts)
-        lines = Words(np.concatenate(codes), np.append(0, np.cumsum(length)))
-        allowed = np.maximum(length // WORDS_PER_EDIT, edits)
-        line, key, place = (np.concatenate(x) for x in zip(*keys, strict=True))
-        key = mix(key + mix(table["cell"].to_numpy().view(np.uint64))[line])  # a line is there once for each group it is in
-        order = np.argsort(key, kind="stable")
-        held, line_of, place_of = key[order], line[order], place[order]
-        low, high = np.searchsorted(held, key), np.searchsorted(held, key, "right")
-        shared = high - low > 1
-        line, place, low, n = line[shared], place[shared], low[shared], (high - low)[shared]
-        first = np.searchsorted(line, np.arange(len(length) + 1))
-        asked = np.zeros(len(length), bool)
-
-        def test(i: int, rest: np.ndarray) -> np.ndarray:
-            mine = slice(first[i], first[i + 1])
-            many = n[mine]
-            met = np.repeat(low[mine] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            other, moved = line_of[met], place_of[met] - np.repeat(place[mine], many)
-            asked[rest] = True
-            near = asked[other] & (np.abs(moved) + np.abs(length[other] - length[i] - moved) <= np.maximum(allowed[other], allowed[i]))
-            asked[rest] = False
-            words = lines.codes[lines.first[i] : lines.first[i + 1]]
-            return np.array([j for j in np.unique(other[near]) if within(words, lines.codes[lines.first[j] : lines.first[j + 1]], max(allowed[i], allowed[j]))], np.int64)
+def banded(lines: Words, a: np.ndarray, b: np.ndarray, edits: np.ndarray, band: int) -> np.ndarray:
+    """Which pairs of lines a[i], b[i] are at most edits[i] apart; ``band`` is 31 or less, and no edits[i] is above it.
+
+    Only cells of the edit table within ``band`` of the diagonal count. One column of that band, as
+    differences between neighbouring rows, is the bits of two 64-bit words (Hyyrö 2003), and
+    numpy moves all pairs on by a column at once. The highest bit is the row ``band`` below the
+    diagonal, whose distance ``low`` never falls, so pairs far apart leave after a few columns.
+    """
+    one, top, near = np.uint64(1), np.uint64(63), np.zeros(len(a), bool)
+    order = np.argsort(lines.counts[b], kind="stable")
+    size = np.cumsum(lines.counts[b][order] + 2 * band)
+    for pairs in np.split(order, np.flatnonzero(np.diff(size // CELLS)) + 1):
+        a_length, length = lines.counts[a[pairs]], lines.counts[b[pairs]]
+        columns = int(length.max(initial=0))
+        place = np.arange(columns + 2 * band) - band
+        rows = lines.codes.take(lines.first[a[pairs]][:, None] + place, mode="clip")
+        rows[(place < 0) | (place >= a_length[:, None])] = 0
+        words = lines.codes.take(lines.first[b[pairs]][:, None] + np.arange(columns), mode="clip")
+        same = np.zeros((len(pairs), 64), bool)
+        up = np.full(len(pairs), np.uint64(2**64 - 2 ** (63 - band)))
+        down, low, most = np.zeros(len(pairs), np.uint64), np.full(len(pairs), band), edits[pairs] + band + length - a_length
+        for column in range(columns + 1):
+            ended = int(np.searchsorted(length, column, "right"))
+            if ended:  # from the lowest row of the band up to the line's last one
+                below = ~np.uint64(0) << (63 - (column + band - a_length[:ended])).astype(np.uint64) & np.uint64(2**63 - 1)
+                distance = low[:ended] - np.bitwise_count(up[:ended] & below).astype(np.int64) + np.bitwise_count(down[:ended] & below)
+                near[pairs[:ended]] = distance <= edits[pairs[:ended]]
+            going = np.arange(len(pairs)) >= ended
+            if column % 4 == 0:
+                going &= low <= most
+            if not going.all():
+                pairs, length, a_length, up, down, low, most = (x[going] for x in (pairs, length, a_length, up, down, low, most))
+                rows, words, same = rows[going], words[going], same[: len(pairs)]
+            if not len(pairs):
+                break
+            np.equal(rows[:, column : column + 2 * band + 1], words[:, column : column + 1], out=same[:, 63 - 2 * band :])
+            equal = np.packbits(same, axis=1, bitorder="little").view("<u8")[:, 0]
+            level = (((equal & up) + up) ^ up) | equal | down
+            more, less = down | ~(level | up), level & up
+            low = low + (level >> top == 0)
+            up, down = less | ~(level >> one | more), level >> one & more
+    return near
+
+
+def verified(edits: int) -> Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Test of pairs of a block's lines by their edit distance."""
+
+    def alike(table: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        parts = [words_of(data, starts) for _, _, data, starts in chunks(table["line"].combine_chunks())]
+        length = np.concatenate([np.zeros(0, np.int64), *(part.counts for part in parts)])
+        lines = Words(np.concatenate([np.zeros(0, np.uint64), *(part.codes for part in parts)]), np.append(0, np.cumsum(length)))
+
+        def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            allowed, near = np.maximum(edits, np.maximum(length[a], length[b]) // WORDS_PER_EDIT), np.zeros(len(a), bool)
+            possible = np.abs(length[a] - length[b]) <= allowed
+            least = 0
+            for band in BANDS:
+                at = np.flatnonzero(possible & (allowed >= least) & (allowed <= band))
+                near[at] = banded(lines, a[at], b[at], allowed[at], band)
+                least = band + 1
+            for i in np.flatnonzero(possible & (allowed >= least)):
+                x, y = (lines.codes[lines.first[row] : lines.first[row + 1]] for row in (a[i], b[i]))
+                near[i] = within(x, y, int(allowed[i]))
+            return near
 
         return test
 
@@ -215,7 +244,7 @@ def long_lines(docs: DataFrame, min_words: int, edits: int | None = None) -> Dat
                 else:
                     node, first = np.zeros(len(lines.counts), np.int64), np.zeros(len(lines.counts), bool)
                     node[at], first[at] = nodes, True
-                    line, key, _ = line_keys(lines, edits, min_words)
+                    line, key = line_keys(lines, edits, min_words)
                     line, key = line[first[line]], key[first[line]]
                     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node[line])], ["key", "node"])
 
@@ -235,7 +264,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(scan_lines(texts), "lines")
     groups = stored(shared_buckets(stored(meeting(long_lines(texts, min_words, edits)), "keys")), "groups")
-    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), verified(edits, min_words), BLOCK, TOGETHER)), "classes")
+    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), many_at_once(verified(edits)), BLOCK)), "classes")
 
     classed = lines.join(alike.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
     firsts = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "line")).alias("first")).where("n > 1")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cartpulse.llm import near_lines
+from cartpulse.llm.wordhash import Words
 
 SCHEMA = "doc_id bigint, text string, repeated string"
 
@@ -85,7 +86,7 @@ def test_long_lines_with_a_tenth_changed_share_a_key():
         apart = distance(a, b)
         assert near_lines.within(lines.codes[: len(a)], lines.codes[len(a) :], limit(a, b)) == (apart <= limit(a, b))
         if apart <= limit(a, b):
-            line, key, _ = near_lines.line_keys(lines, 2, 10)
+            line, key = near_lines.line_keys(lines, 2, 10)
             assert set(key[line == 0]) & set(key[line == 1])
 
 
@@ -113,3 +114,25 @@ def test_odd_rows(spark):
     kept = near_lines.without_repeated_lines(docs).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "same words here"), (0, "same words here"), (1, ""), (2, ""), (3, "same  words\there\n\n")]
     assert near_lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("band", near_lines.BANDS)
+def test_banded_distance_equals_the_distance_of_single_pairs(band):
+    chance, sequences = random.Random(band), []
+    for _ in range(400):
+        words = chance.choice([2, 5, 50])
+        a = [chance.randint(1, words) for _ in range(chance.randint(0, 90))]
+        b = a[:]
+        for _ in range(chance.randint(0, band + 4)):
+            at = chance.randint(0, len(b))
+            b[at : at + chance.randint(0, 1)] = [chance.randint(1, words)] * chance.randint(0, 1)
+        sequences += [a, b]
+    lines = Words(np.array([word for s in sequences for word in s], np.uint64), np.append(0, np.cumsum([len(s) for s in sequences])))
+    a = np.arange(0, len(sequences), 2)
+    edits = np.array([chance.randint(0, band) for _ in a])
+    usable = np.abs(lines.counts[a] - lines.counts[a + 1]) <= edits
+    a, edits = a[usable], edits[usable]
+    codes = [lines.codes[lines.first[i] : lines.first[i + 1]] for i in range(len(sequences))]
+    expected = [near_lines.within(codes[i], codes[i + 1], int(n)) for i, n in zip(a, edits, strict=True)]
+    assert 0 < sum(expected) < len(expected)
+    assert near_lines.banded(lines, a, a + 1, edits, band).tolist() == expected
