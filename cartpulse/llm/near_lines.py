@@ -26,8 +26,9 @@ from cartpulse.llm.linking import components, links_in_groups, many_at_once, mee
 from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, words_of
 
-# Lines compared in one task.
+# Lines of one group compared in a task, and of many small groups together.
 BLOCK = 4096
+TOGETHER = 16384
 # Allowed edits up to which pairs share a width of the edit table, and words of such pairs held at once.
 BANDS = (2, 4, 8, 16, 31)
 CELLS = 1 << 19
@@ -145,7 +146,8 @@ def banded(lines: Words, a: np.ndarray, b: np.ndarray, edits: np.ndarray, band:
     Only cells of the edit table within ``band`` of the diagonal count. One column of that band, as
     differences between neighbouring rows, is the bits of two 64-bit words (Hyyrö 2003), and
     numpy moves all pairs on by a column at once. The highest bit is the row ``band`` below the
-    diagonal, whose distance ``low`` never falls, so pairs far apart leave after a few columns.
+    diagonal, at distance ``low``. Distances never fall along a diagonal, so a pair leaves once the
+    diagonal that ends in the table's last cell is beyond its edits.
     """
     one, top, near = np.uint64(1), np.uint64(63), np.zeros(len(a), bool)
     order = np.argsort(lines.counts[b], kind="stable")
@@ -159,19 +161,18 @@ def banded(lines: Words, a: np.ndarray, b: np.ndarray, edits: np.ndarray, band:
         words = lines.codes.take(lines.first[b[pairs]][:, None] + np.arange(columns), mode="clip")
         same = np.zeros((len(pairs), 64), bool)
         up = np.full(len(pairs), np.uint64(2**64 - 2 ** (63 - band)))
-        down, low, most = np.zeros(len(pairs), np.uint64), np.full(len(pairs), band), edits[pairs] + band + length - a_length
+        down, low, most = np.zeros(len(pairs), np.uint64), np.full(len(pairs), band), edits[pairs]
+        # The rows from the lowest one of the band up to that diagonal.
+        below = ~np.uint64(0) << (63 - (band + length - a_length)).astype(np.uint64) & np.uint64(2**63 - 1)
         for column in range(columns + 1):
             ended = int(np.searchsorted(length, column, "right"))
-            if ended:  # from the lowest row of the band up to the line's last one
-                below = ~np.uint64(0) << (63 - (column + band - a_length[:ended])).astype(np.uint64) & np.uint64(2**63 - 1)
-                distance = low[:ended] - np.bitwise_count(up[:ended] & below).astype(np.int64) + np.bitwise_count(down[:ended] & below)
-                near[pairs[:ended]] = distance <= edits[pairs[:ended]]
-            going = np.arange(len(pairs)) >= ended
-            if column % 4 == 0:
-                going &= low <= most
-            if not going.all():
-                pairs, length, a_length, up, down, low, most = (x[going] for x in (pairs, length, a_length, up, down, low, most))
-                rows, words, same = rows[going], words[going], same[: len(pairs)]
+            if ended or column % 4 == 0:
+                going = low - np.bitwise_count(up & below).astype(np.int64) + np.bitwise_count(down & below) <= most
+                near[pairs[:ended]] = going[:ended]
+                going[:ended] = False
+                if not going.all():
+                    pairs, length, below, up, down, low, most = (x[going] for x in (pairs, length, below, up, down, low, most))
+                    rows, words, same = rows[going], words[going], same[: len(pairs)]
             if not len(pairs):
                 break
             np.equal(rows[:, column : column + 2 * band + 1], words[:, column : column + 1], out=same[:, 63 - 2 * band :])
@@ -264,7 +265,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(scan_lines(texts), "lines")
     groups = stored(shared_buckets(stored(meeting(long_lines(texts, min_words, edits)), "keys")), "groups")
-    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), many_at_once(verified(edits)), BLOCK)), "classes")
+    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), many_at_once(verified(edits)), BLOCK, TOGETHER)), "classes")
 
     classed = lines.join(alike.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
     firsts = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "line")).alias("first")).where("n > 1")
