@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from cartpulse.llm.stored import stored
 
 LINKS = "a bigint, b bigint"
+PACKED = "part bigint, keys binary, nodes binary"
 # Pairs of rows that are looked at together.
 PAIRS = 1 << 18
 
@@ -26,28 +27,45 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return keys.join(once.select("key"), "key").select(F.col("key").alias("group"), "node")
 
 
-def meeting(keys: DataFrame) -> DataFrame:
-    """The rows (key, node) whose key another node has too, each once.
+def packed(rows: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """Rows (key, node), both unsigned and keys evenly spread, as one row per part of the keys' range: its keys and nodes as bytes.
 
-    Keys are shuffled once and read in order, so keys that only one node has, usually nearly all, are never written.
+    There are many keys per record, so Spark shuffles packs instead of single keys.
+    """
+    key, node = (np.concatenate(column) for column in zip(*rows, strict=True))
+    order = np.argsort(key)
+    key, node = key[order], node[order]
+    once = np.append(True, (np.diff(key) != 0) | (np.diff(node) != 0))[: len(key)]
+    key, node = key[once], node[once]
+    part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, np.diff(part) != 0)[: len(part)])
+    bounds = pa.py_buffer((8 * np.append(first, len(part))).astype(np.int32))
+    columns = [pa.Array.from_buffers(pa.binary(), len(first), [None, bounds, pa.py_buffer(x)]) for x in (key, node)]
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), *columns], ["part", "keys", "nodes"])
+
+
+def meeting(packs: DataFrame) -> DataFrame:
+    """The rows (key, node) whose key another node has too, each once, from packed ones.
+
+    Keys that only one node has, usually nearly all, are never written.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, node, met = np.zeros(0, np.int64), np.zeros(0, np.int64), False  # the last row waits for the next batch
-        for batch in batches:
-            key, node = np.append(key, batch.column(0).to_numpy()), np.append(node, batch.column(1).to_numpy())
-            if not len(key):
-                continue
-            once = np.append(True, (np.diff(key) != 0) | (np.diff(node) != 0))
-            key, node = key[once], node[once]
-            same = np.concatenate([[met], np.diff(key) == 0])
-            out = np.flatnonzero(same[:-1] | same[1:])
-            yield pa.RecordBatch.from_arrays([pa.array(key[out]), pa.array(node[out])], ["key", "node"])
-            key, node, met = key[-1:], node[-1:], bool(same[-1])
-        if met:
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["key", "node"])
-
-    return keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(scan, "key bigint, node bigint")
+    def several(key: np.ndarray) -> np.ndarray:
+        same = np.concatenate([[False], np.diff(key) == 0, [False]])
+        return np.flatnonzero(same[:-1] | same[1:])
+
+    def scan(table: pa.Table) -> pa.Table:
+        key, node = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table[c]]) for c in ("keys", "nodes"))
+        order = np.argsort(key)
+        order = order[several(key[order])]
+        order = order[np.lexsort((node[order], key[order]))]
+        key, node = key[order], node[order]
+        once = np.append(True, (np.diff(key) != 0) | (np.diff(node) != 0))[: len(key)]
+        key, node = key[once], node[once]
+        out = several(key) if len(key) else once
+        return pa.table({"key": key[out], "node": node[out]})
+
+    return packs.groupBy("part").applyInArrow(scan, "key bigint, node bigint")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartpulse.llm.linking import components, links_in_groups, many_at_once, meeting, shared_buckets
+from cartpulse.llm.linking import PACKED, components, links_in_groups, many_at_once, meeting, packed, shared_buckets
 from cartpulse.llm.stored import stored
 from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, words_of
 
@@ -32,6 +32,9 @@ TOGETHER = 16384
 # Allowed edits up to which pairs share a width of the edit table, and words of such pairs held at once.
 BANDS = (2, 4, 8, 16, 31)
 CELLS = 1 << 19
+# Keys that a task packs together, and words whose keys meet in one group.
+KEYS_AT_ONCE = 1 << 21
+WORDS_PER_PART = 1 << 20
 # One word in so many may differ where that is more than the fixed number of edits.
 WORDS_PER_EDIT = 10
 WINDOW = 5
@@ -89,7 +92,7 @@ def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, WORDS_PER_EDIT - WINDOW):
         smallest = np.where((step < windows) & (hashes[at + step] < hashes[smallest]), at + step, smallest)
     chosen = np.unique(smallest)
-    return np.searchsorted(lines.first, chosen, "right") - 1, hashes[chosen]
+    return np.searchsorted(lines.first, chosen, "right") - 1, mix(hashes[chosen])
 
 
 def line_keys(lines: Words, edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +214,7 @@ def verified(edits: int) -> Callable[[pa.Table], Callable[[np.ndarray, np.ndarra
 
 
 def scan_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) for every line that has a word; ``line`` hashes its words."""
+    """(doc_id, line_no, line, n_words) for every line that has a word; ``line`` hashes its words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,34 +225,54 @@ def scan_lines(docs: DataFrame) -> DataFrame:
                 doc = np.repeat(np.arange(end - row), np.diff(first_line))
                 at = np.flatnonzero(lines.counts)
                 codes = RangeHash(lines.codes).of(lines.first[at], lines.first[at + 1])
-                columns = [ids[row + doc[at]], (at - first_line[doc[at]]).astype(np.int32), codes.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "line_no", "line"])
+                columns = [ids[row + doc[at]], (at - first_line[doc[at]]).astype(np.int32), codes.view(np.int64), lines.counts[at].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "line_no", "line", "n_words"])
 
-    return docs.mapInArrow(scan, "doc_id bigint, line_no int, line bigint")
+    return docs.mapInArrow(scan, "doc_id bigint, line_no int, line bigint, n_words int")
 
 
-def long_lines(docs: DataFrame, min_words: int, edits: int | None = None) -> DataFrame:
-    """Lines of ``min_words`` words or more, once per batch: (node, line text), or (key, node) when ``edits`` is given."""
+def long_lines(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, Words, np.ndarray, np.ndarray]]:
+    """The lines of ``min_words`` words or more, each once per run of texts: bytes, line starts, words, and which lines with their hashes."""
+    for _, _, data, starts in chunks(texts):
+        cuts, _ = line_starts(data, starts)
+        lines = words_of(data, cuts)
+        at = np.flatnonzero(lines.counts >= min_words)
+        codes, once = np.unique(RangeHash(lines.codes).of(lines.first[at], lines.first[at + 1]), return_index=True)
+        yield data, cuts, lines, at[once], codes
+
+
+def line_texts(docs: DataFrame, min_words: int) -> DataFrame:
+    """(node, line): hash and text of lines of ``min_words`` words or more."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, starts in chunks(batch.column(1)):
-                cuts, _ = line_starts(data, starts)
-                lines = words_of(data, cuts)
-                at = np.flatnonzero(lines.counts >= min_words)
-                codes, once = np.unique(RangeHash(lines.codes).of(lines.first[at], lines.first[at + 1]), return_index=True)
-                nodes, at = codes.view(np.int64), at[once]
-                if edits is None:
-                    texts = [data[a:b].tobytes() for a, b in zip(cuts[at], cuts[at + 1], strict=True)]
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(texts, pa.binary()).cast(pa.string())], ["node", "line"])
-                else:
-                    node, first = np.zeros(len(lines.counts), np.int64), np.zeros(len(lines.counts), bool)
-                    node[at], first[at] = nodes, True
-                    line, key = line_keys(lines, edits, min_words)
-                    line, key = line[first[line]], key[first[line]]
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node[line])], ["key", "node"])
-
-    return docs.mapInArrow(scan, "node bigint, line string" if edits is None else "key bigint, node bigint")
+            for data, cuts, _, at, codes in long_lines(batch.column(1), min_words):
+                texts = [data[a:b].tobytes() for a, b in zip(cuts[at], cuts[at + 1], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(texts, pa.binary()).cast(pa.string())], ["node", "line"])
+
+    return docs.mapInArrow(scan, "node bigint, line string")
+
+
+def packed_line_keys(docs: DataFrame, min_words: int, edits: int, parts: int) -> DataFrame:
+    """Keys of lines of ``min_words`` words or more, packed for ``meeting``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for _, _, lines, at, codes in long_lines(batch.column(1), min_words):
+                node, once = np.zeros(len(lines.counts), np.uint64), np.zeros(len(lines.counts), bool)
+                node[at], once[at] = codes, True
+                line, key = line_keys(lines, edits, min_words)
+                line, key = line[once[line]], key[once[line]]
+                waiting.append((key, node[line]))
+                size += len(key)
+                if size >= KEYS_AT_ONCE:
+                    yield packed(waiting, parts)
+                    waiting, size = [], 0
+        if size:
+            yield packed(waiting, parts)
+
+    return docs.mapInArrow(scan, PACKED)
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> DataFrame:
@@ -264,8 +287,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_words: int = 10) -> Data
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(scan_lines(texts), "lines")
-    groups = stored(shared_buckets(stored(meeting(long_lines(texts, min_words, edits)), "keys")), "groups")
-    alike = stored(components(links_in_groups(groups, long_lines(texts, min_words), many_at_once(verified(edits)), BLOCK, TOGETHER)), "classes")
+    parts = (lines.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_PART + 1
+    groups = stored(shared_buckets(stored(meeting(packed_line_keys(texts, min_words, edits, parts)), "keys")), "groups")
+    alike = stored(components(links_in_groups(groups, line_texts(texts, min_words), many_at_once(verified(edits)), BLOCK, TOGETHER)), "classes")
 
     classed = lines.join(alike.withColumnRenamed("node", "line"), "line", "left").withColumn("class", F.coalesce("component", "line"))
     firsts = classed.groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_no", "line")).alias("first")).where("n > 1")

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cartpulse.llm import near_lines
+from cartpulse.llm import linking, near_lines
 from cartpulse.llm.wordhash import Words
 
 SCHEMA = "doc_id bigint, text string, repeated string"
@@ -136,3 +137,16 @@ def test_banded_distance_equals_the_distance_of_single_pairs(band):
     expected = [near_lines.within(codes[i], codes[i + 1], int(n)) for i, n in zip(a, edits, strict=True)]
     assert 0 < sum(expected) < len(expected)
     assert near_lines.banded(lines, a, a + 1, edits, band).tolist() == expected
+
+
+def test_keys_are_shuffled_in_packs_and_meet_whole(spark):
+    chance = np.random.default_rng(5)
+    key, node = chance.integers(0, 2**64, 300, np.uint64).repeat(3), chance.integers(0, 4, 900).astype(np.uint64)
+    key[::7] = chance.integers(0, 2**64, len(key[::7]), np.uint64)
+    halves = [linking.packed([(key[i::2], node[i::2])], 4) for i in (0, 1)]
+    assert [half.num_rows for half in halves] == [4, 4]
+    met = linking.meeting(spark.createDataFrame(pa.Table.from_batches(halves))).collect()
+    nodes = {}
+    for k, n in zip(key.view(np.int64).tolist(), node.tolist(), strict=True):
+        nodes.setdefault(k, set()).add(n)
+    assert sorted(map(tuple, met)) == sorted((k, n) for k, found in nodes.items() if len(found) > 1 for n in found)
