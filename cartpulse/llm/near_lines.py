@@ -35,6 +35,8 @@ CELLS = 1 << 19
 # Keys that a task packs together, and words whose keys meet in one group.
 KEYS_AT_ONCE = 1 << 21
 WORDS_PER_PART = 1 << 20
+# Bits of a line's sketch, which tells most lines apart without their edit distance.
+SKETCH = 512
 # One word in so many may differ where that is more than the fixed number of edits.
 WORDS_PER_EDIT = 10
 WINDOW = 5
@@ -187,6 +189,16 @@ def banded(lines: Words, a: np.ndarray, b: np.ndarray, edits: np.ndarray, band:
     return near
 
 
+def sketches(lines: Words) -> np.ndarray:
+    """``SKETCH`` bits of each line: whether its words with a given hash are odd in number. Rows are 64-bit parts, columns lines."""
+    part, bit = lines.codes % np.uint64(SKETCH // 64), np.uint64(1) << (lines.codes >> np.uint64(58))
+    sketch, sums = np.zeros((SKETCH // 64, len(lines.counts)), np.uint64), np.zeros(len(part) + 1, np.uint64)
+    for i in range(len(sketch)):
+        np.bitwise_xor.accumulate(np.where(part == i, bit, np.uint64(0)), out=sums[1:])
+        sketch[i] = sums[lines.first[1:]] ^ sums[lines.first[:-1]]
+    return sketch
+
+
 def verified(edits: int) -> Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]:
     """Test of pairs of a block's lines by their edit distance."""
 
@@ -195,9 +207,14 @@ def verified(edits: int) -> Callable[[pa.Table], Callable[[np.ndarray, np.ndarra
         length = np.concatenate([np.zeros(0, np.int64), *(part.counts for part in parts)])
         lines = Words(np.concatenate([np.zeros(0, np.uint64), *(part.codes for part in parts)]), np.append(0, np.cumsum(length)))
 
+        sketch = sketches(lines)
+
         def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             allowed, near = np.maximum(edits, np.maximum(length[a], length[b]) // WORDS_PER_EDIT), np.zeros(len(a), bool)
-            possible = np.abs(length[a] - length[b]) <= allowed
+            # A replaced word changes two bits of a sketch at most, an inserted or deleted one a single bit.
+            longer = np.abs(length[a] - length[b])
+            differ = sum(np.bitwise_count(part[a] ^ part[b]).astype(np.int64) for part in sketch)
+            possible = (longer <= allowed) & (differ <= 2 * allowed - longer)
             least = 0
             for band in BANDS:
                 at = np.flatnonzero(possible & (allowed >= least) & (allowed <= band))

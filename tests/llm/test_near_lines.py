@@ -150,3 +150,15 @@ def test_keys_are_shuffled_in_packs_and_meet_whole(spark):
     for k, n in zip(key.view(np.int64).tolist(), node.tolist(), strict=True):
         nodes.setdefault(k, set()).add(n)
     assert sorted(map(tuple, met)) == sorted((k, n) for k, found in nodes.items() if len(found) > 1 for n in found)
+
+
+def test_lines_that_only_share_a_passage_need_no_edit_distance(monkeypatch):
+    compared, banded = [], near_lines.banded
+    monkeypatch.setattr(near_lines, "banded", lambda lines, a, *rest: compared.extend(a) or banded(lines, a, *rest))
+    passage = " ".join(f"shared{i}" for i in range(10))
+    texts = [f"{passage} " + " ".join(f"own{n}_{i}" for i in range(30)) for n in range(40)]
+    texts.append(texts[0].replace("own0_7 ", "other ").replace("own0_9 ", ""))
+    a, b = np.triu_indices(len(texts), 1)
+    near = near_lines.verified(2)(pa.table({"line": texts}))(a, b)
+    assert list(zip(a[near], b[near], strict=True)) == [(0, 40)]
+    assert len(compared) < 10
