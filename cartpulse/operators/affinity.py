@@ -11,8 +11,11 @@ from cartpulse.operators.orders import CURRENT_ORDERS_CTE, ORDER_PRODUCTS_CTE
 
 
 def baskets(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """(order_id, product_id) once for every product of an order that is in ``orders``."""
-    return lines.select("order_id", "product_id").distinct().join(orders.select("order_id"), "order_id", "left_semi")
+    """(order_id, product_id) once for every product of an order that is in ``orders``.
+
+    Lines are shuffled by order alone, which serves both the distinct products and the join.
+    """
+    return lines.select("order_id", "product_id").repartition("order_id").distinct().join(orders.select("order_id"), "order_id", "left_semi")
 
 
 def frequent_pairs(baskets: DataFrame, min_orders: int = 100) -> DataFrame:

@@ -81,3 +81,17 @@ def test_department_levels_add_up_to_items_per_order(spark, sf001):
     levels = department_levels(data.order_products, data.current_orders, data.products).groupBy("grain", "period_start").agg(F.sum("level"))
     series = {(r.grain, r.period_start): r.items_per_order for r in jobs.kpi_time_series(spark, sf001).collect()}
     assert {tuple(r[:2]): r[2] for r in levels.collect()} == pytest.approx(series, abs=1e-6)
+
+
+def test_baskets_shuffle_their_lines_once(spark):
+    lines = spark.createDataFrame([(1, 5), (1, 5), (1, 6), (2, 5), (3, 7)], "order_id long, product_id long")
+    orders = spark.createDataFrame([(1,), (2,), (4,)], "order_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held = baskets(lines, orders)
+        plan = held._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines and the orders
+    assert sorted(map(tuple, held.collect())) == [(1, 5), (1, 6), (2, 5)]
