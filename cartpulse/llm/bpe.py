@@ -1,7 +1,8 @@
 """BPE encoding and decoding of whole texts with a word-level vocabulary.
 
-No token of such a vocabulary spans white space, so a text is encoded word by word. Frequent words of the
-corpus and their ids are compiled into a ``lexicon`` that every task maps into memory; a word
+No token of such a vocabulary spans white space, nor a letter and the punctuation after it, so a text is
+cut there into pieces, and every distinct piece is encoded once for many texts. Frequent pieces of the
+corpus and their ids are compiled into a ``lexicon`` that every task maps into memory; a piece
 that isn't there is merged from its bytes by the tokenizers library, with the same result.
 """
 
@@ -9,107 +10,110 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from cartpulse.llm.lexicon import Lexicon, write_lexicon
 from cartpulse.llm.stored import stored
+from cartpulse.llm.wordhash import SPACE, chunks
 
 VOCABULARY = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-KNOWN_WORDS = 300_000
+LONGEST = 64  # bytes of a piece in the lexicon
+BYTES_AT_ONCE = 1 << 22  # of texts whose pieces are encoded together
 DOCUMENTS_AT_ONCE = 1000
-WORDS_AT_ONCE = 100_000
-TOGETHER = 64  # words merged in one call
+TOGETHER = 64  # pieces merged in one call
 BETWEEN = "<|startoftext|>"
-CLOSING_SIGNS = ".,;:!?"
-WORD = regex.compile(r"\S+")
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_CAPITAL, _LETTER, _SIGN = np.zeros((3, 256), bool)
+_CAPITAL[65:91] = _LETTER[65:91] = _LETTER[97:123] = True
+_SIGN[list(b'!"#$%&()*+,-./:;=?@[\\]^_`{}~')] = True  # special tokens and contractions have none of these
 
 
-def words(text: str | None) -> list[str]:
-    """The parts of a text between white space; unlike ``str.split``, the vocabulary counts no separator control as such."""
-    if not text:
-        return []
-    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+def pieces(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts that begin at ``starts`` into white space, words and the punctuation after them.
+
+    Returns all pieces in order and each text's first one (one more entry at the end). A word's first
+    capital becomes small, which the vocabulary does anyway, unless an accent may follow.
+    """
+    data, space = data.copy(), SPACE[data]
+    letter = _LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ without the signs × and ÷
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = (space[1:] != space[:-1]) | letter[:-1] & _SIGN[data[1:]]
+    cut[starts] = True
+    at = np.flatnonzero(cut)
+    capital = at[:-1][_CAPITAL[data[at[:-1]]]]
+    data[capital[data.take(capital + 1, mode="clip") < 0x80]] += 32
+    return pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)), np.searchsorted(at, starts)
 
 
-class Encoder(dict):
-    """Words and their ids, as the bytes of 32-bit integers, filled on demand from the lexicon or by merging."""
+class Encoder:
+    """Encodes texts by their distinct pieces, which are looked up in the lexicon or merged."""
 
     def __init__(self, definition: str, lexicon: str | None = None):
-        super().__init__()
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
         self.between = self.library.token_to_id(BETWEEN)
+        self.ends_word = np.array([(self.library.id_to_token(i) or "").endswith("</w>") for i in range(self.library.get_vocab_size())])
         self.lexicon = Lexicon(lexicon) if lexicon else None
 
-    def merged(self, found: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with the ids that merging its bytes gives; many words share a call, kept apart by a special token."""
-        plain = [word for word in found if BETWEEN not in word]
-        runs = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
-        for run, encoded in zip(runs, self.library.encode_batch_fast([f" {BETWEEN} ".join(run) for run in runs], add_special_tokens=False), strict=True):
-            ids, start = encoded.ids, 0
-            data = np.array(ids, np.int32).tobytes()
-            for word in run[:-1]:
-                end = ids.index(self.between, start)
-                yield word, data[4 * start : 4 * end]
-                start = end + 1
-            yield run[-1], data[4 * start :]
-        for word in found:
-            if BETWEEN in word:
-                yield word, np.array(self.library.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
-
-    def learn(self, found: set[str]) -> None:
-        """Look up or merge the words that aren't known yet.
-
-        Signs after a letter or digit are tokens of their own and case doesn't count, so words that differ in these alone are merged once.
+    def ids_of_runs(self, found: pa.Array, between: str) -> np.ndarray:
+        """Ids of all pieces in order, many to a call, each followed by ``between``."""
+        texts = found.to_pylist()
+        runs = [between.join([*texts[i : i + TOGETHER], ""]) for i in range(0, len(texts), TOGETHER)]
+        encoded = self.library.encode_batch_fast(runs, add_special_tokens=False)
+        return np.concatenate([np.zeros(0, np.int32), *(np.array(x.ids, np.int32) for x in encoded)])
+
+    def merged(self, found: pa.Array) -> pa.Array:
+        """The ids that merging the bytes of each piece gives.
+
+        A piece of letters alone ends with its only token that ends a word; others are kept apart by a special token.
         """
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        parts = {}
-        for word in found:
-            if word not in self:
-                stem = word.rstrip(CLOSING_SIGNS)
-                split = stem and stem[-1].isalnum()
-                parts[word] = (stem.lower() if stem.isascii() and stem.isalnum() else stem, word[len(stem) :]) if split else (word, "")
-        unknown = {part for both in parts.values() for part in both if part and part not in self}
-        if self.lexicon:
-            looked_up = [(part, self.lexicon.find(part)) for part in unknown]
-            self.update((part, np.array(ids, np.int32).tobytes()) for part, ids in looked_up if ids is not None)
-            unknown = [part for part, ids in looked_up if ids is None]
-        self.update(self.merged(list(unknown)))
-        self.update((word, self[stem] + self[signs] if signs else self[stem]) for word, (stem, signs) in parts.items())
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Token ids of whole texts, a few texts at a time so that their words fit in little memory."""
-        waiting, size = [], 0
-        for n, text in enumerate(texts, 1):
-            waiting.append(words(text.as_py()))
-            size += len(waiting[-1])
-            if size >= WORDS_AT_ONCE or n == len(texts):
-                self.learn(set(chain.from_iterable(waiting)))
-                for own in waiting:
-                    yield np.frombuffer(b"".join(map(self.__getitem__, own)), np.int32)
-                waiting, size = [], 0
+        letters = pc.match_substring_regex(found, LETTERS).to_numpy(zero_copy_only=False)
+        special = pc.match_substring(found, BETWEEN).to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(kind) for kind in (letters, ~letters & ~special, special)]
+        words = self.ids_of_runs(found.take(kinds[0]), " ")
+        others = self.ids_of_runs(found.take(kinds[1]), f" {BETWEEN} ")
+        apart = others == self.between
+        alone = [self.library.encode(text, add_special_tokens=False).ids for text in found.take(kinds[2]).to_pylist()]
+        ends = [np.flatnonzero(self.ends_word[words]) + 1, np.flatnonzero(apart) - np.arange(len(kinds[1]))]
+        lists = [pa.ListArray.from_arrays(np.append(0, end).astype(np.int32), ids) for end, ids in zip(ends, (words, others[~apart]), strict=True)]
+        return pa.concat_arrays([*lists, pa.array(alone, pa.list_(pa.int32()))]).take(np.argsort(np.concatenate(kinds)))
+
+    def ids_of(self, found: pa.Array) -> pa.Array:
+        """Token ids of distinct pieces."""
+        if not self.lexicon:
+            return self.merged(found)
+        rank = self.lexicon.ranks(found)
+        known, unknown = np.flatnonzero(rank >= 0), np.flatnonzero(rank < 0)
+        return pa.concat_arrays([self.lexicon.entries.take(rank[known]), self.merged(found.take(unknown))]).take(np.argsort(np.concatenate([known, unknown])))
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Token ids of whole texts, as lists for up to ``DOCUMENTS_AT_ONCE`` texts at a time."""
+        for _, _, data, starts in chunks(texts, BYTES_AT_ONCE):
+            found, first = pieces(data, starts)
+            found = found.dictionary_encode()
+            ids = self.ids_of(found.dictionary)
+            for i in range(0, len(starts) - 1, DOCUMENTS_AT_ONCE):
+                bounds = first[i : i + DOCUMENTS_AT_ONCE + 1]
+                own = ids.take(found.indices[bounds[0] : bounds[-1]])
+                yield pa.ListArray.from_arrays(own.offsets.take(bounds - bounds[0]), own.values)
 
 
 @lru_cache(maxsize=1)
 def task_encoder(definition: str, lexicon: str | None = None) -> Encoder:
-    """The encoder, which a Python worker keeps from task to task with the words that it has met."""
+    """The encoder, which a Python worker keeps from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
     return Encoder(definition, lexicon)
 
@@ -120,12 +124,13 @@ def tokenizer_definition(folder: str | None = None) -> str:
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The most frequent words of all texts: up to ``n`` that occur twice or more, none without others of its count."""
+    """The most frequent pieces of all texts but white space: up to ``n`` that occur twice or more, none without others of its count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(chain.from_iterable(words(x.as_py()) for x in batch.column(0)))
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+            for _, _, data, starts in chunks(batch.column(0), BYTES_AT_ONCE):
+                word, n = pieces(data, starts)[0].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([word, n], ["word", "n"]).filter(pc.and_(pc.invert(pc.ascii_is_space(word)), pc.less_equal(pc.binary_length(word), LONGEST)))
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     repeated = stored(counts.where("n > 1"), "word-counts")
@@ -138,7 +143,8 @@ def publish_lexicon(docs: DataFrame, definition: str, n: int = LEXICON_WORDS) ->
     """Compile the most frequent words, hand the file to all executors and return its name there."""
     name = f"lexicon-{uuid4().hex}"
     path = Path(tempfile.mkdtemp(), name)
-    write_lexicon({word: np.frombuffer(ids, np.int32).tolist() for word, ids in Encoder(definition).merged(frequent_words(docs, n))}, path)
+    frequent = frequent_words(docs, n)
+    write_lexicon(dict(zip(frequent, Encoder(definition).merged(pa.array(frequent, pa.string())).to_pylist(), strict=True)), path)
     docs.sparkSession.sparkContext.addFile(str(path))
     return name
 
@@ -155,25 +161,32 @@ def encode(docs: DataFrame, definition: str, lexicon_words: int = LEXICON_WORDS)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(shared.value, SparkFiles.get(lexicon))
         for batch in batches:
-            for part in (batch.slice(i, DOCUMENTS_AT_ONCE) for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE)):
-                ids = list(encoder.encode(part.column(1)))
-                starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
+            row = 0
+            for ids in encoder.encode(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(ids)), ids], ["doc_id", "ids"])
+                row += len(ids)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
+@lru_cache(maxsize=1)
+def spellings(definition: str) -> pa.Array:
+    """Every token as the vocabulary spells it, by id; kept from task to task."""
+    library = Tokenizer.from_str(definition)
+    return pa.array([library.id_to_token(i) or "" for i in range(library.get_vocab_size())])
+
+
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``: the tokens joined by blanks, as the vocabulary spells them."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(shared.value)
-        spelled = pa.array([library.id_to_token(i) or "" for i in range(library.get_vocab_size())])
+        spelled = spellings(shared.value)
         for batch in batches:
-            ids = batch.column(1)
-            words = pa.ListArray.from_arrays(ids.offsets, spelled.take(ids.values))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(words, " ")], ["doc_id", "ids", "text"])
+            for part in (batch.slice(i, DOCUMENTS_AT_ONCE) for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE)):
+                ids = part.column(1)
+                words = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), spelled.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(words, " ")], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
 

@@ -25,7 +25,8 @@ def encoded_lengths(docs: DataFrame, definition: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([len(ids) for ids in encoder.encode(batch.column(0))], pa.int64())], ["length"])
+            for ids in encoder.encode(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([ids.value_lengths().cast(pa.int64())], ["length"])
 
     return docs.select(F.col("text").cast("string")).mapInArrow(measure, "length bigint")
 

@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
+from cartpulse.llm.wordhash import text_bytes
+
 
 def shared_states(words: list[bytes]) -> list[tuple[bool, tuple[tuple[int, int], ...]]]:
     """Minimal automaton of sorted distinct words: states as (accepts, edges (byte, state)); the last state is the start."""
@@ -68,26 +73,40 @@ def write_lexicon(entries: dict[str, Sequence[int]], path: Path) -> None:
 
 
 class Lexicon:
-    """Reads a compiled lexicon in place; processes on one machine share its pages."""
+    """Reads a compiled lexicon; ``entries`` has the token ids of each rank, in pages that processes on one machine share."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         n_labels, *sizes = struct.unpack_from("7i", self.map)
-        self.labels = 28
         at, sections = 28 + n_labels, []
         for size in sizes:
-            sections.append(memoryview(self.map)[at : at + 4 * size].cast("i"))
+            sections.append(np.frombuffer(self.map, np.int32, size, at))
             at += 4 * size
-        self.targets, self.before, self.first, self.accepts, self.starts, self.ids = sections
+        self.targets, self.before, first, self.accepts, starts, ids = sections
+        self.entries = pa.ListArray.from_arrays(pa.array(starts), pa.array(ids))
+        labels = np.frombuffer(self.map, np.uint8, len(self.targets), 28)
+        # Edges are in the order of their states and, within a state, of their labels.
+        self.edges = np.repeat(np.arange(len(self.accepts)) << 8, np.diff(first)) | labels
+
+    def ranks(self, words: pa.Array) -> np.ndarray:
+        """The rank of every word, or -1 if it isn't in the lexicon. All words move on by a byte at once."""
+        data, starts = text_bytes(words)
+        found, word = np.full(len(words), -1), np.arange(len(words))
+        state, rank, place = np.full(len(words), len(self.accepts) - 1), np.zeros(len(words), np.int64), starts[:-1]
+        while len(word):
+            ended = place == starts[word + 1]
+            accepted = ended & (self.accepts[state] == 1)
+            found[word[accepted]] = rank[accepted]
+            word, state, rank, place = (x[~ended] for x in (word, state, rank, place))
+            label = state << 8 | data[place]
+            edge = np.searchsorted(self.edges, label)
+            there = np.append(self.edges, -1)[edge] == label
+            word, edge, rank, place = (x[there] for x in (word, edge, rank, place))
+            state, rank, place = self.targets[edge].astype(np.int64), rank + self.before[edge], place + 1
+        return found
 
     def find(self, word: str) -> tuple[int, ...] | None:
         """The token ids of a word, or None if it isn't in the lexicon."""
-        state, rank = len(self.accepts) - 1, 0
-        for byte in word.encode():
-            edge = self.map.find(byte.to_bytes(), self.labels + self.first[state], self.labels + self.first[state + 1]) - self.labels
-            if edge < 0:
-                return None
-            rank += self.before[edge]
-            state = self.targets[edge]
-        return tuple(self.ids[self.starts[rank] : self.starts[rank + 1]]) if self.accepts[state] else None
+        rank = self.ranks(pa.array([word]))[0]
+        return tuple(self.entries[rank].as_py()) if rank >= 0 else None

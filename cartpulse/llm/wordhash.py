@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
@@ -73,12 +73,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """The column in runs of whole texts of about 256 KB: first and last row, bytes, starts."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The column in runs of whole texts of about ``size`` bytes: first and last row, bytes, starts."""
     data, starts = text_bytes(texts)
     row, n = 0, len(texts)
     while row < n:
-        end = min(n, max(row + 1, int(np.searchsorted(starts, starts[row] + CHUNK_BYTES, "right")) - 1))
+        end = min(n, max(row + 1, int(np.searchsorted(starts, starts[row] + size, "right")) - 1))
         yield row, end, data[starts[row] : starts[end]], starts[row : end + 1] - starts[row]
         row = end
 
@@ -96,7 +96,7 @@ def line_starts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; a word doesn't run on from one part into the next."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~_SPACE[data]
+    solid[1:-1] = ~SPACE[data]
     joined = solid[:-1] & solid[1:]  # entry i: bytes i - 1 and i are in one word
     joined[starts] = False
     return np.flatnonzero(solid[1:-1] & ~joined[:-1]), np.flatnonzero(solid[1:-1] & ~joined[1:]) + 1

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,22 @@ def test_same_ids_and_text_as_the_library(spark, reference):
     assert bpe.encode(docs.limit(0), definition).count() == 0
 
 
+def test_signs_capitals_and_accents_as_in_the_library(reference):
+    rng = random.Random(3)
+    parts = [*"abJIK'.,;!<|>/#-_«×÷éÀß9 \n\x1c\x85\xa0Σσ中", "\u030c", "\u0307", "\u0338", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|eNDOFTEXT|>", "'s", "'LL"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(20_000)]
+    got = [ids for lists in bpe.Encoder(bpe.tokenizer_definition()).encode(pa.array(texts)) for ids in lists.to_pylist()]
+    assert got == [x.ids for x in reference.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_each_piece_is_merged_once_for_many_texts(monkeypatch):
+    encoder, seen = bpe.Encoder(bpe.tokenizer_definition()), []
+    merged = encoder.merged
+    monkeypatch.setattr(encoder, "merged", lambda found: seen.extend(found.to_pylist()) or merged(found))
+    assert sum(map(len, encoder.encode(pa.array(["The word, a word.", "the word; Été."] * 2000)))) == 4000
+    assert sorted(seen) == sorted(["the", " ", "word", ",", "a", ".", ";", "Été"])
+
+
 def test_lexicon(scratch):
     rng = random.Random(2)
     words = {"".join(rng.choice("abé") for _ in range(rng.randrange(7))) + rng.choice(["", "ing", "tion"]): tuple(rng.randrange(9) for _ in range(rng.randrange(4))) for _ in range(500)}
