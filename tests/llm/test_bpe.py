@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -59,6 +60,16 @@ def test_each_piece_is_merged_once_for_many_texts(monkeypatch):
     assert sorted(seen) == sorted(["the", " ", "word", ",", "a", ".", ";", "Été"])
 
 
+def test_an_encoder_keeps_no_words_of_past_texts():
+    encoder, texts = bpe.Encoder(bpe.tokenizer_definition()), pa.array([" ".join(f"{i}x{n}" for n in range(100)) for i in range(500)])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encoder.encode(texts))) == 500
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_lexicon(scratch):
     rng = random.Random(2)
     words = {"".join(rng.choice("abé") for _ in range(rng.randrange(7))) + rng.choice(["", "ing", "tion"]): tuple(rng.randrange(9) for _ in range(rng.randrange(4))) for _ in range(500)}
