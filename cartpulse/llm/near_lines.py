@@ -15,7 +15,6 @@ compared when they share a key, and alike lines always do:
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartpulse.llm.linking import PACKED, components, links_in_groups, many_at_once, meeting, packed, shared_buckets
 from cartpulse.llm.stored import stored
-from cartpulse.llm.wordhash import RangeHash, Words, chunks, line_starts, mix, words_of
+from cartpulse.llm.wordhash import Words, chunks, line_starts, mix, words_of
 
 # Lines of one group compared in a task, and of many small groups together.
 BLOCK = 4096
@@ -37,18 +36,20 @@ KEYS_AT_ONCE = 1 << 21
 WORDS_PER_PART = 1 << 20
 # Bits of a line's sketch, which tells most lines apart without their edit distance.
 SKETCH = 512
+# Kinds of words that are counted to tell long lines apart.
+KINDS = 4096
 # One word in so many may differ where that is more than the fixed number of edits.
 WORDS_PER_EDIT = 10
 WINDOW = 5
 
 
-def segment_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line's own segments, and of the word runs it probes shorter lines with.
+def segment_keys(lines: Words, edits: int, rows: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line's own segments, and of the word runs it probes shorter lines with, for the lines ``rows``.
 
     Columns are segments and probes. With i segments before it and ``edits`` - i after it, a
     segment can have moved by at most i words, and what follows must make up the difference in length.
     """
-    runs, first, length = RangeHash(lines.codes), lines.first[:-1], lines.counts
+    first, length = lines.first[:-1][rows], lines.counts[rows]
     pieces = edits + 1
 
     def key(i: int, shorter: int, shift: int) -> np.ndarray:
@@ -57,7 +58,7 @@ def segment_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
         start = i * size + np.maximum(0, i - (pieces - longer)) + shift
         size = size + (i >= pieces - longer)
         start = first + np.clip(start, 0, np.maximum(length - size, 0))
-        return mix(runs.of(start, start + size) + (target * pieces + i).astype(np.uint64))
+        return mix(lines.runs.of(start, start + size) + (target * pieces + i).astype(np.uint64))
 
     own = [key(i, 0, 0) for i in range(pieces)]
     probes = [
@@ -80,27 +81,29 @@ def window_keys(lines: Words, edits: int) -> tuple[np.ndarray, np.ndarray]:
     length = lines.counts
     allowed = np.maximum(length // WORDS_PER_EDIT, edits + 1)
     run = -(-(WORDS_PER_EDIT - 1) * allowed // (allowed + 1))
-    line = np.flatnonzero(length >= (WORDS_PER_EDIT - 1) * (edits + 1))
-    line = np.repeat(line, length[line])
-    if not len(line):
-        return line, np.zeros(0, np.uint64)
-    at = np.arange(len(line)) - np.searchsorted(line, line) + lines.first[line]
-    start = at[at + WINDOW <= lines.first[line + 1]]
+    # Windows in the runs that begin at a word; none where the line ends before.
+    windows = np.where(length >= (WORDS_PER_EDIT - 1) * (edits + 1), run - WINDOW + 1, 0).astype(np.int8)
+    windows = np.repeat(windows, length)
+    last = np.minimum(run - 1, length)
+    windows[np.repeat(lines.first[1:] - last - np.cumsum(last) + last, last) + np.arange(last.sum())] = 0
     hashes = np.full(len(lines.codes) + WORDS_PER_EDIT, np.iinfo(np.uint64).max)
-    hashes[start] = RangeHash(lines.codes).of(start, start + WINDOW)
-    windows = run[line] - WINDOW + 1
-    inside = at + run[line] <= lines.first[line + 1]
-    at, windows, smallest = at[inside], windows[inside], at[inside]
+    every = lines.runs.every(WINDOW)
+    hashes[: len(every)] = every
+    least, smallest = hashes[: len(windows)].copy(), np.arange(len(windows))
     for step in range(1, WORDS_PER_EDIT - WINDOW):
-        smallest = np.where((step < windows) & (hashes[at + step] < hashes[smallest]), at + step, smallest)
-    chosen = np.unique(smallest)
+        after = hashes[step : step + len(windows)]
+        better = np.flatnonzero((after < least) & (windows > step))
+        least[better], smallest[better] = after[better], better + step
+    chosen = np.zeros(len(windows), bool)
+    chosen[smallest[windows > 0]] = True
+    chosen = np.flatnonzero(chosen)
     return np.searchsorted(lines.first, chosen, "right") - 1, mix(hashes[chosen])
 
 
 def line_keys(lines: Words, edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """All keys of the lines of ``min_words`` words or more: line and key."""
     short = np.flatnonzero((lines.counts >= min_words) & (lines.counts < WORDS_PER_EDIT * (edits + 1)))
-    segments = np.concatenate(segment_keys(lines, edits), axis=1)[short]
+    segments = np.concatenate(segment_keys(lines, edits, short), axis=1)
     line, key = window_keys(lines, edits)
     long = lines.counts[line] >= min_words
     return np.concatenate([np.repeat(short, segments.shape[1]), line[long]]), np.concatenate([segments.ravel(), key[long]])
@@ -122,11 +125,14 @@ def within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     n = min(len(a), len(b))
     differ = np.flatnonzero(a[::-1][:n] != b[::-1][:n])
     tail = differ[0] if len(differ) else n
-    a, b = a[: len(a) - tail].tolist(), b[: len(b) - tail].tolist()
+    a, b = a[: len(a) - tail], b[: len(b) - tail]
     if max(len(a), len(b)) <= edits:
         return True
-    if max(len(a), len(b)) - (Counter(a) & Counter(b)).total() > edits:
+    # How often words of each kind occur: a replaced word changes two of these numbers by one, an inserted or deleted one a single number.
+    one, other = (np.bincount((x % np.uint64(KINDS)).astype(np.int64), minlength=KINDS) for x in (a, b))
+    if np.abs(one - other).sum() > 2 * edits - abs(len(a) - len(b)):
         return False
+    a, b = a.tolist(), b.tolist()
     rows: dict[int, int] = {}
     for i, word in enumerate(a):
         rows[word] = rows.get(word, 0) | 1 << i
@@ -189,13 +195,38 @@ def banded(lines: Words, a: np.ndarray, b: np.ndarray, edits: np.ndarray, band:
     return near
 
 
+def surely_near(lines: Words, a: np.ndarray, b: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Pairs of lines a[i], b[i] that turn into one another by replacing words and inserting or deleting one run of them, in edits[i] steps at most.
+
+    Words are compared place by place, counted from the start up to some place and from the end after it.
+    Most near pairs are found this way, without their edit table; others can be near too.
+    """
+    near, size = np.zeros(len(a), bool), np.minimum(lines.counts[a], lines.counts[b]) + 1
+    for pairs in np.split(np.arange(len(a)), np.flatnonzero(np.diff(np.cumsum(size) // CELLS)) + 1):
+        x, y, n = a[pairs], b[pairs], size[pairs]
+        first = np.cumsum(n) - n
+        place = np.arange(n.sum()) - np.repeat(first, n)
+
+        def differ(x_start: np.ndarray, y_start: np.ndarray) -> np.ndarray:
+            x_words, y_words = (lines.codes.take(np.repeat(start, n) + place, mode="clip") for start in (x_start, y_start))
+            return (x_words != y_words) & (place < np.repeat(n - 1, n))
+
+        from_start, from_end = differ(lines.first[x], lines.first[y]), differ(lines.first[x + 1] - n + 1, lines.first[y + 1] - n + 1)
+        step = from_start.astype(np.int64) - from_end
+        before = np.cumsum(step) - step
+        apart = np.minimum.reduceat(before, first) - before[first] + np.add.reduceat(from_end, first, dtype=np.int64)
+        near[pairs] = apart + np.abs(lines.counts[x] - lines.counts[y]) <= edits[pairs]
+    return near
+
+
 def sketches(lines: Words) -> np.ndarray:
     """``SKETCH`` bits of each line: whether its words with a given hash are odd in number. Rows are 64-bit parts, columns lines."""
-    part, bit = lines.codes % np.uint64(SKETCH // 64), np.uint64(1) << (lines.codes >> np.uint64(58))
-    sketch, sums = np.zeros((SKETCH // 64, len(lines.counts)), np.uint64), np.zeros(len(part) + 1, np.uint64)
+    part, bit = (lines.codes % np.uint64(SKETCH // 64)).astype(np.uint8), np.uint64(1) << (lines.codes >> np.uint64(58))
+    sketch = np.zeros((SKETCH // 64, len(lines.counts)), np.uint64)
     for i in range(len(sketch)):
-        np.bitwise_xor.accumulate(np.where(part == i, bit, np.uint64(0)), out=sums[1:])
-        sketch[i] = sums[lines.first[1:]] ^ sums[lines.first[:-1]]
+        at = np.flatnonzero(part == i)
+        sums = np.append(np.uint64(0), np.bitwise_xor.accumulate(bit[at]))[np.searchsorted(at, lines.first)]
+        sketch[i] = sums[1:] ^ sums[:-1]
     return sketch
 
 
@@ -215,6 +246,9 @@ def verified(edits: int) -> Callable[[pa.Table], Callable[[np.ndarray, np.ndarra
             longer = np.abs(length[a] - length[b])
             differ = sum(np.bitwise_count(part[a] ^ part[b]).astype(np.int64) for part in sketch)
             possible = (longer <= allowed) & (differ <= 2 * allowed - longer)
+            at = np.flatnonzero(possible)
+            near[at] = surely_near(lines, a[at], b[at], allowed[at])
+            possible &= ~near
             least = 0
             for band in BANDS:
                 at = np.flatnonzero(possible & (allowed >= least) & (allowed <= band))
@@ -241,7 +275,7 @@ def scan_lines(docs: DataFrame) -> DataFrame:
                 lines = words_of(data, cuts)
                 doc = np.repeat(np.arange(end - row), np.diff(first_line))
                 at = np.flatnonzero(lines.counts)
-                codes = RangeHash(lines.codes).of(lines.first[at], lines.first[at + 1])
+                codes = lines.runs.of(lines.first[at], lines.first[at + 1])
                 columns = [ids[row + doc[at]], (at - first_line[doc[at]]).astype(np.int32), codes.view(np.int64), lines.counts[at].astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "line_no", "line", "n_words"])
 
@@ -254,7 +288,7 @@ def long_lines(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, np
         cuts, _ = line_starts(data, starts)
         lines = words_of(data, cuts)
         at = np.flatnonzero(lines.counts >= min_words)
-        codes, once = np.unique(RangeHash(lines.codes).of(lines.first[at], lines.first[at + 1]), return_index=True)
+        codes, once = np.unique(lines.runs.of(lines.first[at], lines.first[at + 1]), return_index=True)
         yield data, cuts, lines, at[once], codes
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,17 @@ class RangeHash:
     def __init__(self, values: np.ndarray):
         n = len(values)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * powers(_BASE, n), out=self.sums[1:])
+        np.multiply(values, powers(_BASE, n), out=self.sums[1:])
+        np.cumsum(self.sums, out=self.sums)
         self.shift = powers(pow(_BASE, -1, 2**64), n + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.shift[start])
 
+    def every(self, size: int) -> np.ndarray:
+        """The hashes of all ranges of ``size`` values, in order of their start."""
+        return mix((self.sums[size:] - self.sums[:-size]) * self.shift[: max(0, len(self.sums) - size)])
+
 
 @dataclass
 class Words:
@@ -59,10 +65,15 @@ class Words:
     codes: np.ndarray
     first: np.ndarray
 
-    @property
+    @cached_property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    @cached_property
+    def runs(self) -> RangeHash:
+        """Hashes of word runs."""
+        return RangeHash(self.codes)
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text starts (one more entry at the end); null is empty."""
@@ -96,7 +107,7 @@ def line_starts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; a word doesn't run on from one part into the next."""
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~SPACE[data]
+    solid[1:-1] = (data != 0x20) & (data - np.uint8(0x09) > 4)  # unsigned, so bytes below a tab wrap around
     joined = solid[:-1] & solid[1:]  # entry i: bytes i - 1 and i are in one word
     joined[starts] = False
     return np.flatnonzero(solid[1:-1] & ~joined[:-1]), np.flatnonzero(solid[1:-1] & ~joined[1:]) + 1
@@ -105,5 +116,5 @@ def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 def words_of(data: np.ndarray, starts: np.ndarray, fold_case: bool = False) -> Words:
     """Hash every word of the parts that begin at ``starts``; ``fold_case`` takes A-Z as a-z."""
     start, end = word_bounds(data, starts)
-    codes = RangeHash((_FOLDED_CODES if fold_case else _BYTE_CODES)[data]).of(start, end)
+    codes = RangeHash((_FOLDED_CODES if fold_case else _BYTE_CODES).take(data)).of(start, end)
     return Words(codes, np.searchsorted(start, starts))

@@ -162,3 +162,29 @@ def test_lines_that_only_share_a_passage_need_no_edit_distance(monkeypatch):
     near = near_lines.verified(2)(pa.table({"line": texts}))(a, b)
     assert list(zip(a[near], b[near], strict=True)) == [(0, 40)]
     assert len(compared) < 10
+
+
+def test_near_lines_with_most_words_in_place_need_no_edit_table(monkeypatch):
+    compared, banded = [], near_lines.banded
+    monkeypatch.setattr(near_lines, "banded", lambda lines, a, *rest: compared.extend(a) or banded(lines, a, *rest))
+    words = [f"word{i}" for i in range(40)]
+    replaced = [f"other{i}" if i in (3, 17, 30) else word for i, word in enumerate(words)]
+    shorter = replaced[:9] + replaced[10:]
+    table = pa.table({"line": [" ".join(x) for x in (words, replaced, shorter)]})
+    assert near_lines.verified(2)(table)(np.array([0, 0, 1]), np.array([1, 2, 2])).tolist() == [True] * 3
+    assert compared == []
+
+
+def test_lines_found_near_place_by_place_are_near():
+    chance, sequences = random.Random(3), []
+    for _ in range(600):
+        words = chance.choice([2, 5, 50])
+        a = [chance.randrange(words) for _ in range(chance.randrange(6, 40))]
+        sequences += [a, edited(chance, a, chance.randrange(6))]
+    lines = Words(np.array([word for s in sequences for word in s], np.uint64), np.append(0, np.cumsum([len(s) for s in sequences])))
+    a = np.arange(0, len(sequences), 2)
+    edits = np.array([chance.randrange(6) for _ in a])
+    near = np.array([distance(sequences[i], sequences[i + 1]) <= n for i, n in zip(a, edits, strict=True)])
+    found = near_lines.surely_near(lines, a, a + 1, edits)
+    assert near[found].all()
+    assert found.sum() > near.sum() // 2
