@@ -18,7 +18,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -139,13 +139,24 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
     return [] if least is None else [r.word for r in repeated.where(F.col("n") >= least).select("word").collect()]
 
 
-def publish_lexicon(docs: DataFrame, definition: str, n: int = LEXICON_WORDS) -> str:
-    """Compile the most frequent words, hand the file to all executors and return its name there."""
+def compiled_lexicon(words: list[str], definition: str) -> bytes:
+    """A lexicon file of ``words`` and their ids."""
+    with tempfile.TemporaryDirectory() as folder:
+        path = Path(folder, "lexicon")
+        write_lexicon(dict(zip(words, task_encoder(definition).merged(pa.array(words, pa.string())).to_pylist(), strict=True)), path)
+        return path.read_bytes()
+
+
+def publish_lexicon(docs: DataFrame, definition: Broadcast[str], n: int = LEXICON_WORDS) -> str:
+    """Compile the most frequent words, hand the file to all executors and return its name there.
+
+    A task compiles them, since the tokenizers library and the automaton would take 100 MB of the driver's memory, and more with every call.
+    """
+    context = docs.sparkSession.sparkContext
     name = f"lexicon-{uuid4().hex}"
     path = Path(tempfile.mkdtemp(), name)
-    frequent = frequent_words(docs, n)
-    write_lexicon(dict(zip(frequent, Encoder(definition).merged(pa.array(frequent, pa.string())).to_pylist(), strict=True)), path)
-    docs.sparkSession.sparkContext.addFile(str(path))
+    path.write_bytes(context.parallelize([frequent_words(docs, n)], 1).map(lambda words: compiled_lexicon(words, definition.value)).first())
+    context.addFile(str(path))
     return name
 
 
@@ -156,7 +167,7 @@ def encode(docs: DataFrame, definition: str, lexicon_words: int = LEXICON_WORDS)
     Repeated rows are encoded one by one and other columns ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    lexicon = publish_lexicon(docs, definition, lexicon_words)
+    lexicon = publish_lexicon(docs, shared, lexicon_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(shared.value, SparkFiles.get(lexicon))

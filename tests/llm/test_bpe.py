@@ -70,6 +70,12 @@ def test_an_encoder_keeps_no_words_of_past_texts():
         tracemalloc.stop()
 
 
+def test_the_driver_loads_no_tokenizer(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a word and a word")], "doc_id bigint, text string")
+    monkeypatch.setattr(bpe, "Encoder", None)
+    assert len(bpe.encode(docs, bpe.tokenizer_definition()).first().ids) == 5
+
+
 def test_lexicon(scratch):
     rng = random.Random(2)
     words = {"".join(rng.choice("abé") for _ in range(rng.randrange(7))) + rng.choice(["", "ing", "tion"]): tuple(rng.randrange(9) for _ in range(rng.randrange(4))) for _ in range(500)}
